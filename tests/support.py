@@ -73,15 +73,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False) -> None:
-    """Same columns, types and rows. Doubles may differ in the ninth significant digit."""
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False, within: float = 1e-10
+) -> None:
+    """Same columns, types and rows. Doubles agree to nine significant digits or lie ``within`` of each other."""
     actual, expected = (_in_utc(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     got, wanted = ([tuple(row.values()) for row in side.to_pylist()] for side in (actual, expected))
     if not ordered:
         got, wanted = sorted(got, key=_doubles_last), sorted(wanted, key=_doubles_last)
-    assert [(one, other) for one, other in zip(got, wanted, strict=False) if not _alike(one, other)][:2] == []
+    assert [(one, other) for one, other in zip(got, wanted, strict=False) if not _alike(one, other, within)][:2] == []
     assert len(got) == len(wanted)
 
 
@@ -103,9 +105,9 @@ def _doubles_last(row: tuple) -> list:
     return _sort_key([*exact, *(float(f"{value:.8g}") if isinstance(value, float) else None for value in row)])
 
 
-def _alike(one, other) -> bool:
+def _alike(one, other, within: float) -> bool:
     if isinstance(one, tuple | list) and isinstance(other, tuple | list):
-        return len(one) == len(other) and all(map(_alike, one, other))
+        return len(one) == len(other) and all(_alike(*pair, within) for pair in zip(one, other, strict=True))
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-10) or (math.isnan(one) and math.isnan(other))
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=within) or (math.isnan(one) and math.isnan(other))
     return one == other

@@ -43,7 +43,7 @@ def round_derived(column: str, places: int) -> Column:
 
 def rounded_quotient(total: str, count: str) -> Column:
     """An exact total divided by a count, to the nearest whole number, halves away from zero."""
-    return F.expr(f"(2 * {total} + IF({total} < 0, -{count}, {count})) div nullif(2 * {count}, 0)")
+    return F.expr(f"IF({count} > 0, {total} div {count} + {total} % {count} * 2 div {count}, NULL)")
 
 
 def rounded_percent_change(start: str, end: str) -> Column:

@@ -11,7 +11,7 @@ from tickloom.operators.bars import rounded_change
 from tickloom.operators.constraints import with_refusal
 from tickloom.operators.vendor import check_bars, failed, latest_downloads, passed
 from tickloom.plans.parallel import run_together
-from tickloom.plans.reuse import cached, materialize
+from tickloom.plans.reuse import materialize, materialize_measured
 from tickloom.schemas import DAILY_SUMMARY, WEEKLY_SUMMARY
 from tickloom.sources.files import Location
 from tickloom.sources.tables import Table
@@ -49,6 +49,6 @@ def backfill_history(downloads: DataFrame, warehouse: Warehouse) -> None:
 def append_weekly_history(downloads: DataFrame, history: Table) -> None:
     """Append the weekly bars to an unkeyed table, one load per fetch date. Every download of a bar is kept."""
     weekly = passed(check_bars(downloads.where("bar_interval = 'weekly'"))).distinct()
-    with cached(weekly.withColumn("fetched_on", utc_date("fetched_at"))) as bars:
-        for (day,) in sorted(bars.select("fetched_on").distinct().collect()):
-            history.append(bars.where(F.col("fetched_on") == day), f"fetched-{day}")
+    bars, seen = materialize_measured(weekly, days=F.collect_set(utc_date("fetched_at")))
+    for day in sorted(seen["days"]):
+        history.append(bars.where(utc_date("fetched_at") == day), f"fetched-{day}")

@@ -44,17 +44,21 @@ def back_up(warehouse: Warehouse, backups: Location, day: date, specs: Iterable[
 
 def read_snapshot(backups: Location, spec: TableSpec, day: date) -> DataFrame:
     """A table as it was backed up for ``day``. A half-written snapshot is refused."""
-    snapshot = _snapshot(backups, spec, day)
-    if not (snapshot / _COMPLETE).exists():
-        raise FileNotFoundError(f"no complete snapshot at {snapshot.path}")
-    return backups.spark.read.parquet(snapshot.path)
+    return backups.spark.read.parquet(_complete_snapshot(backups, spec, day).path)
 
 
 def restore(warehouse: Warehouse, backups: Location, day: date, specs: Iterable[TableSpec] = MARKET_TABLES) -> None:
     """Fill a warehouse that does not hold these tables yet from their snapshots."""
-    fills = [partial(warehouse.table(spec).fill, read_snapshot(backups, spec, day)) for spec in specs]
-    run_together(warehouse.spark, fills)
+    copies = [partial(warehouse.table(spec).copy_from, _complete_snapshot(backups, spec, day)) for spec in specs]
+    run_together(warehouse.spark, copies)
 
 
 def _snapshot(backups: Location, spec: TableSpec, day: date) -> Location:
     return backups / spec.name / f"snapshot_date={day}"
+
+
+def _complete_snapshot(backups: Location, spec: TableSpec, day: date) -> Location:
+    snapshot = _snapshot(backups, spec, day)
+    if not (snapshot / _COMPLETE).exists():
+        raise FileNotFoundError(f"no complete snapshot at {snapshot.path}")
+    return snapshot

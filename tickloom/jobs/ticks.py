@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.jobs.reports import write_report
-from tickloom.operators.messages import latest_ticks, row_message, tick_message, validate_ticks
+from tickloom.operators.messages import accepted, latest_ticks, row_message, tick_message, validate_ticks
 from tickloom.operators.vendor import check_quotes, failed, passed
 from tickloom.operators.windows import window_stats
 from tickloom.operators.zscores import zscore_anomalies
 from tickloom.plans.parallel import run_together
-from tickloom.plans.reuse import cached, materialize
+from tickloom.plans.reuse import materialize
 from tickloom.sources.files import Location
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic
@@ -25,10 +25,10 @@ RESULT_TOPICS = {"processed-data": window_stats, "anomalies": zscore_anomalies}
 
 def collect_quotes(responses: DataFrame, topic: Topic, failures: Location) -> None:
     """Publish one tick message per good fetch, positioned by ``fetch_id``, and report the failed fetches."""
-    with cached(check_quotes(responses)) as fetches:
-        write_report(failed(fetches).select("fetch_id", "symbol", "event_time", "failure"), failures, "failed fetches")
-        envelope = (F.expr("fetch_id AS seq"), F.expr("event_time AS arrived_at"), tick_message().alias("payload"))
-        topic.publish(passed(fetches).select(*envelope))
+    fetches = materialize(check_quotes(responses))
+    write_report(failed(fetches).select("fetch_id", "symbol", "event_time", "failure"), failures, "failed fetches")
+    envelope = (F.expr("fetch_id AS seq"), F.expr("event_time AS arrived_at"), tick_message().alias("payload"))
+    topic.publish(passed(fetches).select(*envelope))
 
 
 def publish_ticks(ticks: DataFrame, topic: Topic) -> None:
@@ -52,7 +52,7 @@ def merge_messages(messages: DataFrame, ticks: Table) -> DataFrame:
     Returns each key's stored row with its ``seq``, its number of ``writes`` and the ``outcome``.
     """
     key = list(ticks.spec.key)
-    winners = materialize(latest_ticks(validate_ticks(messages).drop("payload").distinct()))
+    winners = materialize(latest_ticks(accepted(validate_ticks(messages)).distinct()))
     return ticks.upsert_reporting(winners, "merge_messages", when=LATER_MESSAGE).join(winners.select(*key, "writes"), key)
 
 

@@ -1,11 +1,14 @@
 """Open, high, low, close and volume bars."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.decimals import rounded_percent_change
 from tickloom.functions.numbers import finite, percent_change, percent_of
 from tickloom.functions.times import utc_date
+from tickloom.operators.windows import aggregate_windows
 from tickloom.plans.reuse import materialize
 from tickloom.plans.skew import join_lookup
 
@@ -22,21 +25,16 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
     Prices that are not finite count as missing, but their volume still counts. The change is
     measured within the day, from open to close.
     """
-    priced_time = "IF(price IS NULL, NULL, event_time)"
-    measures = (
-        "count(*) AS tick_count",
-        f"min_by(price, {priced_time}) AS open_price",
-        f"max_by(price, {priced_time}) AS close_price",
-        "max(price) AS high_price",
-        "min(price) AS low_price",
-        "try_sum(volume) AS volume",
-    )
-    return (
-        ticks.withColumns({"trade_date": utc_date("event_time"), "price": finite("price")})
-        .groupBy(*BAR_KEY)
-        .agg(*map(F.expr, measures))
-        .withColumn("price_change_pct", percent_change("open_price", "close_price"))
-    )
+    return _by_day(_as_bars(ticks), "event_time")
+
+
+def intraday_bars(ticks: DataFrame, size: timedelta) -> DataFrame:
+    """``daily_bars`` for windows of ``size``."""
+    return _with_change(aggregate_windows(_as_bars(ticks), size, *_roll_up("event_time")))
+
+
+def daily_from_intraday(bars: DataFrame) -> DataFrame:
+    return _by_day(bars, "window_start")
 
 
 def rounded_change(bars: DataFrame) -> DataFrame:
@@ -58,19 +56,10 @@ def day_open_close(ticks: DataFrame) -> DataFrame:
 def period_bars(bars: DataFrame) -> DataFrame:
     """Stored daily bars rolled up to weeks and months in one pass, each dated by its last daily bar."""
     periods = ", ".join(f"'{interval}', trunc(trade_date, '{unit}')" for interval, unit in _PERIOD_UNITS.items())
-    measures = (
-        "max(trade_date) AS trade_date",
-        "count(*) AS bar_count",
-        "min_by(open_price, trade_date) FILTER (WHERE open_price IS NOT NULL) AS open_price",
-        "max_by(close_price, trade_date) FILTER (WHERE close_price IS NOT NULL) AS close_price",
-        "max(high_price) AS high_price",
-        "min(low_price) AS low_price",
-        "try_sum(volume) AS volume",
-    )
     return (
-        bars.selectExpr("*", f"stack({len(_PERIOD_UNITS)}, {periods}) AS (bar_interval, period_start)")
+        bars.selectExpr("*", "1L AS bar_count", f"stack({len(_PERIOD_UNITS)}, {periods}) AS (bar_interval, period_start)")
         .groupBy("bar_interval", "symbol", "period_start")
-        .agg(*map(F.expr, measures))
+        .agg(F.expr("max(trade_date) AS trade_date"), *_roll_up("trade_date", count="bar_count"))
         .withColumn("price_change_pct", percent_of("close_price - open_price", "open_price"))
     )
 
@@ -93,3 +82,30 @@ def reconcile_bars(tick_bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
         "vendor_volume",
         F.expr("try_subtract(tick_volume, vendor_volume) AS volume_gap"),
     )
+
+
+def _as_bars(ticks: DataFrame) -> DataFrame:
+    """Each tick as a bar of its own, so that bars of any length come from the same roll-up."""
+    prices = dict.fromkeys(("open_price", "close_price", "high_price", "low_price"), finite("price"))
+    return ticks.withColumns({"tick_count": F.lit(1), **prices})
+
+
+def _roll_up(time: str, count: str = "tick_count") -> list[Column]:
+    """The aggregates that merge bars, ordered by ``time``, into a longer one. Nulls are skipped."""
+    measures = (
+        f"sum({count}) AS {count}",
+        f"min_by(open_price, IF(open_price IS NULL, NULL, {time})) AS open_price",
+        f"max_by(close_price, IF(close_price IS NULL, NULL, {time})) AS close_price",
+        "max(high_price) AS high_price",
+        "min(low_price) AS low_price",
+        "try_sum(volume) AS volume",
+    )
+    return [F.expr(measure) for measure in measures]
+
+
+def _by_day(bars: DataFrame, time: str) -> DataFrame:
+    return _with_change(bars.groupBy(utc_date(time).alias("trade_date"), "symbol").agg(*_roll_up(time)))
+
+
+def _with_change(bars: DataFrame) -> DataFrame:
+    return bars.withColumn("price_change_pct", percent_change("open_price", "close_price"))

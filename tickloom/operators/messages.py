@@ -69,20 +69,17 @@ def validate_ticks(messages: DataFrame) -> DataFrame:
     )
 
 
-def latest_ticks(validated: DataFrame) -> DataFrame:
-    """Last write wins: per symbol and instant, the accepted tick with the highest ``seq``.
+def accepted(validated: DataFrame) -> DataFrame:
+    return validated.where("reject_reason IS NULL").drop("reject_reason", "payload")
+
+
+def latest_ticks(ticks: DataFrame) -> DataFrame:
+    """Last write wins: per symbol and instant, the tick with the highest ``seq``.
 
     ``writes`` counts the rows that competed for the key.
     """
-    return (
-        validated.where("reject_reason IS NULL")
-        .groupBy("symbol", "event_time")
-        .agg(
-            *(F.expr(f"max_by({name}, seq) AS {name}") for name in MEASURE_TYPES),
-            F.expr("max(seq) AS seq"),
-            F.expr("count(*) AS writes"),
-        )
-    )
+    measures = (*(f"max_by({name}, seq) AS {name}" for name in MEASURE_TYPES), "max(seq) AS seq", "count(*) AS writes")
+    return ticks.groupBy("symbol", "event_time").agg(*map(F.expr, measures))
 
 
 def tick_message() -> Column:

@@ -4,15 +4,30 @@ A look-back includes its lower bound and has no upper bound. ``as_of`` stands in
 that any run can be repeated. The filters compare a bare column with a literal and so reach the scan.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import as_utc, midnight_before
+from tickloom.schemas import TableSpec
 from tickloom.settings import HISTORY_DAYS
 
 
+def time_bound(spec: TableSpec, moment: datetime) -> date | datetime:
+    """An instant in the type of a table's time column."""
+    return as_utc(moment).date() if spec.is_dated else as_utc(moment)
+
+
+def within(rows: DataFrame, spec: TableSpec, since: datetime | None, until: datetime | None = None) -> DataFrame:
+    """The rows of a table whose time is from ``since`` up to but excluding ``until``."""
+    if since:
+        rows = rows.where(F.col(spec.time_column) >= time_bound(spec, since))
+    if until:
+        rows = rows.where(F.col(spec.time_column) < time_bound(spec, until))
+    return rows
+
+
 def of_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
     """The rows of exactly this symbol; all rows for None."""
     return rows if symbol is None else rows.where(F.col("symbol") == symbol)

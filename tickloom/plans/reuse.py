@@ -1,7 +1,5 @@
 """Ways to compute something once and use it several times."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -23,16 +21,6 @@ def materialize_measured(rows: DataFrame, keep: str = "true", **totals: Column)
     return materialize(observed.where(keep)), observation.get
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost parts are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def evaluate_once(rows: DataFrame) -> DataFrame:
     """Keep later filters from being pushed beneath costly columns.
 

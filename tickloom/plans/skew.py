@@ -34,7 +34,9 @@ class Lanes:
         per_lane = max(per_lane, math.ceil(total / MAX_HOT_KEYS))
         if largest <= per_lane:
             return cls(keys, total, None)
-        hot = sizes.where(f"{size} > {per_lane}").selectExpr(*keys, f"int(ceil({size} / {per_lane})) AS lanes")
+        hot = sizes.where(f"{size} > {per_lane}").selectExpr(
+            *(f"{key} AS hot_{key}" for key in keys), f"int(ceil({size} / {per_lane})) AS lanes"
+        )
         return cls(keys, total, F.broadcast(hot))
 
     @classmethod
@@ -44,10 +46,11 @@ class Lanes:
         return cls.plan(sizes, keys, "count", seen["total"], seen["largest"], per_lane)
 
     def counted(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``lanes``, the number of lanes that their key has."""
+        """``rows`` with ``lanes``, the number of lanes that their key has. Null can be a hot key too."""
         if self.hot is None:
             return rows.withColumn("lanes", F.lit(1))
-        return rows.join(self.hot, list(self.keys), "left").withColumn("lanes", F.expr("coalesce(lanes, 1)"))
+        same_key = F.expr(" AND ".join(f"{key} <=> hot_{key}" for key in self.keys))
+        return rows.join(self.hot, same_key, "left").selectExpr(*rows.columns, "coalesce(lanes, 1) AS lanes")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one ``lane``. It depends on the row's values, so a retried task picks the same."""
@@ -81,9 +84,8 @@ def join_lookup(
         how: "inner", "left", "left_semi" or "left_anti".
         size: a lookup column that tells how many of ``rows`` have its key, which saves counting them.
     """
-    weight = F.expr(f"coalesce(sum({_row_bytes(lookup.schema)}), 0)")
-    lookup, seen = materialize_measured(lookup, weight=weight, **(size_totals(size) if size else {}))
-    if seen["weight"] <= _broadcast_limit(rows.sparkSession):
+    lookup, seen = materialize_measured(lookup, weight=total_bytes(lookup), **(size_totals(size) if size else {}))
+    if fits_broadcast(rows.sparkSession, seen["weight"]):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if size:
         lanes = Lanes.plan(lookup, keys, size, seen["total"], seen["largest"], ROWS_PER_LANE)
@@ -92,6 +94,18 @@ def join_lookup(
     return lanes.scatter(rows).join(lanes.replicate(lookup).hint("merge"), [*keys, "lane"], how).drop("lane")
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for about the bytes that all ``rows`` take in memory."""
+    return F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0)")
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether the session allows broadcasting a measured number of bytes."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return size <= int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for about the bytes that a row takes in memory."""
     return " + ".join(["8L", *(_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)])
@@ -109,9 +123,3 @@ def _value_bytes(column: str, data_type: DataType) -> str:
             return _row_bytes(data_type, f"{column}.")
         case _:
             return "8"
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

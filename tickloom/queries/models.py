@@ -16,7 +16,6 @@ from tickloom.plans.reuse import materialize
 from tickloom.queries.dataset import AS_OF, read, sandbox
 from tickloom.schemas import ANALYTICS, ANOMALIES, CENTS, DAILY_SUMMARY, PREDICTIONS, RAW_TICKS
 from tickloom.settings import HISTORY_DAYS, LAST_HOUR
-from tickloom.sources.tables import within
 
 
 def daily_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -121,8 +120,8 @@ def price_predict(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 def price_model_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The price model's errors on the ticks since yesterday's start, when trained only on earlier ones."""
     ticks, split = read(spark, data_dir, RAW_TICKS), midnight_before(as_of, 1)
-    training = within(ticks, RAW_TICKS, midnight_before(as_of, HISTORY_DAYS), split)
-    return price_model.holdout_metrics(training, within(ticks, RAW_TICKS, split, None))
+    training = slices.within(ticks, RAW_TICKS, midnight_before(as_of, HISTORY_DAYS), split)
+    return price_model.holdout_metrics(training, slices.within(ticks, RAW_TICKS, split))
 
 
 def stored_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,7 +185,13 @@ LIVE_BARS = TableSpec(
     key=("trade_date", "symbol"),
     time_column="trade_date",
 )
-LIVE_BAR_TICKS = replace(RAW_TICKS, name="live_bar_ticks")
+LIVE_INTRADAY_BARS = TableSpec(
+    "live_intraday_bars",
+    {"window_start": "timestamp", "symbol": "string", "tick_count": "bigint", **_bar_measures("double")},
+    key=_WINDOW_KEY,
+    time_column="window_start",
+)
+TICK_LOG = TableSpec("tick_log", {**RAW_TICKS.columns, "seq": "bigint"}, time_column="event_time")
 
 TYPED_TABLES = (ANALYTICS, ANOMALIES, DAILY_SUMMARY)
 MARKET_TABLES = (RAW_TICKS, ANALYTICS, ANOMALIES, PREDICTIONS, DAILY_SUMMARY)
@@ -261,7 +267,8 @@ TABLES = {
         WEEKLY_SUMMARY,
         WEEKLY_HISTORY,
         LIVE_BARS,
-        LIVE_BAR_TICKS,
+        LIVE_INTRADAY_BARS,
+        TICK_LOG,
         FIRED_ALERTS,
     )
 }

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,37 +29,32 @@ class Location:
         return self.path.rstrip("/").rpartition("/")[2]
 
     def exists(self) -> bool:
-        system, path = self._resolve()
-        return system.exists(path)
+        return self._system.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
-        system, path = self._resolve()
-        return system.isFile(path)
+        return self._system.isFile(self._hadoop_path)
 
-    def make_folder(self) -> None:
-        system, path = self._resolve()
-        system.mkdirs(path)
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
 
     def children(self) -> list[Location]:
         """What the folder holds, by name; nothing if it is missing."""
-        system, path = self._resolve()
-        entries = system.listStatus(path) if system.exists(path) else []
+        entries = self._system.listStatus(self._hadoop_path) if self.exists() else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
+    def make_folder(self) -> Location:
+        self._system.mkdirs(self._hadoop_path)
+        return self
 
     def rename(self, name: str) -> None:
-        """Give this file or folder another, unused name in the same parent."""
-        system, path = self._resolve()
-        if not system.rename(path, path.getParent().suffix(f"/{name}")):
+        """Give this file or folder an unused name in the same parent."""
+        target = self._hadoop_path.getParent().suffix(f"/{name}")
+        if self._system.exists(target) or not self._system.rename(self._hadoop_path, target):
             raise OSError(f"could not rename {self.path} to {name}")
 
     def read_text(self) -> str:
-        system, path = self._resolve()
-        stream = system.open(path)
+        stream = self._system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -68,27 +65,54 @@ class Location:
 
         The text is written under another name first, so that nobody sees half of it.
         """
-        system, path = self._resolve()
-        if system.exists(path):
+        if self.exists():
             return self.read_text()
-        draft = path.suffix(f".{uuid4().hex}.draft")
-        stream = system.create(draft, False)
+        unfinished = Location(self.spark, f"{self.path}.{uuid4().hex}.unfinished")
+        stream = self._system.create(unfinished._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return text if system.rename(draft, path) else self.read_text()
+        unfinished.rename(self.name)
+        return text
+
+    @cached_property
+    def _hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class Drafts:
+    """Folders of rows that have been written down and are still to be applied, also after a failure."""
+
+    def __init__(self, home: Location):
+        self._home = home
+        self._made_here: set[str] = set()
+
+    @contextmanager
+    def new(self) -> Iterator[Location]:
+        """A fresh folder to write into. It becomes pending if the block ends without an error."""
+        draft = self._home / f"draft-{uuid4().hex}"
+        self._made_here.add(draft.name)
+        yield draft
+        (draft / "_COMPLETE").write_once("")
 
-    def new_folder(self, label: str) -> tuple[Location, Callable[[], None]]:
-        """Make a uniquely named folder in this one. Returns it and a function that removes it."""
-        folder = self / f"{label}-{uuid4().hex}"
-        system, path = folder._resolve()
-        system.mkdirs(path)
-        return folder, lambda: system.delete(path, True)
+    def pending(self) -> list[Location]:
+        drafts = self._home.children()
+        return [draft for draft in drafts if (draft / "_COMPLETE").exists() and not (draft / "_APPLIED").exists()]
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def retire(self, draft: Location) -> None:
+        """Mark a draft as applied. It is removed only if this run made it."""
+        (draft / "_APPLIED").write_once("")
+        if draft.name in self._made_here:
+            own = self._home / draft.name
+            # Without its marker, a draft that is only half removed can never be taken for a pending one.
+            own._system.delete((own / "_COMPLETE")._hadoop_path, False)
+            own._system.delete(own._hadoop_path, True)
+            self._made_here.remove(draft.name)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -107,7 +131,6 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new folder in the shared one, which lasts until the application ends."""
-    folder, _ = shared_folder(spark).new_folder(label)
-    system, path = folder._resolve()
-    system.deleteOnExit(path)
+    folder = (shared_folder(spark) / f"{label}-{uuid4().hex}").make_folder()
+    folder._system.deleteOnExit(folder._hadoop_path)
     return folder

@@ -1,7 +1,7 @@
 """Typed, keyed Parquet tables with one folder per day or month.
 
 A table is an ordinary partitioned Parquet dataset that any engine can read. All changes go through
-Spark's writer: new keys are appended, and only the folders that hold a changed row are overwritten.
+Spark's writer: new keys are appended, and only the periods that hold a changed row are overwritten.
 A table takes one writer at a time.
 """
 
@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,23 +18,38 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import as_utc, utc_date
 from tickloom.operators.constraints import with_refusal
-from tickloom.plans.reuse import cached, materialize
+from tickloom.operators.merging import OUTCOMES, merged_rows
+from tickloom.operators.slices import time_bound, within
+from tickloom.plans.reuse import materialize_measured
+from tickloom.plans.skew import fits_broadcast, total_bytes
 from tickloom.schemas import TableSpec, to_ddl
-from tickloom.sources.files import Location
+from tickloom.sources.files import Drafts, Location
 
 log = logging.getLogger(__name__)
 
-_PERIOD = "period"
-_DECLARATION = "_columns"
-_REWRITES = "_rewrites"
-_REFUSED = "_refused"
+# The period of rows that have no time.
+UNDATED = date.max
+
+# Up to this size, a write is too small to need more than one task for any period.
+_SMALL_WRITE_BYTES = 32 << 20
+
+
+@dataclass(frozen=True)
+class _Load:
+    """Rows in stored form, with what one pass over them found out."""
+
+    rows: DataFrame
+    count: int
+    size: int
+    periods: set[date]
+    in_time_span: Column
 
 
 class Table:
     """One stored table.
 
-    Beside the declared columns, each row has the spec's hidden ones and ``load_id``, which names the
-    load that last delivered it.
+    Beside the declared columns, each row has the spec's hidden ones, its ``period``, and the ``load_id``
+    of the load that last delivered it.
     """
 
     def __init__(self, spec: TableSpec, location: Location):
@@ -42,9 +57,10 @@ class Table:
         self.location = location
         self._spark = location.spark
         self._stored_types = {**spec.columns, **spec.hidden, "load_id": "string"}
+        self._rewrites = Drafts(location / "_rewrites")
 
     def exists(self) -> bool:
-        return (self.location / _DECLARATION).exists()
+        return (self.location / "_columns").exists()
 
     def create(self) -> Table:
         """Create the table if it is missing, and finish any rewrite that a failed run left half done.
@@ -53,50 +69,50 @@ class Table:
         """
         if not self.exists() and any(not child.name.startswith("_") for child in self.location.children()):
             raise FileExistsError(f"{self.location.path} holds files that are not a table of this library")
-        declared = (self.location / _DECLARATION).write_once(self.spec.ddl)
+        declared = (self.location / "_columns").write_once(self.spec.ddl)
         if declared != self.spec.ddl:
-            raise ValueError(f"{self.location.path} is not a {self.spec.name} table; it has columns {declared}")
-        for draft in (self.location / _REWRITES).children():
-            if (draft / "_COMPLETE").exists() and not (draft / "_PUBLISHED").exists():
-                log.warning("%s: finishing an interrupted rewrite", self.spec.name)
-                self._publish(draft)
+            raise ValueError(f"{self.location.path} is not a {self.spec.name} table; it has the columns {declared}")
+        for draft in self._rewrites.pending():
+            log.warning("%s: finishing an interrupted rewrite", self.spec.name)
+            self._publish(draft)
         return self
 
     def read(self, since: datetime | None = None, until: datetime | None = None, hidden: bool = False) -> DataFrame:
         """The rows from ``since`` up to but excluding ``until``; none if the table is missing."""
-        rows = within(self._scan(), self.spec, since, until)
-        if since:
-            rows = rows.where(F.col(_PERIOD) >= self._period_of(since))
-        if until:
-            rows = rows.where(F.col(_PERIOD) <= self._period_of(until - datetime.resolution))
-        return rows.select(*(self._stored_types if hidden else self.spec.columns))
-
-    def read_periods_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days or months in which ``rows`` lie."""
-        periods = [period for (period,) in rows.select(self._period()).distinct().collect()]
-        return self._scan(periods).select(*self.spec.columns)
+        first = self._period_of(since) if since else date.min
+        last = self._period_of(until - datetime.resolution) if until else UNDATED
+        rows = self._scan([period for period in self._periods() if first <= period <= last])
+        return self._shown(within(rows, self.spec, since, until), hidden)
+
+    def read_periods(self, periods: Collection[date], hidden: bool = False) -> DataFrame:
+        """The rows of these days, or of the months that start on them."""
+        return self._shown(self._scan(self._periods().intersection(periods)), hidden)
 
     def refused(self, load_id: str) -> DataFrame | None:
         """The rows that a load had to leave out, each with its ``refusal``; None if it never had any."""
         report = self._refusal_report(load_id)
         return self._spark.read.parquet(report.path) if report.exists() else None
 
-    def fill(self, rows: DataFrame) -> None:
-        """Copy rows that already have the table's form into an empty table, without checking them."""
-        if self.create()._has_folders():
+    def copy_from(self, source: Location) -> None:
+        """Fill an empty table from flat Parquet that already has its form, without checking the rows."""
+        if self.create()._periods():
             raise FileExistsError(f"{self.location.path} already holds rows")
-        self._add(self._stored_form(rows, None), self.location)
-
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add rows regardless of any key. Delivering a load again replaces its earlier delivery."""
-        with self._admit(rows, load_id) as (accepted, periods):
-            if not periods:
-                return
-            of_this_load = F.col("load_id").eqNullSafe(load_id)
-            if self._has_folders() and not self._scan(periods).where(of_this_load).isEmpty():
-                self._rewrite(self._scan(periods).where(~of_this_load).unionByName(accepted))
-            else:
-                self._add(accepted, self.location)
+        rows = self._stored_form(self._spark.read.schema(self.spec.ddl).parquet(source.path), None)
+        _append(_laid_out(rows, source.size()), self.location)
+
+    def append(self, rows: DataFrame, load_id: str) -> set[date]:
+        """Add rows regardless of any key, and return their periods.
+
+        Delivering a load again replaces its earlier delivery.
+        """
+        load = self._admit(rows, load_id)
+        shared = load.periods & self._periods()
+        stored, of_this_load = self._scan(shared), F.col("load_id").eqNullSafe(load_id)
+        if shared and not stored.where(of_this_load).isEmpty():
+            self._rewrite(_laid_out(stored.where(~of_this_load).unionByName(load.rows), load.size + self._size(shared)))
+        elif load.count:
+            _append(_laid_out(load.rows, load.size), self.location)
+        return load.periods
 
     def upsert(
         self, rows: DataFrame, load_id: str, replace: Sequence[str] | None = None, when: str = "true"
@@ -109,21 +125,17 @@ class Table:
             replace: the columns that a stored row takes from the new one; by default all.
             when: an SQL condition on ``old`` and ``new`` that must hold for a stored row to change.
         """
-        with self._admit(rows, load_id) as (accepted, periods):
-            if not periods:
-                return Counter()
-            if not self._has_folders():
-                self._add(accepted, self.location)
-                return Counter(inserted=periods.total())
-            with cached(self._compare(accepted, periods, replace, when)) as changes:
-                return self._apply(changes)
+        load = self._admit(rows, load_id)
+        if load.periods & self._periods():
+            return self._merge(load, replace, when)[1]
+        if load.count:
+            _append(_laid_out(load.rows, load.size), self.location)
+        return Counter(inserted=load.count)
 
     def upsert_reporting(self, rows: DataFrame, load_id: str, when: str = "true") -> DataFrame:
         """``upsert``, returning each merged row as it is now stored, with its ``outcome``."""
-        with self._admit(rows, load_id) as (accepted, periods):
-            changes = materialize(self._compare(accepted, periods, None, when))
-        self._apply(changes)
-        return changes.select(*self.spec.columns, *self.spec.hidden, "outcome")
+        merged, _ = self._merge(self._admit(rows, load_id), None, when)
+        return merged.selectExpr(*self.spec.columns, *self.spec.hidden, "outcome")
 
     def delete_before(self, cutoff: datetime) -> int:
         """Delete the rows strictly before ``cutoff`` and count them. Rows without a time stay.
@@ -131,154 +143,143 @@ class Table:
         Only the period that the cutoff cuts through is rewritten. Earlier periods are overwritten
         with no rows, which leaves their folders in place, and later ones are not read.
         """
-        reached = self.create()._scan().where(F.col(_PERIOD) <= self._period_of(cutoff))
-        expired = F.col(self.spec.time_column) < _bound(self.spec, cutoff)
-        tally = reached.groupBy(_PERIOD).agg(F.count_if(expired), F.count_if(~expired)).collect()
+        reached = self._scan([period for period in self.create()._periods() if period <= self._period_of(cutoff)])
+        expired = F.col(self.spec.time_column) < time_bound(self.spec, cutoff)
+        tally = reached.groupBy("period").agg(F.count_if(expired), F.count_if(~expired)).collect()
         for period, gone, kept in tally:
             if gone and kept:
                 self._rewrite(self._scan([period]).where(~expired))
             elif gone:
-                folder = self.location / f"{_PERIOD}={period}"
-                no_rows(self._spark, self._stored_types).write.mode("overwrite").parquet(folder.path)
+                no_rows(self._spark, self._stored_types).write.mode("overwrite").parquet(self._folder(period).path)
         return sum(gone for _, gone, _ in tally)
 
-    def _has_folders(self) -> bool:
-        return any(child.name.startswith(_PERIOD) for child in self.location.children())
-
     def _period(self) -> Column:
         spec = self.spec
         if spec.time_column is None:
-            return F.expr("CAST(NULL AS DATE)")
+            return F.lit(UNDATED)
         day = F.col(spec.time_column) if spec.is_dated else utc_date(spec.time_column)
-        return F.trunc(day, "month") if spec.period == "month" else day
+        return F.coalesce(F.trunc(day, "month") if spec.period == "month" else day, F.lit(UNDATED))
 
     def _period_of(self, moment: datetime) -> date:
         day = as_utc(moment).date()
         return day.replace(day=1) if self.spec.period == "month" else day
 
-    def _scan(self, periods: Collection[date | None] | None = None, folder: Location | None = None) -> DataFrame:
-        types = {**self._stored_types, _PERIOD: "date"}
-        if folder is None and not self._has_folders():
-            return no_rows(self._spark, types)
-        rows = self._spark.read.schema(to_ddl(types)).parquet((folder or self.location).path)
-        return rows if periods is None else rows.where(_among(periods))
+    def _periods(self) -> set[date]:
+        names = (child.name.partition("=") for child in self.location.children())
+        return {date.fromisoformat(value) for column, _, value in names if column == "period"}
 
-    def _stored_form(self, rows: DataFrame, load_id: str | None) -> DataFrame:
-        typed = rows.withColumn("load_id", F.lit(load_id))
-        given = set(typed.columns)
-        return typed.selectExpr(
-            *(f"try_cast({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in self._stored_types.items())
-        ).withColumn(_PERIOD, self._period())
+    def _folder(self, period: date) -> Location:
+        return self.location / f"period={period}"
+
+    def _size(self, periods: Collection[date]) -> int:
+        return sum(self._folder(period).size() for period in periods)
 
     def _refusal_report(self, load_id: str) -> Location:
-        return self.location / _REFUSED / load_id
+        return self.location / "_refused" / load_id
 
-    @contextmanager
-    def _admit(self, rows: DataFrame, load_id: str) -> Iterator[tuple[DataFrame, Counter[date | None]]]:
-        """Report the rows that the table cannot take; yield the others and their number per period."""
+    def _scan(self, periods: Collection[date]) -> DataFrame:
+        """The stored form of these periods, which must exist. Other folders are not even listed."""
+        types = {**self._stored_types, "period": "date"}
+        if not periods:
+            return no_rows(self._spark, types)
+        reader = self._spark.read.schema(to_ddl(types)).option("basePath", self.location.path)
+        return reader.parquet(*(self._folder(period).path for period in sorted(periods)))
+
+    def _shown(self, rows: DataFrame, hidden: bool) -> DataFrame:
+        return rows.selectExpr(*(self._stored_types if hidden else self.spec.columns))
+
+    def _stored_form(self, rows: DataFrame, load_id: str | None) -> DataFrame:
+        stamped = rows.withColumn("load_id", F.lit(load_id))
+        sources = {name: name if name in stamped.columns else "NULL" for name in self._stored_types}
+        casts = (f"try_cast({sources[name]} AS {sql_type}) AS {name}" for name, sql_type in self._stored_types.items())
+        return stamped.selectExpr(*casts).withColumn("period", self._period())
+
+    def _admit(self, rows: DataFrame, load_id: str) -> _Load:
+        """Compute incoming rows once, and set aside and report those that the table cannot take."""
         self.create()
-        known = rows.select(*(name for name in rows.columns if name in self._stored_types))
-        with cached(with_refusal(known, self.spec)) as checked:
-            tally = checked.groupBy(self._period(), "refusal").count().collect()
-            refused = sum(count for _, refusal, count in tally if refusal)
-            report = self._refusal_report(load_id)
-            if refused or report.exists():
-                checked.where("refusal IS NOT NULL").hint("rebalance").write.mode("overwrite").parquet(report.path)
-                log.warning("%s: refused %d rows, see %s", self.spec.name, refused, report.path)
-            periods = Counter({period: count for period, refusal, count in tally if not refusal})
-            yield self._stored_form(checked.where("refusal IS NULL"), load_id), periods
-
-    def _compare(
-        self, rows: DataFrame, periods: Collection[date | None], replace: Sequence[str] | None, when: str
-    ) -> DataFrame:
-        """Each incoming key's row as it should be stored, with its ``outcome`` and whether it is ``dirty``."""
+        time = self.spec.time_column
+        instant = f"unix_micros({time if time and not self.spec.is_dated else 'timestamp(NULL)'})"
+        known = rows.selectExpr(*(name for name in rows.columns if name in self._stored_types))
+        checked, seen = materialize_measured(
+            with_refusal(known, self.spec).withColumn("period", self._period()),
+            accepted=F.expr("count_if(refusal IS NULL)"),
+            refused=F.expr("count(refusal)"),
+            size=total_bytes(known),
+            periods=F.expr("collect_set(IF(refusal IS NULL, period, NULL))"),
+            first=F.expr(f"min({instant})"),
+            last=F.expr(f"max({instant})"),
+        )
+        report = self._refusal_report(load_id)
+        if seen["refused"] or report.exists():
+            checked.where("refusal IS NOT NULL").hint("rebalance").write.mode("overwrite").parquet(report.path)
+            log.warning("%s: refused %d rows, see %s", self.spec.name, seen["refused"], report.path)
+        span = f"{time} >= timestamp_micros({seen['first']}) AND {time} <= timestamp_micros({seen['last']})"
+        return _Load(
+            self._stored_form(checked.where("refusal IS NULL"), load_id),
+            seen["accepted"],
+            seen["size"],
+            set(seen["periods"]),
+            F.expr("true" if seen["first"] is None else span),
+        )
+
+    def _merge(self, load: _Load, replace: Sequence[str] | None, when: str) -> tuple[DataFrame, Counter[str]]:
+        """Write what a load changes. A load that is small enough to broadcast never shuffles the table."""
         key = list(self.spec.key)
-        values = [name for name in self._stored_types if name not in key]
-        replaced = values if replace is None else [*replace, "load_id"]
-        # The semi join lets a small batch pick out its stored rows without shuffling the table.
-        stored = self._scan(periods).join(rows, key, "left_semi").selectExpr(*key, f"struct({', '.join(values)}) AS old")
-        taken = {name: f"old IS NULL OR ({when})" if name in replaced else "old IS NULL" for name in values}
-
-        def differs(names: Sequence[str]) -> str:
-            return " OR ".join(f"NOT {name} <=> old.{name}" for name in names)
-
-        return (
-            rows.selectExpr(*key, _PERIOD, f"struct({', '.join(values)}) AS new")
-            .join(stored, key, "left")
-            .selectExpr(*key, _PERIOD, "old", *(f"IF({taken[name]}, new.{name}, old.{name}) AS {name}" for name in values))
-            .selectExpr(
-                *self._stored_types,
-                _PERIOD,
-                f"""CASE
-                  WHEN old IS NULL THEN 'inserted'
-                  WHEN {differs([name for name in values if name in self.spec.columns])} THEN 'updated'
-                  ELSE 'unchanged'
-                END AS outcome""",
-                f"old IS NULL OR {differs(values)} AS dirty",
-            )
+        is_small = fits_broadcast(self._spark, load.size)
+        strategy = "broadcast" if is_small else "merge"
+        nearby = self._scan(load.periods & self._periods()).where(load.in_time_span)
+        matches = nearby.join(F.broadcast(load.rows), key, "left_semi") if is_small else nearby
+        replaced = None if replace is None else [*replace, "load_id"]
+        merged, seen = materialize_measured(
+            merged_rows(load.rows, matches.hint(strategy), key, self.spec.columns, replaced, when),
+            **{outcome: F.expr(f"count_if(outcome = '{outcome}')") for outcome in OUTCOMES},
+            grown=F.expr("collect_set(IF(outcome = 'inserted', period, NULL))"),
+            altered=F.expr("collect_set(IF(outcome <> 'inserted' AND dirty, period, NULL))"),
         )
+        altered = set(seen["altered"])
 
-    def _apply(self, changes: DataFrame) -> Counter[str]:
-        outcomes: Counter[str] = Counter()
-        grown, altered = set(), set()
-        for period, outcome, dirty, count in changes.groupBy(_PERIOD, "outcome", "dirty").count().collect():
-            outcomes[outcome] += count
-            if dirty:
-                (grown if outcome == "inserted" else altered).add(period)
-        writes = changes.where("dirty").drop("outcome", "dirty")
-        additions = writes.where(_among(grown - altered)) if grown - altered else None
-        if altered:
-            replacements = writes.where(_among(altered))
-            untouched = self._scan(altered).join(replacements, list(self.spec.key), "left_anti")
-            self._rewrite(untouched.unionByName(replacements), additions)
-        elif additions is not None:
-            self._add(additions, self.location)
-        return outcomes
+        def changes(periods: Collection[date]) -> DataFrame:
+            days = ", ".join(f"DATE '{period}'" for period in periods)
+            return merged.where(f"dirty AND period IN ({days})").drop("outcome", "dirty")
 
-    def _add(self, rows: DataFrame, folder: Location) -> None:
-        """Rebalancing splits a large period over many tasks and spares a small one many files."""
-        rows.hint("rebalance", _PERIOD).write.mode("append").partitionBy(_PERIOD).parquet(folder.path)
+        if grown := set(seen["grown"]) - altered:
+            _append(_laid_out(changes(grown), load.size), self.location)
+        if altered:
+            kept, size = self._scan(altered).join(changes(altered).hint(strategy), key, "left_anti"), self._size(altered)
+            if is_small and size > _SMALL_WRITE_BYTES:
+                self._rewrite(kept.unionByName(_laid_out(changes(altered), load.size)))
+            else:
+                self._rewrite(_laid_out(kept.unionByName(changes(altered)), load.size + size))
+        return merged, Counter({outcome: seen[outcome] for outcome in OUTCOMES})
 
-    def _rewrite(self, periods: DataFrame, additions: DataFrame | None = None) -> None:
-        """Replace whole periods by their new content, and append ``additions`` to other periods.
+    def _rewrite(self, periods: DataFrame) -> None:
+        """Replace whole periods by their new content.
 
-        An overwrite drops a folder's old files just before it moves the new ones in. The new content
+        An overwrite drops a period's old files just before it moves the new ones in. The new content
         is therefore written to a draft first, from which ``create`` can finish after a failure.
-        Everything that reads the old files is done before any of them goes.
         """
-        draft, remove_draft = (self.location / _REWRITES).new_folder("draft")
-        self._add(periods, draft)
-        if additions is not None:
-            self._add(additions, self.location)
-        (draft / "_COMPLETE").write_once("")
+        with self._rewrites.new() as draft:
+            _append(periods, draft)
         self._publish(draft)
-        remove_draft()
 
     def _publish(self, draft: Location) -> None:
-        writer = self._scan(folder=draft).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(_PERIOD).parquet(self.location.path)
-        (draft / "_PUBLISHED").write_once("")
+        rows = self._spark.read.schema(to_ddl({**self._stored_types, "period": "date"})).parquet(draft.path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("period").parquet(self.location.path)
+        self._rewrites.retire(draft)
 
 
-def no_rows(spark: SparkSession, types: dict[str, str]) -> DataFrame:
+def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())).where("false")
 
 
-def within(rows: DataFrame, spec: TableSpec, since: datetime | None, until: datetime | None) -> DataFrame:
-    """The rows of a table whose time is from ``since`` up to but excluding ``until``."""
-    if since:
-        rows = rows.where(F.col(spec.time_column) >= _bound(spec, since))
-    if until:
-        rows = rows.where(F.col(spec.time_column) < _bound(spec, until))
-    return rows
-
-
-def _bound(spec: TableSpec, moment: datetime) -> date | datetime:
-    return as_utc(moment).date() if spec.is_dated else as_utc(moment)
+def _laid_out(rows: DataFrame, size: int) -> DataFrame:
+    """Arrange about ``size`` bytes so that a large period is split over many tasks and a small one gets one file."""
+    if size <= _SMALL_WRITE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "period")
+    return rows.hint("rebalance", "period")
 
 
-def _among(periods: Collection[date | None]) -> Column:
-    dates = ", ".join(f"DATE '{period}'" for period in periods if period)
-    conditions = ([f"{_PERIOD} IN ({dates})"] if dates else []) + ([f"{_PERIOD} IS NULL"] if None in periods else [])
-    return F.expr(" OR ".join(conditions) or "false")
+def _append(rows: DataFrame, folder: Location) -> None:
+    rows.write.mode("append").partitionBy("period").parquet(folder.path)

@@ -5,15 +5,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.slices import within
 from tickloom.plans.parallel import run_together
 from tickloom.schemas import TableSpec
 from tickloom.sources.files import Location
-from tickloom.sources.tables import Table, within
+from tickloom.sources.tables import Table
 
 
 def read_flat(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A Parquet file or folder with the columns of ``spec``, such as a landed feed or an export."""
-    return spark.read.schema(spec.ddl).parquet(path).select(*spec.columns)
+    return spark.read.schema(spec.ddl).parquet(path).selectExpr(*spec.columns)
 
 
 def export_path(folder: str, spec: TableSpec) -> str:
@@ -47,8 +48,8 @@ class Warehouse:
     def read(self, spec: TableSpec, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """A table's rows from ``since`` up to but excluding ``until``; none if it is missing."""
         table = self.table(spec)
-        if not table.exists() and (export := self._export(spec)) is not None:
-            return within(export, spec, since, until)
+        if not table.exists() and (export := self._export(spec)):
+            return within(read_flat(self.spark, export.path, spec), spec, since, until)
         return table.read(since, until)
 
     def create(self, *specs: TableSpec) -> None:
@@ -64,13 +65,9 @@ class Warehouse:
 
     def load(self, *specs: TableSpec) -> None:
         """Copy the exports that exist of these tables into the warehouse, which must not hold them yet."""
-        exports = {spec: self._export(spec) for spec in specs}
-        run_together(
-            self.spark, [partial(self.table(spec).fill, rows) for spec, rows in exports.items() if rows is not None]
-        )
-
-    def _export(self, spec: TableSpec) -> DataFrame | None:
-        if self._exports is None:
-            return None
-        path = export_path(self._exports, spec)
-        return read_flat(self.spark, path, spec) if Location(self.spark, path).exists() else None
+        copies = [partial(self.table(spec).copy_from, export) for spec in specs if (export := self._export(spec))]
+        run_together(self.spark, copies)
+
+    def _export(self, spec: TableSpec) -> Location | None:
+        export = self._exports and Location(self.spark, export_path(self._exports, spec))
+        return export if export and export.exists() else None

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.models import anomaly_forest
 from tickloom.operators.features import INTRADAY, SORT_SPAN, intraday_features
-from tickloom.plans.reuse import cached, materialize
+from tickloom.plans.reuse import materialize
 from tickloom.schemas import to_ddl
 from tickloom.sources.tables import Table, no_rows
 from tickloom.streaming.runner import Batch, Progress, start_batches
@@ -31,13 +31,13 @@ def start_forest_scoring(windows: DataFrame, models: DataFrame, scores: Table, p
             carried = spark.read.schema(to_ddl(_LAST_WINDOW)).parquet(handover(batch.number - 1))
         else:
             carried = no_rows(spark, _LAST_WINDOW)
-        with cached(batch.rows.unionByName(carried, allowMissingColumns=True)) as known:
-            arrived = intraday_features(known, SORT_SPAN).join(carried, ["symbol", "window_start"], "left_anti")
-            scored = INTRADAY.named(anomaly_forest.score(materialize(INTRADAY.rows(arrived)), models))
-            scores.upsert(anomaly_forest.classify(scored), batch.load_id)
-            last = known.groupBy("symbol").agg(
-                F.expr("max(window_start) AS window_start"), F.expr("max_by(avg_volume, window_start) AS avg_volume")
-            )
-            last.write.mode("overwrite").parquet(handover(batch.number))
+        known = batch.rows.unionByName(carried, allowMissingColumns=True)
+        arrived = intraday_features(known, SORT_SPAN).join(carried, ["symbol", "window_start"], "left_anti")
+        scored = INTRADAY.named(anomaly_forest.score(materialize(INTRADAY.rows(arrived)), models))
+        scores.upsert(anomaly_forest.classify(scored), batch.load_id)
+        last = known.groupBy("symbol").agg(
+            F.expr("max(window_start) AS window_start"), F.expr("max_by(avg_volume, window_start) AS avg_volume")
+        )
+        last.write.mode("overwrite").parquet(handover(batch.number))
 
     return start_batches(windows, score, progress)

@@ -4,21 +4,26 @@ None of them keeps stream state. Their tables are keyed, which is what makes rep
 batch boundaries and restarts harmless.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import as_utc, utc_date
+from tickloom.functions.times import as_utc, floor_time
 from tickloom.jobs.ticks import LATER_MESSAGE, report_rejects
 from tickloom.operators.alerts import first_crossings
-from tickloom.operators.bars import BAR_KEY, daily_bars
-from tickloom.operators.messages import latest_ticks, timed_ticks, validate_ticks
-from tickloom.plans.reuse import cached
-from tickloom.sources.files import Location
+from tickloom.operators.bars import daily_from_intraday, intraday_bars
+from tickloom.operators.messages import accepted, latest_ticks, timed_ticks, validate_ticks
+from tickloom.plans.skew import join_lookup
+from tickloom.schemas import LIVE_BARS, LIVE_INTRADAY_BARS, TICK_LOG
+from tickloom.sources.files import Drafts, Location
 from tickloom.sources.tables import Table
-from tickloom.streaming.runner import Batch, Progress, start_batches
+from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming.runner import Batch, Progress, start_batches, stop
+
+MERGE_EVERY = timedelta(minutes=5)
+INTRADAY_BAR = timedelta(minutes=10)
 
 
 def start_landing(messages: DataFrame, landed: Table, subscribed_at: datetime, progress: Progress) -> StreamingQuery:
@@ -26,43 +31,66 @@ def start_landing(messages: DataFrame, landed: Table, subscribed_at: datetime, p
 
     The first start fixes that instant. A restart continues where the stream left off, whatever it passes.
     """
-    start = datetime.fromisoformat((progress.checkpoint / "subscribed_at").write_once(as_utc(subscribed_at).isoformat()))
+    first_start = (progress.checkpoint / "subscribed_at").write_once(as_utc(subscribed_at).isoformat())
     return start_batches(
-        messages.where(F.col("arrived_at") >= start),
+        messages.where(F.col("arrived_at") >= datetime.fromisoformat(first_start)),
         lambda batch: landed.upsert(batch.rows.distinct(), batch.load_id, when="false"),
         progress,
     )
 
 
-def start_tick_ingest(messages: DataFrame, ticks: Table, rejects: Location, progress: Progress) -> StreamingQuery:
-    """Upsert each valid message into the raw tick table, and report the others under ``rejects``.
+def run_tick_ingest(
+    messages: DataFrame, ticks: Table, rejects: Location, progress: Progress, merge_every: timedelta = MERGE_EVERY
+) -> None:
+    """Upsert each valid message into the raw tick table and report the others, until the stream ends.
 
-    The table remembers each row's ``seq``, so the highest one wins even if it is read first.
+    One correction makes a merge rewrite a whole day, and nearly every batch has one. So batches only
+    validate and stage their messages, and all that is staged is merged at intervals and at the end.
+    The table remembers each row's ``seq``, so the highest one wins in whatever order they come.
     """
+    staged, validated = Drafts(progress.checkpoint / "staged"), validate_ticks(messages)
+
+    def read(*drafts: Location) -> DataFrame:
+        return messages.sparkSession.read.schema(validated.schema).parquet(*(draft.path for draft in drafts))
 
-    def ingest(batch: Batch) -> None:
-        with cached(batch.rows) as validated:
-            report_rejects(validated, rejects / f"load_id={batch.load_id}")
-            ticks.upsert(latest_ticks(validated), batch.load_id, when=LATER_MESSAGE)
+    def stage(batch: Batch) -> None:
+        with staged.new() as draft:
+            batch.rows.write.parquet(draft.path)
+            report_rejects(read(draft), rejects / f"load_id={batch.load_id}")
 
-    return start_batches(validate_ticks(messages), ingest, progress)
+    def merge() -> None:
+        if drafts := staged.pending():
+            ticks.upsert(latest_ticks(accepted(read(*drafts))), "ingest", when=LATER_MESSAGE)
+            for draft in drafts:
+                staged.retire(draft)
 
+    stream = start_batches(validated, stage, progress)
+    try:
+        while not stream.awaitTermination(merge_every.total_seconds()):
+            merge()
+    finally:
+        stop(stream)
+        merge()
 
-def start_live_bars(messages: DataFrame, ticks: Table, bars: Table, progress: Progress) -> StreamingQuery:
-    """Keep daily bars current, today's included.
 
-    A correction can take back a high or a low, which no running aggregate can undo. So the counted
-    ticks are kept in ``ticks``, and the bars that a batch touches are built again from there.
+def start_live_bars(messages: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
+    """Keep the live daily bars current after every batch, today's included.
+
+    A correction can take back a high or a low, which no running aggregate can undo. So ticks are only
+    ever appended to a log. Each batch rebuilds the short intraday bars that it touches from that log,
+    and rolls the intraday bars of their days up again.
     """
+    log, intraday, daily = (warehouse.table(spec) for spec in (TICK_LOG, LIVE_INTRADAY_BARS, LIVE_BARS))
 
     def update(batch: Batch) -> None:
-        with cached(latest_ticks(batch.rows)) as arrived:
-            ticks.upsert(arrived, batch.load_id, when=LATER_MESSAGE)
-            touched = arrived.select(utc_date("event_time").alias("trade_date"), "symbol").distinct()
-            rebuilt = daily_bars(ticks.read_periods_of(arrived)).join(touched, list(BAR_KEY), "left_semi")
-            bars.upsert(rebuilt, batch.load_id)
-
-    return start_batches(validate_ticks(messages), update, progress)
+        if days := log.append(batch.rows, batch.load_id):
+            logged = log.read_periods(days, hidden=True).withColumn("window_start", floor_time("event_time", INTRADAY_BAR))
+            touched = logged.where(F.col("load_id") == batch.load_id).select(*intraday.spec.key).distinct()
+            counted = latest_ticks(join_lookup(logged, touched, intraday.spec.key, "left_semi"))
+            intraday.upsert(intraday_bars(counted, INTRADAY_BAR), "live_bars")
+            daily.upsert(daily_from_intraday(intraday.read_periods(days)), "live_bars")
+
+    return start_batches(accepted(validate_ticks(messages)), update, progress)
 
 
 def start_price_alerts(messages: DataFrame, preferences: DataFrame, fired: Table, progress: Progress) -> StreamingQuery:

@@ -6,8 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from tickloom.functions.times import midnight, utc_date
+from tickloom.operators.slices import within
 from tickloom.schemas import MESSAGES
-from tickloom.sources.tables import within
 
 
 def arrival_days(messages: DataFrame) -> Iterator[tuple[date, DataFrame]]:

@@ -1,8 +1,7 @@
 """Starting, awaiting and stopping streams."""
 
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Self
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import duration_text
-from tickloom.session import is_single_process
+from tickloom.session import is_single_process, settings_applied
 from tickloom.sources.files import Location
 
 _POLL_SECONDS = 0.2
@@ -51,9 +50,12 @@ def load_prefix(progress: Progress) -> str:
 def start_batches(stream: DataFrame, sink: Callable[[Batch], object], progress: Progress) -> StreamingQuery:
     """Hand each batch to ``sink``, which must read all of it and tolerate seeing it twice."""
     prefix = load_prefix(progress)
+    # A stateful stream turns adaptive execution off in its session, but the sink's own jobs need it.
+    adaptive = {name: stream.sparkSession.conf.get(name) for name in ["spark.sql.adaptive.enabled"]}
 
     def deliver(rows: DataFrame, number: int) -> None:
-        sink(Batch(rows, number, f"{prefix}{number}"))
+        with settings_applied(rows.sparkSession, adaptive):
+            sink(Batch(rows, number, f"{prefix}{number}"))
 
     return _start(stream.writeStream.foreachBatch(deliver), progress)
 
@@ -84,13 +86,13 @@ def stop(*queries: StreamingQuery, grace: timedelta = _GRACE) -> None:
 
 def _start(writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
     pace = {"processingTime": duration_text(progress.every)} if progress.every is not None else {"availableNow": True}
-    with _single_process_defaults(progress.checkpoint.spark):
+    spark = progress.checkpoint.spark
+    with settings_applied(spark, _single_process_defaults(spark)):
         return writer.option("checkpointLocation", progress.checkpoint.path).trigger(**pace).start()
 
 
-@contextmanager
-def _single_process_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fit the settings that a starting stream copies to one machine, unless the user chose them.
+def _single_process_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings that fit a stream to one machine, where the user has not chosen them.
 
     Spark's defaults keep 200 state stores and start a process for each rename of a local file.
     """
@@ -100,11 +102,5 @@ def _single_process_defaults(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         ),
     }
-    unset = [name for name in defaults if is_single_process(spark) and spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return unset if is_single_process(spark) else {}
