@@ -36,8 +36,32 @@ PRICE_RUNS = [
 ]
 VOLUMES = [None, 0, 1, 2, 100, 12_345, 3_000_000_000]
 CENTS = [None, "0.00", "-1.25", "0.05", "10.00", "10.10", "99.95", "100.00", "101.00", "99999999.99"]
-BOUNDS = [None, "", "10.2", " 100 ", "+0.2", "-1", "0", "-0", "200.005", "1e3", "$120", "12,50", "NaN", "5.", "211.2000000"]
-NUMBER_TEXTS = [*["10.005", "200", "200.01", " 79.98 ", "+80", "0", "-3"] * 6, "123456789.5", "", "1e3", "NaN", ".5", None]
+BOUNDS = [
+    None,
+    "",
+    "10.2",
+    " 100 ",
+    "+0.2",
+    "-1",
+    "0",
+    "-0",
+    "200.005",
+    "1e3",
+    "$120",
+    "12,50",
+    "NaN",
+    "5.",
+    "211.2000000",
+]
+NUMBER_TEXTS = [
+    *["10.005", "200", "200.01", " 79.98 ", "+80", "0", "-3"] * 6,
+    "123456789.5",
+    "",
+    "1e3",
+    "NaN",
+    ".5",
+    None,
+]
 VOLUME_TEXTS = [*["100", " 7 ", "0", "3000000000"] * 6, "1.0", "9223372036854775808", None]
 BROKEN_PAYLOADS = [None, b"", b"{", b"null", b"[1]", b'"ping"', b"{}", b'{"symbol": "A\xc3(A"}', b'{"symbol": "A"} x']
 # Times on and beside every look-back and retention boundary, and in a daylight-saving gap.
@@ -55,6 +79,7 @@ def build(seed: int = 7) -> dict[TableSpec, list[dict]]:
     for row in analytics:
         row["price_stddev"] = chance.choice([None, "0.0000", "0.1010", "2.5000"])
     scores, kinds = [None, "20.25", "20.35", "21.00", "0.04"], [None, "", "Price spike", "x" * 51]
+    guesses = {"symbol": [None, *SYMBOLS], "event_time": [None, *MINUTES], "predicted_price": [None, math.nan, 9, 101]}
     return {
         schemas.RAW_TICKS: ticks,
         schemas.MESSAGES: _with_repeats(chance, _messages(chance, ticks)),
@@ -63,9 +88,7 @@ def build(seed: int = 7) -> dict[TableSpec, list[dict]]:
         schemas.ANALYTICS: analytics,
         schemas.ANOMALIES: _windows(chance, 400, price_z_score=[None, "2.5"], anomaly_score=scores, anomaly_type=kinds),
         schemas.DAILY_SUMMARY: _bars(chance),
-        schemas.PREDICTIONS: _rows(
-            chance, 300, symbol=[None, *SYMBOLS], event_time=[None, *MINUTES], predicted_price=[None, math.nan, 9.5, 101.0]
-        ),
+        schemas.PREDICTIONS: _rows(chance, 300, **guesses),
         **_application(chance),
     }
 
@@ -113,7 +136,9 @@ def _messages(chance: random.Random, stored: list[dict]) -> list[dict]:
         }
         if tick["price"] is not None and not math.isfinite(tick["price"]):
             body["price"] = "n/a"
-        body.update(chance.choice([{}] * 40 + [{"volume": 1.5}, {"symbol": 7}, {"timestamp": "2024"}, {"more": {"price": 1}}]))
+        body.update(
+            chance.choice([{}] * 40 + [{"volume": 1.5}, {"symbol": 7}, {"timestamp": "2024"}, {"more": {"price": 1}}])
+        )
         payload = chance.choice(BROKEN_PAYLOADS) if chance.random() < 0.03 else json.dumps(body).encode()
         delay = timedelta(seconds=chance.choice([0.25] * 12 + [-1, 60, 61, 3600, 86_400]))
         messages.append({"arrived_at": max(tick["event_time"] + delay, AS_OF - timedelta(days=2)), "payload": payload})
@@ -123,7 +148,12 @@ def _messages(chance: random.Random, stored: list[dict]) -> list[dict]:
 
 def _quotes(chance: random.Random) -> list[dict]:
     quotes = _rows(chance, 120, symbol=SYMBOLS, fetched_at=MINUTES[:18])
-    fields = {"05. price": NUMBER_TEXTS, "06. volume": VOLUME_TEXTS, "08. bid price": ["1.5"], "09. ask price": ["2"] * 9 + [2]}
+    fields = {
+        "05. price": NUMBER_TEXTS,
+        "06. volume": VOLUME_TEXTS,
+        "08. bid price": ["1.5"],
+        "09. ask price": ["2"] * 9 + [2],
+    }
     for fetch_id, quote in enumerate(quotes):
         answer = json.dumps({"01. symbol": "OTHER", **_rows(chance, 1, **fields)[0]})
         quote.update(fetch_id=fetch_id, response=chance.choice([answer] * 20 + [answer[:30], None, "", "{}", "<html>"]))
@@ -131,7 +161,9 @@ def _quotes(chance: random.Random) -> list[dict]:
 
 
 def _downloads(chance: random.Random) -> list[dict]:
-    days = [str(date(2024, 3, 15) - timedelta(days=back)) for back in range(20)] + ["2024-02-30", "2024-3-1", "03/01/2024"]
+    days = [
+        str(date(2024, 3, 15) - timedelta(days=back)) for back in range(20)
+    ] + ["2024-02-30", "2024-3-1", "03/01/2024"]
     intervals = ["daily"] * 4 + ["weekly"] * 2 + ["monthly", "Daily"]
     rows = []
     downloads = _rows(chance, 49, symbol=SYMBOLS, bar_interval=intervals, fetched_at=EDGES[2:5])
@@ -143,7 +175,9 @@ def _downloads(chance: random.Random) -> list[dict]:
             continue
         for day in chance.sample(days, 10):
             texts = [*chance.choices(NUMBER_TEXTS, k=4), chance.choice(VOLUME_TEXTS)]
-            rows.append({**download, "bar_date": day, "bar_values": chance.choice([texts] * 20 + [texts[:4], texts * 2, None])})
+            rows.append(
+                {**download, "bar_date": day, "bar_values": chance.choice([texts] * 20 + [texts[:4], texts * 2, None])}
+            )
     return rows
 
 
@@ -162,7 +196,9 @@ def _bars(chance: random.Random) -> list[dict]:
         for day in chance.sample(days, 40):
             change = 0.25 if symbol == "FLAT" else market[day] + chance.gauss(0, position / 8)
             changes = [f"{change:.2f}"] * 20 + [None]
-            bars += _rows(chance, 1, trade_date=[day], symbol=[symbol], **prices, volume=VOLUMES, price_change_pct=changes)
+            bars += _rows(
+                chance, 1, trade_date=[day], symbol=[symbol], **prices, volume=VOLUMES, price_change_pct=changes
+            )
     return bars
 
 
@@ -171,7 +207,9 @@ def _application(chance: random.Random) -> dict[TableSpec, list[dict]]:
     owners = [None, 999, *[1] * 10, *range(20)]
     tables = {
         schemas.USERS: _rows(chance, 20, email=emails, full_name=["", " Kim ", "é" * 255, *["Sam"] * 6, "é" * 256]),
-        schemas.PREFERENCES: _rows(chance, 150, user_id=owners, symbol=SYMBOLS, alert_price_above=BOUNDS, alert_price_below=BOUNDS),
+        schemas.PREFERENCES: _rows(
+            chance, 150, user_id=owners, symbol=SYMBOLS, alert_price_above=BOUNDS, alert_price_below=BOUNDS
+        ),
         schemas.WATCHLISTS: _rows(chance, 25, user_id=owners, list_name=["Main"] * 8 + ["📈" * 255, "x" * 256]),
         schemas.WATCHLIST_ITEMS: _rows(chance, 200, watchlist_id=owners, symbol=[*SYMBOLS, "FLAT", "ONCE", "UNKNOWN"]),
     }

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import assert_same_rows, at, frame, records, run_sql, values
+from tickloom.jobs.anomalies import training_rows
 from tickloom.models import anomaly_forest, isolation_trees
 from tickloom.models.anomaly_forest import ForestStore
 from tickloom.models.isolation_trees import LEAF, average_path
 from tickloom.operators.features import FEATURES, INTRADAY, MEANS, SCALED, SCALES
+from tickloom.plans.reuse import materialize
 from tickloom.queries import models, models_sql, streams
+from tickloom.queries.dataset import AS_OF, sandbox
 
 FEATURE_TYPES = "symbol string, window_start timestamp, " + ", ".join(f"{name} double" for name in INTRADAY.columns)
 
@@ -26,7 +29,11 @@ def cloud(size: int) -> np.ndarray:
 
 def rows_of(spark, points_by_symbol: dict):
     rows = [
-        {"symbol": symbol, "window_start": at(minutes=minute), **dict(zip(INTRADAY.columns, map(float, point), strict=True))}
+        {
+            "symbol": symbol,
+            "window_start": at(minutes=minute),
+            **dict(zip(INTRADAY.columns, map(float, point), strict=True)),
+        }
         for symbol, points in points_by_symbol.items()
         for minute, point in enumerate(points)
     ]
@@ -42,14 +49,18 @@ def textbook_paths(sample: np.ndarray, points: np.ndarray, depth_left: int, chan
     paths = np.empty(len(points))
     for side in (np.less_equal, np.greater):
         going = side(points[:, feature], split)
-        paths[going] = 1 + textbook_paths(sample[side(sample[:, feature], split)], points[going], depth_left - 1, chance)
+        paths[going] = 1 + textbook_paths(
+            sample[side(sample[:, feature], split)], points[going], depth_left - 1, chance
+        )
     return paths
 
 
 def test_a_hand_built_tree():
     assert average_path(np.array([1, 2, 3, 256])) == approx([0, 1, 1.207392, 10.244771])
     features, nodes = np.array([0, LEAF, 2, LEAF, LEAF], np.int8), np.array([5, 1, 0.5, 2, 3], np.float32)
-    scores = isolation_trees.score(np.array([[5, 0, 9], [6, 0, 0.5], [6, 0, 0.6]]), features, nodes, trees=1, training_rows=4)
+    scores = isolation_trees.score(
+        np.array([[5, 0, 9], [6, 0, 0.5], [6, 0, 0.6]]), features, nodes, trees=1, training_rows=4
+    )
     assert scores == approx(2 ** (-np.array([1, 2, 3]) / average_path(4)))
 
 
@@ -57,14 +68,20 @@ def test_a_hand_built_tree():
 def test_scores_agree_with_recursively_grown_trees(size, trees):
     points, chance = cloud(size).round(1) * [1, 1, 0], np.random.default_rng(0)
     sample = min(256, len(points))
-    paths = [textbook_paths(chance.permutation(points)[:sample], points, math.ceil(math.log2(sample)), chance) for _ in range(trees)]
+    paths = [
+        textbook_paths(chance.permutation(points)[:sample], points, math.ceil(math.log2(sample)), chance)
+        for _ in range(trees)
+    ]
     scores = isolation_trees.score(points, *isolation_trees.grow(points, trees, seed=1), trees, len(points))
     assert scores == approx(2 ** (-np.mean(paths, axis=0) / average_path(sample)), abs=0.025)
 
 
 @pytest.mark.parametrize("group_rows", [300, 10_000])
 def test_planted_outliers_score_highest_and_the_threshold_covers_all_rows(spark, group_rows):
-    rows = rows_of(spark, {"HOT": cloud(1500), "COLD": cloud(200), "SAME": [[1, 1, 1]] * 9, "TWO": cloud(0)[:2], "ONE": [[0, 0, 0]]})
+    rows = rows_of(
+        spark,
+        {"HOT": cloud(1500), "COLD": cloud(200), "SAME": [[1, 1, 1]] * 9, "TWO": cloud(0)[:2], "ONE": [[0, 0, 0]]},
+    )
     scored = anomaly_forest.score(rows, anomaly_forest.train(rows, group_rows=group_rows), group_rows).toPandas()
     assert scored.groupby("symbol").size().to_dict() == {"HOT": 1503, "COLD": 203, "SAME": 9, "TWO": 2}
     for symbol, model in scored.sort_values("row_time").groupby("symbol"):
@@ -76,6 +93,12 @@ def test_planted_outliers_score_highest_and_the_threshold_covers_all_rows(spark,
             assert (model["decision"] == 0).all()
 
 
+def test_training_rows_of_the_job_also_take_the_route_for_hot_symbols(spark, odd_dir):
+    rows = training_rows(sandbox(spark, odd_dir), AS_OF)
+    hot = materialize(rows.unionByName(rows_of(spark, {"HOTTER": cloud(1000)})))
+    assert anomaly_forest.train(hot, group_rows=400).count() == anomaly_forest.train(rows).count() + 1
+
+
 def test_row_order_and_other_symbols_do_not_change_a_model(spark):
     alone, mixed = rows_of(spark, {"AAA": cloud(300)}), rows_of(spark, {"ZZZ": cloud(50), "AAA": cloud(300)})
     forests = anomaly_forest.train(alone), anomaly_forest.train(mixed.orderBy("feature_2").repartition(5))
@@ -108,7 +131,9 @@ def by_model(rows: list[dict]) -> dict[tuple, list[dict]]:
 def lengths(data_dir) -> dict[tuple, float]:
     """The length of each row's scaled feature vector."""
     scaled = run_sql(models_sql.STANDARDIZED_FEATURES, data_dir).to_pylist()
-    return {(row["row_set"], row["symbol"], row["row_time"]): math.hypot(*(row[name] for name in SCALED)) for row in scaled}
+    return {
+        (row["row_set"], row["symbol"], row["row_time"]): math.hypot(*(row[name] for name in SCALED)) for row in scaled
+    }
 
 
 @pytest.fixture(scope="module")
@@ -119,7 +144,9 @@ def last_hour(spark, data_dir):
 def test_training_flags_the_far_rows_of_every_model(spark, data_dir, lengths):
     trained = by_model(records(models.iforest_train(spark, data_dir)))
     expected = by_model(run_sql(models_sql.FEATURE_ROWS, data_dir).to_pylist())
-    assert {model: len(rows) for model, rows in trained.items()} == {model: len(rows) for model, rows in expected.items()}
+    assert {model: len(rows) for model, rows in trained.items()} == {
+        model: len(rows) for model, rows in expected.items()
+    }
     sizes = defaultdict(list)
     for (feature_set, symbol), rows in trained.items():
         assert {row["training_rows"] for row in rows} == {len(rows)}
@@ -144,7 +171,9 @@ def test_unseen_minutes_are_flagged_at_about_the_expected_rate(last_hour, length
 def test_the_store_keeps_scalers_and_scores(spark, odd_dir):
     expected = by_model(run_sql(models_sql.FEATURE_ROWS, odd_dir).to_pylist())
     for model in records(models.anomaly_model_store(spark, odd_dir)):
-        points = np.array([[row[name] for name in FEATURES] for row in expected.pop((model["feature_set"], model["symbol"]))])
+        points = np.array(
+            [[row[name] for name in FEATURES] for row in expected.pop((model["feature_set"], model["symbol"]))]
+        )
         assert (model["training_rows"], model["tree_count"], model["changed_scores"]) == (len(points), 100, 0)
         assert [model[name] for name in MEANS] == approx(points.mean(axis=0))
         assert [model[name] for name in SCALES] == approx(np.where(np.ptp(points, axis=0), points.std(axis=0), 1))
@@ -159,7 +188,9 @@ def test_stream_and_batch_classify_alike(spark, data_dir, last_hour):
 
 
 def test_the_job_changes_only_score_and_type_of_its_outliers(spark, data_dir, last_hour):
-    stored = {(row["symbol"], row["window_start"]): row for row in run_sql("FROM stock_anomalies", data_dir).to_pylist()}
+    stored = {
+        (row["symbol"], row["window_start"]): row for row in run_sql("FROM stock_anomalies", data_dir).to_pylist()
+    }
     result = models.anomaly_detection_job(spark, data_dir)
     assert_same_rows(*(rows.select("symbol", "window_start", "decision") for rows in (result, last_hour)))
     for row in records(result):

@@ -38,7 +38,9 @@ def windows(spark):
     for number in range(3000):
         level = Decimal(chance.choice(["0", "0.01", "-7.5", "211.37", "10000", "5000.005", "731245.1", "99999000"]))
         step = Decimal(chance.choice(["0.01", "0.005", "0.00005", "0.07", "3"]))
-        steps = [-1, *[0] * 7, 1] if number % 5 == 0 else chance.choices([-2, -1, 0, 0, 0, 0, 1, 3], k=chance.randint(2, 17))
+        steps = [-1, *[0] * 7, 1] if number % 5 == 0 else chance.choices(
+            [-2, -1, 0, 0, 0, 0, 1, 3], k=chance.randint(2, 17)
+        )
         prices[str(number)] = [float(level + count * step) for count in chance.sample(steps, len(steps))]
     prices["huge"] = [9999999999.97, *[9999999999.98] * 7, 9999999999.99]
     prices["tiny"] = [1e-8, *[2e-8] * 7, 3e-8]
@@ -87,7 +89,11 @@ def test_prices_without_an_exact_form_are_still_scored(spark, prices):
 
 def test_mean_volume_is_rounded_exactly(spark):
     volumes = {"half": [1, 2], "negative": [-1, -2], "third": [1, 1, 2], "widest": [2**63 - 1], "none": [None]}
-    rows = [{"symbol": name, "event_time": at(step), "volume": volume} for name, run in volumes.items() for step, volume in enumerate(run)]
+    rows = [
+        {"symbol": name, "event_time": at(step), "volume": volume}
+        for name, run in volumes.items()
+        for step, volume in enumerate(run)
+    ]
     found = dict(values(rounded_stats(window_moments(frame(spark, RAW_TICKS, rows))), "symbol", "avg_volume"))
     assert found == {"half": 2, "negative": -2, "third": 1, "widest": 2**63 - 1, "none": None}
 
@@ -96,7 +102,9 @@ def test_percent_change_rounds_halves_away_from_zero(spark):
     starts = [200.0, 80.0, -40.0, 0.16, 3.0, 1234.5, 2e9]
     pairs = [(start, float(exact(start) + Fraction(step, 1000))) for start in starts for step in range(-300, 300)]
     pairs += [(start, 9999999999.99) for start in (200.0, 57.31, 8.0)]
-    rows = frame(spark, "a double, b double", [{"a": start, "b": end} for start, end in [*pairs, (0.0, 1.0), (None, 1.0)]])
+    rows = frame(
+        spark, "a double, b double", [{"a": start, "b": end} for start, end in [*pairs, (0.0, 1.0), (None, 1.0)]]
+    )
     for start, end, change in values(rows.withColumn("change", rounded_percent_change("a", "b")), "a", "b", "change"):
         assert change == (rounded((exact(end) / exact(start) - 1) * 100, 2) if start else None)
 
@@ -110,7 +118,13 @@ def test_plain_numbers(spark):
 
 
 def test_long_texts_know_their_side_of_the_double(spark):
-    digits = ["100", "99.999999999999999999", "100.000000000000000001", "0.1000000000000000000", "0.29999999999999999999"]
+    digits = [
+        "100",
+        "99.999999999999999999",
+        "100.000000000000000001",
+        "0.1000000000000000000",
+        "0.29999999999999999999",
+    ]
     digits += ["0.30000000000000004", "12345678901234567890.5", "0." + "0" * 400 + "12345678901234567"]
     texts = frame(spark, "text string", [{"text": sign + text} for text in digits for sign in ("", "-")])
     tilted = texts.withColumn("number", plain_decimal("text")).withColumn("tilt", lost_digits_sign("text", "number"))

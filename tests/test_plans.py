@@ -48,7 +48,9 @@ def test_lookup_beyond_the_broadcast_limit_is_shuffled_in_lanes(spark, skewed, h
     assert "SortMergeJoin" not in plan_of(join_lookup(skewed, lookup, ["key"], how))
 
 
-@pytest.mark.parametrize(("setting", "limit"), [("2MB", 2 << 20), ("1g", 1 << 30), ("512b", 512), ("77", 77), ("-1", -1)])
+@pytest.mark.parametrize(
+    ("setting", "limit"), [("2MB", 2 << 20), ("1g", 1 << 30), ("512b", 512), ("77", 77), ("-1", -1)]
+)
 def test_broadcast_limit_follows_the_session(spark, setting, limit):
     with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert fits_broadcast(spark, limit)
@@ -75,7 +77,9 @@ def test_quantile_is_exact(spark, share):
         "tied": chance.integers(0, 4, 500) / 4,
         "single": np.array([0.3]),
     }
-    rows = frame(spark, "key string, score double", [{"key": key, "score": x} for key, xs in groups.items() for x in xs])
+    rows = frame(
+        spark, "key string, score double", [{"key": key, "score": x} for key, xs in groups.items() for x in xs]
+    )
     found = dict(values(unit_quantile(rows, ["key"], "score", share), "key", "quantile"))
     assert found == pytest.approx({key: np.quantile(xs, share) for key, xs in groups.items()}, rel=1e-14)
 
@@ -85,7 +89,11 @@ def test_components_converge_on_long_chains(spark):
     edges = [*zip(range(99), range(1, 100), strict=True), *zip(shuffled, shuffled[1:], strict=False)]
     edges += [*((500, spoke) for spoke in range(400, 450)), (700, 700), (1, 0)]
     graph = frame(spark, "node bigint, other bigint", [{"node": one, "other": other} for one, other in edges])
-    expected = {**dict.fromkeys(range(100), 0), **dict.fromkeys(shuffled, 200), **dict.fromkeys([*range(400, 450), 500], 400)}
+    expected = {
+        **dict.fromkeys(range(100), 0),
+        **dict.fromkeys(shuffled, 200),
+        **dict.fromkeys([*range(400, 450), 500], 400),
+    }
     assert dict(values(connected_components(graph), "node", "component")) == expected
 
 

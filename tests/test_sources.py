@@ -22,8 +22,31 @@ def database(spark) -> Database:
 
 
 def test_csv_gives_back_every_text(spark, folder):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b\\', "\\", "\\N", "#x", "a\nb", "a\r\nb", "\r", "\t", "null", "📈é", "﻿x"]
-    rows = frame(spark, "text string, time timestamp, last string", [{"text": text, "time": at(1e-6), "last": text} for text in texts] + [{}])
+    texts = [
+        None,
+        "",
+        " ",
+        " a ",
+        "a,b",
+        '"',
+        '""',
+        'a"b\\',
+        "\\",
+        "\\N",
+        "#x",
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "\t",
+        "null",
+        "📈é",
+        "\ufeffx",
+    ]
+    rows = frame(
+        spark,
+        "text string, time timestamp, last string",
+        [{"text": text, "time": at(1e-6), "last": text} for text in texts] + [{}],
+    )
     (target,) = export_csv({"texts": rows}, folder, at()).values()
     assert_same_rows(read_csv(target, rows.schema), rows)
 
@@ -32,7 +55,10 @@ def test_exports_are_ordered_stamped_and_skipped_when_empty(spark, folder):
     numbers = spark.range(5).selectExpr("id", "string(NULL) AS note").repartition(3).orderBy("id", ascending=False)
     for as_of in (at(), at(days=1), at(days=1)):
         written = export_csv({"numbers": numbers, "nothing": numbers.where("id > 9")}, folder / "new", as_of)
-    assert [child.name for child in (folder / "new").children()] == ["numbers_20240314_093000.csv", "numbers_20240315_093000.csv"]
+    assert [child.name for child in (folder / "new").children()] == [
+        "numbers_20240314_093000.csv",
+        "numbers_20240315_093000.csv",
+    ]
     parts = [part.read_text().splitlines() for part in sorted(Path(written["numbers"].path).glob("*.csv"))]
     assert {part[0] for part in parts} == {"id,note"}
     assert [line for part in parts for line in part[1:]] == ["4,", "3,", "2,", "1,", "0,"]
@@ -40,7 +66,10 @@ def test_exports_are_ordered_stamped_and_skipped_when_empty(spark, folder):
 
 def test_the_database_filters_and_symbols_still_match_exactly(spark, database, capsys):
     days = [date(2024, 3, 11), date(2024, 3, 12), date(2030, 1, 1)]
-    database.append(frame(spark, DAILY_SUMMARY, [{"symbol": s, "trade_date": d} for s in ("A'", "A' ", "a'") for d in days]), DAILY_SUMMARY)
+    database.append(
+        frame(spark, DAILY_SUMMARY, [{"symbol": s, "trade_date": d} for s in ("A'", "A' ", "a'") for d in days]),
+        DAILY_SUMMARY,
+    )
     found = database.read_recent(DAILY_SUMMARY, at(), days=2, symbol="A'")
     assert values(found, "symbol", "trade_date") == [("A'", day) for day in days[1:]]
     found.explain("formatted")
@@ -51,7 +80,9 @@ def test_the_database_filters_and_symbols_still_match_exactly(spark, database, c
 
 def test_database_upserts_can_be_replayed(spark, database):
     def scores(**by_symbol):
-        rows = [{"window_start": at(), "window_end": at(60), "symbol": s, "anomaly_score": x} for s, x in by_symbol.items()]
+        rows = [
+            {"window_start": at(), "window_end": at(60), "symbol": s, "anomaly_score": x} for s, x in by_symbol.items()
+        ]
         return frame(spark, ANOMALIES, rows)
 
     for batch in (scores(A="1", B="2"), scores(B=None, C="3"), scores(B=None, C="3")):
@@ -80,8 +111,12 @@ def test_chained_feeds_follow_each_other(spark):
 
 
 def test_kafka_records_become_envelopes_with_distinct_positions(spark):
-    assert open_topic(spark, "kafka://a:1,b:2/raw", 50) == KafkaTopic(spark, "a:1,b:2", "raw", {"maxOffsetsPerTrigger": "50"})
-    rows = [{"partition": part, "offset": offset, "value": bytes([offset, part])} for part in (1, 0) for offset in (1, 0)]
+    assert open_topic(spark, "kafka://a:1,b:2/raw", 50) == KafkaTopic(
+        spark, "a:1,b:2", "raw", {"maxOffsetsPerTrigger": "50"}
+    )
+    rows = [
+        {"partition": part, "offset": offset, "value": bytes([offset, part])} for part in (1, 0) for offset in (1, 0)
+    ]
     envelopes = kafka_envelopes(frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", rows))
     assert envelopes.dtypes == list(MESSAGES.columns.items())
     assert list(dict(values(envelopes, "seq", "payload")).values()) == [b"\0\0", b"\0\1", b"\1\0", b"\1\1"]

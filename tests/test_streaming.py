@@ -1,6 +1,7 @@
 """Streams over several batches, with late ticks, restarts and batches that are delivered twice."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta, timezone
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -23,10 +24,11 @@ from tickloom.schemas import (
     PRICE_CHANGES,
     RAW_TICKS,
 )
+from tickloom.sources.jdbc import Database
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import FolderTopic, stream_files
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import analytics, forest, ingest, windows
+from tickloom.streaming import analytics, forest, ingest, sinks, windows
 from tickloom.streaming.runner import Progress, start_batches, start_files, wait
 
 
@@ -101,7 +103,9 @@ def test_a_correction_lowers_a_high_that_was_already_written(spark, warehouse, t
 
 
 def test_each_alert_fires_once(spark, warehouse, topic, progress):
-    preferences = frame(spark, PREFERENCES, [{"id": 1, "symbol": "AAA", "alert_price_above": "10", "alert_price_below": "5"}])
+    preferences = frame(
+        spark, PREFERENCES, [{"id": 1, "symbol": "AAA", "alert_price_above": "10", "alert_price_below": "5"}]
+    )
     for prices in ({1: 10.0, 2: 10.5, 3: 20.0}, {4: 30.0, 5: 4.0}):
         topic.deliver(messages_of(spark, *(message(seq, at(-seq), price) for seq, price in prices.items())))
         wait(ingest.start_price_alerts(topic.stream(), preferences, warehouse.table(FIRED_ALERTS), progress))
@@ -111,7 +115,11 @@ def test_each_alert_fires_once(spark, warehouse, topic, progress):
 
 def test_all_outputs_of_the_main_job_survive_a_restart(spark, warehouse, topic, progress):
     warehouse.table(RAW_TICKS).upsert(ticks_of(spark, [100.0]), "history")
-    first = [*(message(seq, at(seq), 100.0) for seq in range(5)), message(5, at(-600), 50.0), message(6, at(), 1.0, "ELEVENCHARS")]
+    first = [
+        *(message(seq, at(seq), 100.0) for seq in range(5)),
+        message(5, at(-600), 50.0),
+        message(6, at(), 1.0, "ELEVENCHARS"),
+    ]
     for arrivals in (first, [message(7, at(30), 106.0), message(8, at(minutes=20), 1.0)]):
         topic.deliver(messages_of(spark, *arrivals))
         wait(*analytics.start_analytics(topic.stream(), warehouse, at(), progress))
@@ -123,6 +131,34 @@ def test_all_outputs_of_the_main_job_survive_a_restart(spark, warehouse, topic,
     assert values(warehouse.read(PRICE_CHANGES), "price_change_pct") == [0] * 10 + [6] * 5
 
 
+def test_a_database_sink_takes_a_batch_twice_and_carries_on_past_refusals(spark, folder, topic, progress):
+    database, prices = Database.embedded(spark, "stream_sink"), {0: 1.0, 1: 1.01, 60: 1e9, 600: 1.0}
+    topic.deliver(messages_of(spark, *(message(second, at(second), price) for second, price in prices.items())))
+    for _ in range(2):
+        minutes = windows.live_rounded_stats(topic.stream())
+        wait(sinks.start_database_sink(minutes, database, ANALYTICS, folder / "refused", progress))
+        forget_last_commit(progress)
+    assert values(database.read_recent(ANALYTICS, at()), "window_start", "avg_price") == [(at(), Decimal("1.01"))]
+    assert values(spark.read.parquet((folder / "refused").path), "refusal") == ["out_of_range"]
+
+
+def test_ticks_from_the_ends_of_the_calendar_fail_no_batch(spark, folder, warehouse, topic, progress):
+    east, west = timezone(timedelta(hours=5)), timezone(timedelta(hours=-5))
+    times = [datetime.min.replace(tzinfo=east), datetime(1582, 10, 10, tzinfo=east), datetime.max.replace(tzinfo=west)]
+    for price in (1, 2):
+        arrivals = [message(10 * price + step, time, price) | {"arrived_at": at()} for step, time in enumerate(times)]
+        topic.deliver(messages_of(spark, *arrivals))
+        ingest.run_tick_ingest(topic.stream(), warehouse.table(RAW_TICKS), folder / "rejects", progress)
+    assert values(warehouse.read(RAW_TICKS), "price") == [2, 2, 2]
+
+
+def test_the_first_batch_drops_nothing_however_old(spark, folder, topic, progress):
+    old = datetime(1969, 7, 20, 20, 17, tzinfo=UTC)
+    topic.deliver(messages_of(spark, message(1, old, 1.0), message(2, at(), 1.0)))
+    wait(start_files(windows.live_window_stats(topic.stream()), folder / "closed", progress))
+    assert values(spark.read.parquet((folder / "closed").path), "window_start") == [old]
+
+
 def test_volume_change_reaches_across_batches_and_restarts(spark, folder, warehouse, progress):
     rows = [
         {"symbol": symbol, "window_start": at(minutes=minute), "avg_volume": 10 + minute**2}
@@ -134,7 +170,11 @@ def test_volume_change_reaches_across_batches_and_restarts(spark, folder, wareho
     for start in (0, 3, 6):
         arrivals = [row for row in rows if at(minutes=start) <= row["window_start"] < at(minutes=start + 3)]
         frame(spark, ANALYTICS, arrivals).write.mode("append").parquet(inbox.path)
-        wait(forest.start_forest_scoring(stream_files(inbox, ANALYTICS), models, warehouse.table(FOREST_SCORES), progress))
+        wait(
+            forest.start_forest_scoring(
+                stream_files(inbox, ANALYTICS), models, warehouse.table(FOREST_SCORES), progress
+            )
+        )
         if start == 3:
             forget_last_commit(progress)
     in_one_go = anomaly_forest.classify(INTRADAY.named(anomaly_forest.score(features, models)))

@@ -20,7 +20,9 @@ def data_files(table: Table) -> set[Path]:
 
 
 def daily_ticks(spark, prices: dict[float, float]):
-    return frame(spark, RAW_TICKS, [row for day, price in prices.items() for row in tick_rows([price], start=at(days=day))])
+    return frame(
+        spark, RAW_TICKS, [row for day, price in prices.items() for row in tick_rows([price], start=at(days=day))]
+    )
 
 
 def anomalies(spark, *rows: dict):
@@ -94,9 +96,19 @@ def test_a_stored_z_score_survives_a_merge(spark, warehouse):
 
 
 def test_values_are_rounded_but_never_cut(spark, warehouse):
-    scores = {"HALF": 1.005, "WIDEST": 99999999.994, "📈" * 10: -2.675, "WIDE": 99999999.995, "NAN": math.nan, "ELEVENCHARS": 1.0, None: 1.0}
+    scores = {
+        "HALF": 1.005,
+        "WIDEST": 99999999.994,
+        "📈" * 10: -2.675,
+        "WIDE": 99999999.995,
+        "NAN": math.nan,
+        "ELEVENCHARS": 1.0,
+        None: 1.0,
+    }
     table = warehouse.table(ANOMALIES)
-    table.upsert(anomalies(spark, *({"symbol": symbol, "anomaly_score": score} for symbol, score in scores.items())), "load")
+    table.upsert(
+        anomalies(spark, *({"symbol": symbol, "anomaly_score": score} for symbol, score in scores.items())), "load"
+    )
     assert values(table.read(), "anomaly_score") == [Decimal("-2.68"), Decimal("1.01"), Decimal("99999999.99")]
     assert values(table.refused("load"), "symbol", "refusal") == [
         (None, "missing_value"),

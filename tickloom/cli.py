@@ -63,10 +63,18 @@ _OPTIONS = {
     "--checkpoint": {"help": "where the stream keeps its progress; by default in the warehouse"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running at this pace; by default drain and end"},
     "--batch-limit": {"type": int, "help": "the most messages (Kafka) or bytes (folder) in a batch"},
-    "--merge-every": {"type": _seconds, "default": ingest.MERGE_EVERY, "metavar": "SECONDS", "help": "time between merges"},
+    "--merge-every": {
+        "type": _seconds,
+        "default": ingest.MERGE_EVERY,
+        "metavar": "SECONDS",
+        "help": "time between merges",
+    },
     "--keep": {"type": _retention, "action": "append", "metavar": "TABLE=DAYS", "help": "another retention period"},
     "--url": {"required": True, "help": "the database's JDBC URL"},
-    "--table": {"required": True, "choices": [name for name, spec in schemas.TABLES.items() if spec.key and spec.time_column]},
+    "--table": {
+        "required": True,
+        "choices": [name for name, spec in schemas.TABLES.items() if spec.key and spec.time_column],
+    },
     "--days": {"type": int, "default": 1, "help": "how many days to look back"},
 }
 _STREAM = ("--source", "--batch-limit", "--checkpoint", "--every")
@@ -242,7 +250,8 @@ def refresh_dashboard(warehouse, args):
 @_job("--as-of", "--folder")
 def export_extracts(warehouse, args):
     """Export the BI extracts as stamped CSV."""
-    written = exports.export_csv(exports.bi_extracts(warehouse, args.as_of), Location(warehouse.spark, args.folder), args.as_of)
+    extracts = exports.bi_extracts(warehouse, args.as_of)
+    written = exports.export_csv(extracts, Location(warehouse.spark, args.folder), args.as_of)
     return {name: target.path for name, target in written.items()}
 
 

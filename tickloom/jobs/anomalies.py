@@ -17,7 +17,8 @@ from tickloom.sources.warehouse import Warehouse
 
 def training_rows(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """The daily and the intraday training rows of every symbol, computed once."""
-    bars, analytics = (warehouse.read(spec, midnight_before(as_of, HISTORY_DAYS)) for spec in (DAILY_SUMMARY, ANALYTICS))
+    since = midnight_before(as_of, HISTORY_DAYS)
+    bars, analytics = warehouse.read(DAILY_SUMMARY, since), warehouse.read(ANALYTICS, since)
     return materialize(daily_rows(bars, as_of).unionByName(history_rows(analytics, as_of)))
 
 

@@ -32,7 +32,7 @@ class Dashboard:
         panels = {
             "overview": serving.overview_cards(serving.market_overview(warehouse.read(DAILY_SUMMARY))),
             "anomalies": serving.anomaly_cards(serving.top_anomalies_per_symbol(anomalies, as_of)),
-            **{f"charts/timeframe={name}": serving.chart_series(analytics, bars, name, as_of) for name in TIMEFRAMES},
+            **{_chart_panel(name): serving.chart_series(analytics, bars, name, as_of) for name in TIMEFRAMES},
         }
         writes = [partial(rows.write.parquet, (self._folder / name).path, "overwrite") for name, rows in panels.items()]
         run_together(warehouse.spark, writes)
@@ -41,7 +41,7 @@ class Dashboard:
         return self._panel("overview").orderBy("symbol")
 
     def chart(self, timeframe: str, symbol: str | None = None) -> DataFrame:
-        return of_symbol(self._panel(f"charts/timeframe={timeframe}"), symbol).orderBy("symbol", "point_time")
+        return of_symbol(self._panel(_chart_panel(timeframe)), symbol).orderBy("symbol", "point_time")
 
     def anomaly_cards(self, symbol: str | None = None) -> DataFrame:
         return of_symbol(self._panel("anomalies"), symbol).orderBy("symbol", "score_rank")
@@ -49,16 +49,26 @@ class Dashboard:
     def summary(self) -> DataFrame:
         """One row per symbol on the dashboard: its overview labels, its chart sizes and its top anomaly."""
         tops = {"top_type": "anomaly_type", "top_score_label": "score_label", "top_time_label": "time_label"}
-        charts = [self.chart(name).groupBy("symbol").agg(F.expr(f"count(*) AS points_{name}")) for name in TIMEFRAMES]
+        charts = [
+            self._panel(_chart_panel(name)).groupBy("symbol").agg(F.expr(f"count(*) AS points_{name}"))
+            for name in TIMEFRAMES
+        ]
         cards = (
-            self.anomaly_cards()
+            self._panel("anomalies")
             .groupBy("symbol")
-            .agg(F.expr("count(*) AS anomaly_cards"), *(F.min_by(column, "score_rank").alias(top) for top, column in tops.items()))
+            .agg(
+                F.expr("count(*) AS anomaly_cards"),
+                *(F.min_by(column, "score_rank").alias(top) for top, column in tops.items()),
+            )
         )
-        rows = self.overview().select("symbol", "price_label", "change_label", "trend")
+        rows = self._panel("overview").select("symbol", "price_label", "change_label", "trend")
         for panel in (*charts, cards):
             rows = rows.join(panel, "symbol", "full")
         return rows.fillna(0)
 
     def _panel(self, name: str) -> DataFrame:
         return self._folder.spark.read.parquet((self._folder / name).path)
+
+
+def _chart_panel(timeframe: str) -> str:
+    return f"charts/timeframe={timeframe}"

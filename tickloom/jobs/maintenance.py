@@ -17,7 +17,9 @@ from tickloom.sources.warehouse import Warehouse
 _COMPLETE = "_COMPLETE"
 
 
-def purge_expired(warehouse: Warehouse, as_of: datetime, retention: Mapping[str, timedelta] = RETENTION) -> dict[str, int]:
+def purge_expired(
+    warehouse: Warehouse, as_of: datetime, retention: Mapping[str, timedelta] = RETENTION
+) -> dict[str, int]:
     """Delete the rows that are strictly older than their table's retention, and count them per table."""
     purges = {
         name: partial(warehouse.table(TABLES[name]).delete_before, as_utc(as_of) - kept_for)

@@ -53,7 +53,8 @@ def merge_messages(messages: DataFrame, ticks: Table) -> DataFrame:
     """
     key = list(ticks.spec.key)
     winners = materialize(latest_ticks(accepted(validate_ticks(messages)).distinct()))
-    return ticks.upsert_reporting(winners, "merge_messages", when=LATER_MESSAGE).join(winners.select(*key, "writes"), key)
+    merged = ticks.upsert_reporting(winners, "ingest", when=LATER_MESSAGE)
+    return merged.join(winners.select(*key, "writes"), key)
 
 
 def report_rejects(validated: DataFrame, folder: Location) -> None:

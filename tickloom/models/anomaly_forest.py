@@ -9,7 +9,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.functions.decimals import round_derived
@@ -69,7 +69,8 @@ def train(rows: DataFrame, contamination: float = CONTAMINATION, group_rows: int
         return fit(rows)
     is_large = f"training_rows > {group_rows}"
     sized = join_lookup(rows, scalers.select(*MODEL_KEY, "training_rows"), MODEL_KEY, size="training_rows")
-    models = fit(sized.where(f"pmod(xxhash64(row_time, {SEED}), training_rows) < {group_rows}"))
+    pool_size = max(group_rows, 2 * isolation_trees.SAMPLE_SIZE)
+    models = fit(sized.where(f"pmod(xxhash64(row_time, {SEED}), training_rows) < {pool_size}"))
     scores = score(sized.where(is_large).drop("training_rows"), models.where(is_large), group_rows)
     thresholds = unit_quantile(scores, MODEL_KEY, "isolation_score", 1 - contamination)
     return (
@@ -131,13 +132,15 @@ class ForestStore:
         return models if feature_set is None else models.where(F.col("feature_set") == feature_set.name)
 
 
-def _grouped(rows: DataFrame, tasks: int, *more_keys: str):
-    return rows.repartition(tasks, *MODEL_KEY, *more_keys).groupBy(*MODEL_KEY, *more_keys)
+def _grouped(rows: DataFrame, tasks: int, *more_keys: str) -> GroupedData:
+    """One side of a cogroup. Its columns are aliased, or Spark could not tell two sides of one origin apart."""
+    own = rows.selectExpr(*(f"{name} AS {name}" for name in rows.columns))
+    return own.repartition(tasks, *MODEL_KEY, *more_keys).groupBy(*map(F.expr, (*MODEL_KEY, *more_keys)))
 
 
 def _scaled(rows: pa.Table, model: dict) -> np.ndarray:
-    columns = zip(FEATURES, MEANS, SCALES, strict=True)
-    return np.column_stack([(rows[feature].to_numpy() - model[mean]) / model[scale] for feature, mean, scale in columns])
+    points = np.column_stack([rows[name].to_numpy() for name in FEATURES])
+    return (points - [model[name] for name in MEANS]) / [model[name] for name in SCALES]
 
 
 def _fit_one(pool: pa.Table, scaler: pa.Table, contamination: float) -> pa.Table:
@@ -169,7 +172,10 @@ def _score_lane(rows: pa.Table, models: pa.Table) -> pa.Table:
         features, values = np.frombuffer(model["node_features"], np.int8), np.frombuffer(model["node_values"], "<f4")
         scores = isolation_trees.score(_scaled(rows, model), features, values, model["tree_count"], training_rows)
     # Spark labels the instants that it sends with the session's zone, but takes them back only in UTC.
-    in_utc = [field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field for field in rows.schema]
+    in_utc = [
+        field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field
+        for field in rows.schema
+    ]
     return (
         rows.slice(0, len(scores))
         .cast(pa.schema(in_utc))

@@ -52,8 +52,9 @@ def grow(points: np.ndarray, trees: int, seed: int) -> tuple[np.ndarray, np.ndar
         moving = np.flatnonzero(splits[owner])
         owner = owner[moving]
         child = 2 * (np.cumsum(splits) - 1)[owner] + (members[feature[owner], moving] > point[owner])
-        members = members.take(moving[np.argsort(child.astype(np.min_scalar_type(2 * len(sizes))), kind="stable")], axis=1)
-        sizes = np.bincount(child)
+        # NumPy sorts narrow integers in linear time.
+        by_child = np.argsort(child.astype(np.min_scalar_type(2 * len(sizes))), kind="stable")
+        members, sizes = members.take(moving[by_child], axis=1), np.bincount(child)
     return np.concatenate(features).astype(np.int8), np.concatenate(values).astype("<f4")
 
 

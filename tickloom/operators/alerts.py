@@ -52,7 +52,8 @@ def price_alerts(ticks: DataFrame, preferences: DataFrame) -> DataFrame:
             F.expr("max(event_time) AS last_time"),
         )
     )
-    fired = _beyond_bounds(levels, alert_bounds(preferences), {"tick_count": "sum", "earliest": "min", "last_time": "max"})
+    merges = {"tick_count": "sum", "earliest": "min", "last_time": "max"}
+    fired = _beyond_bounds(levels, alert_bounds(preferences), merges)
     return fired.select(*ALERT_COLUMNS, "tick_count", "earliest.*", "last_time")
 
 
@@ -72,15 +73,16 @@ def _beyond_bounds(levels: DataFrame, bounds: DataFrame, merges: Mapping[str, st
     ``merges`` names the aggregate function of each measure. Bounds with nothing beyond are left out.
     """
     marks = bounds.groupBy("symbol", F.expr("bound AS price"), "tilt").agg(F.expr("count(*) AS alerts"))
-    ladder = materialize(
-        levels.withColumn("tilt", F.lit(0)).unionByName(marks, allowMissingColumns=True).withColumn("band", F.expr(_BAND))
-    )
+    rungs = levels.withColumn("tilt", F.lit(0)).unionByName(marks, allowMissingColumns=True)
+    ladder = materialize(rungs.withColumn("band", F.expr(_BAND)))
     # A bound comes before the ticks at its own price, which have not passed it.
     near = _running(merges, "near", ["symbol", "band"], ["price", "tilt"], F.desc_nulls_last("alerts"))
     in_own_band = ladder.select("*", *near).where("alerts > 0")
     in_other_bands = (
         ladder.groupBy("symbol", "band")
-        .agg(F.expr("count(alerts) AS marks"), *(F.expr(f"{merge}({name}) AS {name}") for name, merge in merges.items()))
+        .agg(
+            F.expr("count(alerts) AS marks"), *(F.expr(f"{merge}({name}) AS {name}") for name, merge in merges.items())
+        )
         .select("symbol", "band", "marks", *_running(merges, "far", ["symbol"], ["band"]))
         .where("marks > 0")
     )

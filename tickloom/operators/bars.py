@@ -56,8 +56,9 @@ def day_open_close(ticks: DataFrame) -> DataFrame:
 def period_bars(bars: DataFrame) -> DataFrame:
     """Stored daily bars rolled up to weeks and months in one pass, each dated by its last daily bar."""
     periods = ", ".join(f"'{interval}', trunc(trade_date, '{unit}')" for interval, unit in _PERIOD_UNITS.items())
+    in_each_period = f"stack({len(_PERIOD_UNITS)}, {periods}) AS (bar_interval, period_start)"
     return (
-        bars.selectExpr("*", "1L AS bar_count", f"stack({len(_PERIOD_UNITS)}, {periods}) AS (bar_interval, period_start)")
+        bars.selectExpr("*", "1L AS bar_count", in_each_period)
         .groupBy("bar_interval", "symbol", "period_start")
         .agg(F.expr("max(trade_date) AS trade_date"), *_roll_up("trade_date", count="bar_count"))
         .withColumn("price_change_pct", percent_of("close_price - open_price", "open_price"))

@@ -33,6 +33,13 @@ def with_refusal(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def coerced(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Rows that ``with_refusal`` passed, cast to these column types. A column that they lack is null."""
+    given = set(rows.columns)
+    casts = (f"try_cast({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
+    return rows.selectExpr(*casts)
+
+
 def count_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Per table and rule, the number of offending rows; 0 where a rule does not apply.
 
@@ -83,7 +90,8 @@ def load_outcomes(export: DataFrame, spec: TableSpec, stored: DataFrame, parents
     # Winners are matched by id, so a unique key that many rows claim never becomes a hot join key.
     claims = judged.where("outcome IS NULL").groupBy(*spec.unique).agg(F.expr("min(id) AS id"))
     winners = claims.join(stored, list(spec.unique), "left_anti").selectExpr("id", "'loaded' AS won")
-    return judged.join(winners, "id", "left").selectExpr(*export.columns, "coalesce(outcome, won, 'duplicate') AS outcome")
+    decided = judged.join(winners, "id", "left")
+    return decided.selectExpr(*export.columns, "coalesce(outcome, won, 'duplicate') AS outcome")
 
 
 def _row_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -70,8 +70,7 @@ def daily_features(bars: DataFrame) -> DataFrame:
 
 def intraday_features(windows: DataFrame, split: timedelta | None = None) -> DataFrame:
     """Range, volume change and deviation of each window. ``split`` cuts long histories for sorting."""
-    inputs = windows.select("window_start", "symbol", "avg_price", "max_price", "min_price", "avg_volume", "price_stddev")
-    return with_previous(inputs, "symbol", "window_start", "avg_volume", split).select(
+    return with_previous(windows, "symbol", "window_start", "avg_volume", split).select(
         "window_start",
         "symbol",
         *_zero_filled(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_tokens import document_tokens, parsed_document, token_string, token_text, usual_tokens
+from tickloom.functions.json_tokens import document_tokens, parsed_document, token_text, usual_tokens
 from tickloom.functions.numbers import finite
 from tickloom.functions.times import iso_text, parse_iso
 from tickloom.plans.reuse import evaluate_once
@@ -23,7 +23,8 @@ def with_tokens(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     return (
         rows.withColumn("usual", usual_tokens(text, keys))
         .withColumn("document", F.when(~is_usual, parsed_document(text, keys)))
-        .select(*rows.columns, F.when(is_usual, F.col("usual")).otherwise(document_tokens("document", keys)).alias("tokens"))
+        .withColumn("tokens", F.when(is_usual, F.col("usual")).otherwise(document_tokens("document", keys)))
+        .drop("usual", "document")
     )
 
 

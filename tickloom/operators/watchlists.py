@@ -38,7 +38,5 @@ def watchlist_anomalies(
 
 
 def _owned_lists(users: DataFrame, lists: DataFrame) -> DataFrame:
-    """Both sides come straight from their scans, the shape in which Spark splits skewed joins itself."""
-    return lists.selectExpr("id AS watchlist_id", "user_id", "list_name").join(
-        users.selectExpr("id AS user_id", "full_name"), "user_id"
-    )
+    owners = users.selectExpr("id AS user_id", "full_name")
+    return join_lookup(lists.selectExpr("id AS watchlist_id", "user_id", "list_name"), owners, ["user_id"])

@@ -1,6 +1,6 @@
 """Statistics and price changes per symbol and event-time window, for batches and streams alike."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,17 @@ from tickloom.settings import CHANGE_SLIDE, CHANGE_WINDOW, STATS_WINDOW
 
 WINDOW_COLUMNS = ("window_start", "window_end", "symbol")
 STAT_COLUMNS = ("avg_price", "max_price", "min_price", "avg_volume", "price_stddev")
+CLOCK_LEAD = date(4000, 1, 1) - date(2000, 1, 1)
+
+
+def with_delay(ticks: DataFrame, delay: timedelta) -> DataFrame:
+    """Let the windows of a stream of ticks close once a tick is ``delay`` past their end.
+
+    Spark's watermark starts in 1970 and would silently drop earlier ticks even from the first batch.
+    It is therefore kept on a ``clock`` that runs 2000 years ahead, so progress reports show 4024 for 2024.
+    """
+    clocked = ticks.withColumn("clock", shift_time("event_time", CLOCK_LEAD))
+    return clocked.withWatermark("clock", duration_text(delay))
 
 
 def aggregate_windows(
@@ -24,15 +35,15 @@ def aggregate_windows(
     struct that watermarks and sliding need.
     """
     if ticks.isStreaming or slide:
-        window = F.window("event_time", duration_text(size), duration_text(slide or size))
-        start = "window.start"
+        time, lead = ("clock", CLOCK_LEAD) if "clock" in ticks.columns else ("event_time", timedelta(0))
+        step = slide or size
+        window = F.window(time, *map(duration_text, (size, step, lead % step)))
+        start, end = shift_time("window.start", -lead), shift_time("window.end", -lead)
     else:
         window = floor_time("event_time", size).alias("window")
-        start = "window"
+        start, end = F.col("window"), shift_time("window", size)
     grouped = ticks.groupBy(window, "symbol").agg(*measures)
-    return grouped.select(
-        F.expr(f"{start} AS window_start"), shift_time(start, size).alias("window_end"), *grouped.columns[1:]
-    )
+    return grouped.select(start.alias("window_start"), end.alias("window_end"), *grouped.columns[1:])
 
 
 def window_stats(ticks: DataFrame, size: timedelta = STATS_WINDOW, *extra: Column) -> DataFrame:
@@ -59,9 +70,9 @@ def join_windows(ticks: DataFrame, windows: DataFrame, size: timedelta = STATS_W
 
 def ticks_with_stats(ticks: DataFrame, size: timedelta = STATS_WINDOW) -> DataFrame:
     """Every tick with the statistics of its own window, which include the tick itself."""
-    return join_windows(ticks, window_stats(ticks, size), size).select(
-        "symbol", "event_time", "price", "volume", "window_start", "window_end", *STAT_COLUMNS
-    )
+    trades = ticks.select("symbol", "event_time", "price", "volume")
+    joined = join_windows(trades, window_stats(trades, size), size)
+    return joined.select(*trades.columns, "window_start", "window_end", *STAT_COLUMNS)
 
 
 def sliding_price_change(
@@ -73,7 +84,7 @@ def sliding_price_change(
     """
     order = "struct(event_time, seq)" if "seq" in ticks.columns else "event_time"
     points = ticks.where(is_finite("price")).selectExpr(
-        "symbol", "event_time", f"{order} AS place", "price AS start_price", "price AS end_price"
+        "*", f"{order} AS place", "price AS start_price", "price AS end_price"
     )
     ends = (F.expr("min_by(start_price, place) AS start_price"), F.expr("max_by(end_price, place) AS end_price"))
     if not ticks.isStreaming and not size % slide:

@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 
 
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
-    """How many tasks a compute-bound stage should have: one per core, or more to keep them short.
+    """How many tasks a compute-bound stage should have: as many full waves as keep them short.
 
     Adaptive execution would merge such a stage into a few tasks, because its input is small.
     """
-    return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(work / work_per_task / cores))
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -94,9 +94,9 @@ def join_lookup(
     return lanes.scatter(rows).join(lanes.replicate(lookup).hint("merge"), [*keys, "lane"], how).drop("lane")
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate for about the bytes that all ``rows`` take in memory."""
-    return F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0)")
+def total_bytes(rows: DataFrame, where: str = "true") -> Column:
+    """An aggregate for about the bytes that the columns of ``rows`` take in memory."""
+    return F.expr(f"coalesce(sum(IF({where}, {_row_bytes(rows.schema)}, 0)), 0)")
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:

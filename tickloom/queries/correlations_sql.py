@@ -10,7 +10,8 @@ def _matrix(changes: str) -> str:
     return f"""
         SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS common_dates, CASE
             WHEN a.symbol = b.symbol THEN 1
-            WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN {denoised("corr(a.change, b.change)")}
+            WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change)
+                THEN {denoised("corr(a.change, b.change)")}
         END AS correlation
         FROM ({changes}) a JOIN ({changes}) b ON a.trade_date = b.trade_date AND a.symbol <= b.symbol
         GROUP BY a.symbol, b.symbol HAVING count(*) >= 2

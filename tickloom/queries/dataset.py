@@ -12,8 +12,7 @@ from tickloom.sources.warehouse import Warehouse, export_path, read_flat
 # The instant that the queries take as "now" unless they are given another.
 AS_OF = datetime(2024, 3, 15, 15, tzinfo=UTC)
 
-_ROW_GROUP_BYTES = 128 << 20
-_WORTH_SPREADING_BYTES = 512 << 10
+_MODEST_BYTES = range(512 << 10, 128 << 20)
 
 
 def read(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -39,7 +38,8 @@ def sandbox(spark: SparkSession, data_dir: str, *copied: TableSpec) -> Warehouse
 
 
 def _spread(rows: DataFrame, source: Location) -> DataFrame:
-    """Deal out a file that is too small to split, and so would keep a single core busy. Large input is left alone."""
-    if source.is_file() and _WORTH_SPREADING_BYTES < source.size() <= _ROW_GROUP_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    """Deal out the rows of a modest file whose few row groups would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if source.is_file() and source.size() in _MODEST_BYTES and 2 * source.row_groups() <= cores:
+        return rows.repartition(cores)
     return rows

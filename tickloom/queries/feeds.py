@@ -67,4 +67,5 @@ def result_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         event_time = parse_iso(f"body.{time}").alias("event_time")
         return parsed.select("topic", "body.symbol", event_time, "message", F.expr(f"body.{value} AS main_value"))
 
-    return decoded("processed-data", "window_start", "avg_price").union(decoded("anomalies", "event_time", "anomaly_score"))
+    statistics = decoded("processed-data", "window_start", "avg_price")
+    return statistics.union(decoded("anomalies", "event_time", "anomaly_score"))

@@ -70,7 +70,8 @@ def _quote_field(key: str, shape: str, sql_type: str) -> str:
 
 CHECKED_QUOTES = rf"""
     WITH fetches AS MATERIALIZED (
-        SELECT DISTINCT *, CASE WHEN json_valid(response) AND regexp_matches(response, '^\s*\{{') THEN response END AS doc
+        SELECT DISTINCT *,
+            CASE WHEN json_valid(response) AND regexp_matches(response, '^\s*\{{') THEN response END AS doc
         FROM vendor_quotes
     )
     SELECT

@@ -85,9 +85,9 @@ def anomaly_model_store(spark: SparkSession, data_dir: str, as_of: datetime = AS
 def anomaly_detection_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the anomaly job, and return each scored minute beside what the anomaly table now holds for it."""
     warehouse = sandbox(spark, data_dir, ANOMALIES)
-    scored = anomalies.detect_anomalies(warehouse, as_of).select(*ANOMALIES.key, "price_range_pct", "decision", "is_anomaly")
-    stored = warehouse.read(ANOMALIES, as_of - LAST_HOUR).select(*ANOMALIES.key, *SCORE_COLUMNS)
-    return scored.join(stored, list(ANOMALIES.key), "left")
+    key = list(ANOMALIES.key)
+    scored = anomalies.detect_anomalies(warehouse, as_of).select(*key, "price_range_pct", "decision", "is_anomaly")
+    return scored.join(warehouse.read(ANOMALIES, as_of - LAST_HOUR).select(*key, *SCORE_COLUMNS), key, "left")
 
 
 def training_history_scan(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -19,7 +19,8 @@ def _intraday_features(condition: str) -> str:
 
 def _scaled(feature: str) -> str:
     fitted = "FILTER (row_set <> 'recent') OVER (PARTITION BY row_set = 'daily', symbol)"
-    scale = f"CASE WHEN min({feature}) {fitted} = max({feature}) {fitted} THEN 1 ELSE stddev_pop({feature}) {fitted} END"
+    constant = f"min({feature}) {fitted} = max({feature}) {fitted}"
+    scale = f"CASE WHEN {constant} THEN 1 ELSE stddev_pop({feature}) {fitted} END"
     return denoised(f"({feature} - avg({feature}) {fitted}) / {scale}")
 
 
@@ -62,7 +63,8 @@ STORED_PREDICTION_ERROR = f"""
     FROM (
         SELECT {utc_date("event_time")} AS trade_date, guess.symbol, predicted_price - CAST(avg_price AS DOUBLE) AS miss
         FROM (SELECT DISTINCT * FROM stock_predictions) guess
-        LEFT JOIN stock_analytics actual ON actual.symbol = guess.symbol AND window_start = event_time - INTERVAL 1 MINUTE
+        LEFT JOIN stock_analytics actual
+            ON actual.symbol = guess.symbol AND window_start = event_time - INTERVAL 1 MINUTE
         WHERE guess.symbol IS NOT NULL AND event_time IS NOT NULL AND isfinite(predicted_price)
     ) GROUP BY ALL
 """

@@ -20,7 +20,9 @@ from tickloom.sources.tables import no_rows
 _MANIFEST = {"extract_name": "string", "file_name": "string", "header": "string", "row_count": "bigint"}
 
 
-def series_intraday(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, symbol: str | None = None) -> DataFrame:
+def series_intraday(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, symbol: str | None = None
+) -> DataFrame:
     """The one-day chart of every symbol, or of one."""
     return serving.series_intraday(read(spark, data_dir, ANALYTICS), as_of, symbol)
 
@@ -81,10 +83,13 @@ def daily_training_slice(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, symbol: str | None = None
 ) -> DataFrame:
     """The bars that each symbol's daily anomaly model learns from, in date order."""
-    return slices.recent_bars(read(spark, data_dir, DAILY_SUMMARY), as_of, symbol=symbol).orderBy("symbol", "trade_date")
+    recent = slices.recent_bars(read(spark, data_dir, DAILY_SUMMARY), as_of, symbol=symbol)
+    return recent.orderBy("symbol", "trade_date")
 
 
-def recent_stats_slice(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, symbol: str | None = None) -> DataFrame:
+def recent_stats_slice(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, symbol: str | None = None
+) -> DataFrame:
     """The minutes that each symbol's intraday anomaly model is about to score, in time order."""
     recent = slices.recent_windows(read(spark, data_dir, ANALYTICS), as_of, LAST_HOUR, symbol)
     return recent.drop("window_end").orderBy("symbol", "window_start")

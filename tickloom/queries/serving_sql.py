@@ -56,7 +56,8 @@ DAILY_REPORT = daily_report("daily_summary")
 ANALYTICS_EXTRACT = f"SELECT * EXCLUDE (window_end) FROM stock_analytics WHERE window_start >= {LAST_DAY} ORDER BY ALL"
 
 ANOMALY_EXTRACT = f"""
-    SELECT * EXCLUDE (window_end, price_z_score) FROM stock_anomalies WHERE window_start >= {LAST_DAY} ORDER BY {BY_SCORE}
+    SELECT * EXCLUDE (window_end, price_z_score)
+    FROM stock_anomalies WHERE window_start >= {LAST_DAY} ORDER BY {BY_SCORE}
 """
 
 SUMMARY_EXTRACT = f"SELECT * FROM daily_summary WHERE trade_date >= {HISTORY_DATE} ORDER BY ALL"
@@ -93,11 +94,13 @@ DASHBOARD_SUMMARY = f"""
     FROM entries LEFT JOIN overview USING (symbol) LEFT JOIN best USING (symbol) GROUP BY ALL
 """
 
+_EXTRACTS = {"analytics": ANALYTICS_EXTRACT, "anomalies": ANOMALY_EXTRACT, "summary": SUMMARY_EXTRACT}
+
 EXPORT_MANIFEST = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS extract_name, '{name}_20240315_150000.csv' AS file_name,
         (SELECT string_agg(column_name, ',') FROM (DESCRIBE {extract})) AS header, count(*) AS row_count
     FROM ({extract}) HAVING count(*) > 0
     """
-    for name, extract in {"analytics": ANALYTICS_EXTRACT, "anomalies": ANOMALY_EXTRACT, "summary": SUMMARY_EXTRACT}.items()
+    for name, extract in _EXTRACTS.items()
 )

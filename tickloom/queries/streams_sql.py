@@ -13,7 +13,8 @@ def closed(windows: str, ticks: str = TIMED_TICKS, delay_minutes: int = 1) -> st
     """Those of the ``windows`` over ``LIVE`` that the last of ``ticks`` has closed."""
     return f"""
         WITH live AS MATERIALIZED ({ticks})
-        SELECT * FROM ({windows}) WHERE window_end <= (SELECT max(event_time) FROM live) - INTERVAL {delay_minutes} MINUTE
+        SELECT * FROM ({windows})
+        WHERE window_end <= (SELECT max(event_time) FROM live) - INTERVAL {delay_minutes} MINUTE
     """
 
 
@@ -22,7 +23,9 @@ LANDED_MESSAGES = """
     FROM tick_messages WHERE arrived_at >= TIMESTAMPTZ '2024-03-14 12:00:00+00'
 """
 
-INGESTED_TICKS = upserted("stock_raw_data", f"SELECT * EXCLUDE (seq, writes) FROM ({LATEST_TICKS})", "symbol, event_time")
+INGESTED_TICKS = upserted(
+    "stock_raw_data", f"SELECT * EXCLUDE (seq, writes) FROM ({LATEST_TICKS})", "symbol, event_time"
+)
 
 LIVE_DAILY_BARS = daily_bars(LATEST_TICKS)
 

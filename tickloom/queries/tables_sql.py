@@ -43,7 +43,8 @@ def storable_stats(ticks: str) -> str:
                 {rounded_ratio("sum(units)", "n * 10000")} AS mean,
                 {rounded_ratio("max(units)", "10000")} AS high, {rounded_ratio("min(units)", "10000")} AS low,
                 {rounded_ratio("sum(volume)", "count(volume)")} AS mean_volume,
-                CASE WHEN n > 1 AND {fits("high", "low")} THEN n * sum(units * units) - sum(units) * sum(units) END AS spread,
+                CASE WHEN n > 1 AND {fits("high", "low")}
+                    THEN n * sum(units * units) - sum(units) * sum(units) END AS spread,
                 CAST(floor(sqrt(spread / (n * (n - 1))) / 100) AS HUGEINT) AS below,
                 below + CAST(spread >= (100 * below + 50) * (100 * below + 50) * n * (n - 1) AS INT) AS deviation
             FROM (SELECT *, {millionths("price")} AS units FROM ({placed(ticks)}))
@@ -122,7 +123,8 @@ def _violations(
         "length": f"count(*) FILTER ({' OR '.join(f'length({name}) > {limit}' for name, limit in lengths.items())})",
     }
     return " UNION ALL ".join(
-        f"SELECT '{table}' AS table_name, '{rule}' AS rule_name, count(*) AS rows_checked, {count} AS violations FROM {table}"
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule_name, count(*) AS rows_checked, {count} AS violations"
+        f" FROM {table}"
         for rule, count in rules.items()
     )
 

@@ -103,7 +103,8 @@ DAILY_OHLCV = f"SELECT * EXCLUDE (tick_count) FROM ({daily_bars(STORED_TICKS)})"
 
 DAY_OPEN_CLOSE = f"""
     SELECT tick.symbol, event_time, price, trade_date, open_price, close_price, price_change_pct
-    FROM stock_raw_data tick JOIN ({DAILY_OHLCV}) bar ON bar.symbol = tick.symbol AND trade_date = {utc_date("event_time")}
+    FROM stock_raw_data tick JOIN ({DAILY_OHLCV}) bar
+        ON bar.symbol = tick.symbol AND trade_date = {utc_date("event_time")}
 """
 
 PERIOD_BARS = " UNION ALL ".join(

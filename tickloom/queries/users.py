@@ -21,7 +21,8 @@ from tickloom.schemas import (
 
 def init_app_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the application's exports into new tables, and tell for each row whether it got in and why not."""
-    return app_tables.init_app_tables({spec: read(spark, data_dir, spec) for spec in APP_TABLES}, sandbox(spark, data_dir))
+    exports = {spec: read(spark, data_dir, spec) for spec in APP_TABLES}
+    return app_tables.init_app_tables(exports, sandbox(spark, data_dir))
 
 
 def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

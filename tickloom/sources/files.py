@@ -38,6 +38,11 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
 
+    def row_groups(self) -> int:
+        """How many tasks can share the reading of this Parquet file."""
+        reader = self.spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        return reader.readFooter(self._system.getConf(), self._hadoop_path).getBlocks().size()
+
     def children(self) -> list[Location]:
         """What the folder holds, by name; nothing if it is missing."""
         entries = self._system.listStatus(self._hadoop_path) if self.exists() else []
@@ -78,7 +83,7 @@ class Location:
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):

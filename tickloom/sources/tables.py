@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import as_utc, utc_date
-from tickloom.operators.constraints import with_refusal
+from tickloom.operators.constraints import coerced, with_refusal
 from tickloom.operators.merging import OUTCOMES, merged_rows
 from tickloom.operators.slices import time_bound, within
 from tickloom.plans.reuse import materialize_measured
@@ -156,9 +156,11 @@ class Table:
     def _period(self) -> Column:
         spec = self.spec
         if spec.time_column is None:
-            return F.lit(UNDATED)
+            return _literal(UNDATED)
         day = F.col(spec.time_column) if spec.is_dated else utc_date(spec.time_column)
-        return F.coalesce(F.trunc(day, "month") if spec.period == "month" else day, F.lit(UNDATED))
+        start = F.coalesce(F.trunc(day, "month") if spec.period == "month" else day, _literal(UNDATED))
+        # A zone offset can push a stray tick just outside the years that a folder name can spell.
+        return F.least(F.greatest(start, _literal(date.min)), _literal(date.max))
 
     def _period_of(self, moment: datetime) -> date:
         day = as_utc(moment).date()
@@ -166,7 +168,7 @@ class Table:
 
     def _periods(self) -> set[date]:
         names = (child.name.partition("=") for child in self.location.children())
-        return {date.fromisoformat(value) for column, _, value in names if column == "period"}
+        return _dates(value for column, _, value in names if column == "period")
 
     def _folder(self, period: date) -> Location:
         return self.location / f"period={period}"
@@ -190,9 +192,7 @@ class Table:
 
     def _stored_form(self, rows: DataFrame, load_id: str | None) -> DataFrame:
         stamped = rows.withColumn("load_id", F.lit(load_id))
-        sources = {name: name if name in stamped.columns else "NULL" for name in self._stored_types}
-        casts = (f"try_cast({sources[name]} AS {sql_type}) AS {name}" for name, sql_type in self._stored_types.items())
-        return stamped.selectExpr(*casts).withColumn("period", self._period())
+        return coerced(stamped, self._stored_types).withColumn("period", self._period())
 
     def _admit(self, rows: DataFrame, load_id: str) -> _Load:
         """Compute incoming rows once, and set aside and report those that the table cannot take."""
@@ -205,7 +205,7 @@ class Table:
             accepted=F.expr("count_if(refusal IS NULL)"),
             refused=F.expr("count(refusal)"),
             size=total_bytes(known),
-            periods=F.expr("collect_set(IF(refusal IS NULL, period, NULL))"),
+            periods=_periods_where("refusal IS NULL"),
             first=F.expr(f"min({instant})"),
             last=F.expr(f"max({instant})"),
         )
@@ -218,40 +218,47 @@ class Table:
             self._stored_form(checked.where("refusal IS NULL"), load_id),
             seen["accepted"],
             seen["size"],
-            set(seen["periods"]),
+            _dates(seen["periods"]),
             F.expr("true" if seen["first"] is None else span),
         )
 
     def _merge(self, load: _Load, replace: Sequence[str] | None, when: str) -> tuple[DataFrame, Counter[str]]:
-        """Write what a load changes. A load that is small enough to broadcast never shuffles the table."""
-        key = list(self.spec.key)
-        is_small = fits_broadcast(self._spark, load.size)
-        strategy = "broadcast" if is_small else "merge"
-        nearby = self._scan(load.periods & self._periods()).where(load.in_time_span)
-        matches = nearby.join(F.broadcast(load.rows), key, "left_semi") if is_small else nearby
+        """Compare a load with the stored rows, append to the periods that only grow and rewrite the altered ones."""
+        key, overwrites = list(self.spec.key), "dirty AND outcome <> 'inserted'"
         replaced = None if replace is None else [*replace, "load_id"]
         merged, seen = materialize_measured(
-            merged_rows(load.rows, matches.hint(strategy), key, self.spec.columns, replaced, when),
+            merged_rows(load.rows, self._counterparts(load), key, self.spec.columns, replaced, when),
             **{outcome: F.expr(f"count_if(outcome = '{outcome}')") for outcome in OUTCOMES},
-            grown=F.expr("collect_set(IF(outcome = 'inserted', period, NULL))"),
-            altered=F.expr("collect_set(IF(outcome <> 'inserted' AND dirty, period, NULL))"),
+            grown=_periods_where("outcome = 'inserted'"),
+            altered=_periods_where(overwrites),
+            stale_size=total_bytes(load.rows.select(*key), where=overwrites),
         )
-        altered = set(seen["altered"])
+        altered = _dates(seen["altered"])
 
         def changes(periods: Collection[date]) -> DataFrame:
             days = ", ".join(f"DATE '{period}'" for period in periods)
             return merged.where(f"dirty AND period IN ({days})").drop("outcome", "dirty")
 
-        if grown := set(seen["grown"]) - altered:
+        if grown := _dates(seen["grown"]) - altered:
             _append(_laid_out(changes(grown), load.size), self.location)
         if altered:
-            kept, size = self._scan(altered).join(changes(altered).hint(strategy), key, "left_anti"), self._size(altered)
-            if is_small and size > _SMALL_WRITE_BYTES:
+            stale, size = merged.where(overwrites).select(*key), self._size(altered)
+            few_stale = fits_broadcast(self._spark, seen["stale_size"])
+            kept = self._scan(altered).join(stale.hint("broadcast" if few_stale else "merge"), key, "left_anti")
+            if few_stale and size > _SMALL_WRITE_BYTES:
+                # The kept rows go from their old files straight into new ones, without a shuffle.
                 self._rewrite(kept.unionByName(_laid_out(changes(altered), load.size)))
             else:
                 self._rewrite(_laid_out(kept.unionByName(changes(altered)), load.size + size))
         return merged, Counter({outcome: seen[outcome] for outcome in OUTCOMES})
 
+    def _counterparts(self, load: _Load) -> DataFrame:
+        """The stored rows that may share a key with a load. A small load picks them without a shuffle."""
+        nearby = self._scan(load.periods & self._periods()).where(load.in_time_span)
+        if fits_broadcast(self._spark, load.size):
+            return F.broadcast(nearby.join(F.broadcast(load.rows), list(self.spec.key), "left_semi"))
+        return nearby.hint("merge")
+
     def _rewrite(self, periods: DataFrame) -> None:
         """Replace whole periods by their new content.
 
@@ -271,7 +278,8 @@ class Table:
 
 def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())).where("false")
+    nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in types.items())
+    return spark.range(0).selectExpr(*nulls).where("false")
 
 
 def _laid_out(rows: DataFrame, size: int) -> DataFrame:
@@ -283,3 +291,16 @@ def _laid_out(rows: DataFrame, size: int) -> DataFrame:
 
 def _append(rows: DataFrame, folder: Location) -> None:
     rows.write.mode("append").partitionBy("period").parquet(folder.path)
+
+
+def _literal(day: date) -> Column:
+    return F.expr(f"DATE '{day}'")
+
+
+def _periods_where(condition: str) -> Column:
+    """An aggregate for ``_dates``: the periods in which a row satisfies the condition."""
+    return F.expr(f"CAST(collect_set(IF({condition}, period, NULL)) AS ARRAY<STRING>)")
+
+
+def _dates(texts: Iterable[str]) -> set[date]:
+    return set(map(date.fromisoformat, texts))

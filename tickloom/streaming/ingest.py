@@ -81,10 +81,11 @@ def start_live_bars(messages: DataFrame, warehouse: Warehouse, progress: Progres
     and rolls the intraday bars of their days up again.
     """
     log, intraday, daily = (warehouse.table(spec) for spec in (TICK_LOG, LIVE_INTRADAY_BARS, LIVE_BARS))
+    bar_start = floor_time("event_time", INTRADAY_BAR)
 
     def update(batch: Batch) -> None:
         if days := log.append(batch.rows, batch.load_id):
-            logged = log.read_periods(days, hidden=True).withColumn("window_start", floor_time("event_time", INTRADAY_BAR))
+            logged = log.read_periods(days, hidden=True).withColumn("window_start", bar_start)
             touched = logged.where(F.col("load_id") == batch.load_id).select(*intraday.spec.key).distinct()
             counted = latest_ticks(join_lookup(logged, touched, intraday.spec.key, "left_semi"))
             intraday.upsert(intraday_bars(counted, INTRADAY_BAR), "live_bars")
