@@ -11,7 +11,7 @@ from tickloom.jobs.exports import export_csv
 from tickloom.jobs.ticks import publish_ticks
 from tickloom.schemas import ANOMALIES, DAILY_SUMMARY, MESSAGES
 from tickloom.sources.csv_files import read_csv
-from tickloom.sources.files import scratch_folder
+from tickloom.sources.files import Drafts, scratch_folder
 from tickloom.sources.jdbc import Database
 from tickloom.sources.topics import FolderTopic, KafkaTopic, chain, kafka_envelopes, open_topic
 
@@ -55,7 +55,7 @@ def test_exports_are_ordered_stamped_and_skipped_when_empty(spark, folder):
     numbers = spark.range(5).selectExpr("id", "string(NULL) AS note").repartition(3).orderBy("id", ascending=False)
     for as_of in (at(), at(days=1), at(days=1)):
         written = export_csv({"numbers": numbers, "nothing": numbers.where("id > 9")}, folder / "new", as_of)
-    assert [child.name for child in (folder / "new").children()] == [
+    assert sorted(path.name for path in Path(folder.path).glob("new/*.csv")) == [
         "numbers_20240314_093000.csv",
         "numbers_20240315_093000.csv",
     ]
@@ -64,6 +64,26 @@ def test_exports_are_ordered_stamped_and_skipped_when_empty(spark, folder):
     assert [line for part in parts for line in part[1:]] == ["4,", "3,", "2,", "1,", "0,"]
 
 
+def test_an_export_never_overwrites_someone_elses_file(spark, folder):
+    theirs = Path(folder.path, "numbers_20240314_093000.csv")
+    theirs.write_text("keep")
+    with pytest.raises(FileExistsError):
+        export_csv({"numbers": spark.range(1)}, folder, at())
+    assert theirs.read_text() == "keep"
+
+
+def test_only_complete_drafts_are_pending_and_only_own_ones_are_removed(folder):
+    earlier_run, this_run = Drafts(folder), Drafts(folder)
+    with earlier_run.new() as inherited, this_run.new() as own:
+        assert this_run.pending() == []
+    with pytest.raises(ZeroDivisionError), this_run.new() as broken:
+        (broken / "rows").write_once(str(1 / 0))
+    assert {draft.name for draft in this_run.pending()} == {inherited.name, own.name}
+    for draft in this_run.pending():
+        this_run.retire(draft)
+    assert (this_run.pending(), folder.children()) == ([], [inherited])
+
+
 def test_the_database_filters_and_symbols_still_match_exactly(spark, database, capsys):
     days = [date(2024, 3, 11), date(2024, 3, 12), date(2030, 1, 1)]
     database.append(

@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
 import signal
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -71,6 +73,7 @@ _OPTIONS = {
     },
     "--keep": {"type": _retention, "action": "append", "metavar": "TABLE=DAYS", "help": "another retention period"},
     "--url": {"required": True, "help": "the database's JDBC URL"},
+    "--credentials": {"type": Path, "help": "a JSON file of connection properties, such as user and password"},
     "--table": {
         "required": True,
         "choices": [name for name, spec in schemas.TABLES.items() if spec.key and spec.time_column],
@@ -259,7 +262,8 @@ def export_extracts(warehouse, args):
 def sync_database(warehouse, args):
     """Upsert a table's recent rows into a relational database."""
     spec = schemas.TABLES[args.table]
-    Database(warehouse.spark, args.url).upsert(warehouse.read(spec, midnight_before(args.as_of, args.days)), spec)
+    database = Database(warehouse.spark, args.url, json.loads(args.credentials.read_text()) if args.credentials else {})
+    database.upsert(warehouse.read(spec, midnight_before(args.as_of, args.days)), spec)
 
 
 @_job("--as-of", "--keep")

@@ -1,5 +1,6 @@
 """The model-based anomaly job."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -40,7 +41,8 @@ def flag_last_hour(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     windows = warehouse.read(ANALYTICS, as_utc(as_of) - LAST_HOUR)
     scored = materialize(score_last_hour(windows, ForestStore(warehouse.models).load(INTRADAY), as_of))
     flagged = anomaly_forest.outliers(scored).join(windows.select(*ANALYTICS.key, "window_end"), list(ANALYTICS.key))
-    merge_anomalies(warehouse.table(ANOMALIES), flagged, "forests")
+    # These symbols are already stored with their statistics, so none is refused for its length.
+    merge_anomalies(warehouse.table(replace(ANOMALIES, max_length={})), flagged, "forests")
     return scored
 
 

@@ -34,7 +34,8 @@ class Dashboard:
             "anomalies": serving.anomaly_cards(serving.top_anomalies_per_symbol(anomalies, as_of)),
             **{_chart_panel(name): serving.chart_series(analytics, bars, name, as_of) for name in TIMEFRAMES},
         }
-        writes = [partial(rows.write.parquet, (self._folder / name).path, "overwrite") for name, rows in panels.items()]
+        targets = {name: (self._folder / name).claim() for name in panels}
+        writes = [partial(rows.write.parquet, targets[name].path, "overwrite") for name, rows in panels.items()]
         run_together(warehouse.spark, writes)
 
     def overview(self) -> DataFrame:

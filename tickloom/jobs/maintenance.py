@@ -32,7 +32,7 @@ def back_up(warehouse: Warehouse, backups: Location, day: date, specs: Iterable[
     """Write a full snapshot of each table for ``day``, in place of any earlier one of that day."""
 
     def write(spec: TableSpec) -> None:
-        rows, snapshot = warehouse.read(spec), _snapshot(backups, spec, day)
+        rows, snapshot = warehouse.read(spec), _snapshot(backups, spec, day).claim()
         if (snapshot / _COMPLETE).exists() and not rows.isEmpty():
             # A dynamic overwrite keeps the earlier snapshot until the new one is fully written.
             writer = rows.withColumn("snapshot_date", F.lit(day)).write.partitionBy("snapshot_date")

@@ -13,6 +13,7 @@ log = logging.getLogger(__name__)
 def write_report(rows: DataFrame, folder: Location, subject: str) -> int:
     """Write ``rows`` as Parquet in place of the report's last edition, and log and return their number."""
     written = Observation()
-    rows.hint("rebalance").observe(written, F.expr("count(*) AS rows")).write.mode("overwrite").parquet(folder.path)
+    counted = rows.hint("rebalance").observe(written, F.expr("count(*) AS rows"))
+    counted.write.mode("overwrite").parquet(folder.claim().path)
     log.info("%d %s in %s", written.get["rows"], subject, folder.path)
     return written.get["rows"]

@@ -5,35 +5,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results don't depend on any of these; they only decide speed and memory use.
-PREFERRED_SETTINGS = {
-    # Unlike the INT96 default, this encoding has the statistics that time filters skip files by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A stream that catches up on a backlog holds all of its windows at once; keep them off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def build_session(
     app_name: str = "tickloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. What the cluster or ``settings`` set wins over the preferred settings."""
+    """Start or join a session. Any session gives the same results; this one needs less disk and reads less."""
     builder = SparkSession.builder.appName(app_name).config(
         # Without this, the checkpoints of a long-running stream's batches would pile up.
         map={"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})}
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    # Unlike the INT96 default, this encoding has the statistics by which time filters skip files.
+    for name, value in unless_set(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the ``defaults`` that neither the user nor the cluster has given a value."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     master = spark.sparkContext.master

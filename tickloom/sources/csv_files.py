@@ -20,7 +20,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: Location) -> None:
     """Write part files that hold the rows in order when taken by name. Nulls are empty fields."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(folder.path)
+    rows.write.mode("overwrite").options(**_DIALECT).csv(folder.claim().path)
 
 
 def read_csv(folder: Location, schema: StructType) -> DataFrame:

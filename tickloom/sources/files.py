@@ -52,6 +52,17 @@ class Location:
         self._system.mkdirs(self._hadoop_path)
         return self
 
+    def claim(self) -> Location:
+        """Mark this as an output that later runs may overwrite. Anything else that is already there is refused.
+
+        Every overwrite outside a table goes through here, so a wrong path cannot cost anyone their files.
+        """
+        mark = Location(self.spark, f"{self.path.rstrip('/').removesuffix(self.name)}.{self.name}.tickloom")
+        if not mark.exists() and self.children():
+            raise FileExistsError(f"{self.path} exists and was not written by this library")
+        mark.write_once("")
+        return self
+
     def rename(self, name: str) -> None:
         """Give this file or folder an unused name in the same parent."""
         target = self._hadoop_path.getParent().suffix(f"/{name}")
@@ -102,16 +113,20 @@ class Drafts:
         """A fresh folder to write into. It becomes pending if the block ends without an error."""
         draft = self._home / f"draft-{uuid4().hex}"
         self._made_here.add(draft.name)
-        yield draft
+        try:
+            yield draft
+        except BaseException:
+            self.retire(draft)
+            raise
         (draft / "_COMPLETE").write_once("")
 
     def pending(self) -> list[Location]:
         drafts = self._home.children()
-        return [draft for draft in drafts if (draft / "_COMPLETE").exists() and not (draft / "_APPLIED").exists()]
+        return [draft for draft in drafts if (draft / "_COMPLETE").exists() and not (draft / "_RETIRED").exists()]
 
     def retire(self, draft: Location) -> None:
-        """Mark a draft as applied. It is removed only if this run made it."""
-        (draft / "_APPLIED").write_once("")
+        """Mark a draft as done with. It is removed only if this run made it."""
+        (draft / "_RETIRED").write_once("")
         if draft.name in self._made_here:
             own = self._home / draft.name
             # Without its marker, a draft that is only half removed can never be taken for a pending one.

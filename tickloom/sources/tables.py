@@ -32,6 +32,7 @@ UNDATED = date.max
 
 # Up to this size, a write is too small to need more than one task for any period.
 _SMALL_WRITE_BYTES = 32 << 20
+_SMALL_WRITE_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -285,7 +286,7 @@ def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
 def _laid_out(rows: DataFrame, size: int) -> DataFrame:
     """Arrange about ``size`` bytes so that a large period is split over many tasks and a small one gets one file."""
     if size <= _SMALL_WRITE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "period")
+        return rows.repartition(_SMALL_WRITE_TASKS, "period")
     return rows.hint("rebalance", "period")
 
 

@@ -22,13 +22,11 @@ def start_forest_scoring(windows: DataFrame, models: DataFrame, scores: Table, p
     folders take turns, so a batch that is redone finds its input untouched.
     """
     spark = windows.sparkSession
-
-    def handover(number: int) -> str:
-        return (progress.checkpoint / f"last_windows_{number % 2}").path
+    handovers = [(progress.checkpoint / f"last_windows_{turn}").claim().path for turn in range(2)]
 
     def score(batch: Batch) -> None:
         if batch.number:
-            carried = spark.read.schema(to_ddl(_LAST_WINDOW)).parquet(handover(batch.number - 1))
+            carried = spark.read.schema(to_ddl(_LAST_WINDOW)).parquet(handovers[(batch.number - 1) % 2])
         else:
             carried = no_rows(spark, _LAST_WINDOW)
         known = batch.rows.unionByName(carried, allowMissingColumns=True)
@@ -38,6 +36,6 @@ def start_forest_scoring(windows: DataFrame, models: DataFrame, scores: Table, p
         last = known.groupBy("symbol").agg(
             F.expr("max(window_start) AS window_start"), F.expr("max_by(avg_volume, window_start) AS avg_volume")
         )
-        last.write.mode("overwrite").parquet(handover(batch.number))
+        last.write.mode("overwrite").parquet(handovers[batch.number % 2])
 
     return start_batches(windows, score, progress)

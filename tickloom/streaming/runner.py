@@ -7,13 +7,28 @@ from datetime import timedelta
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import duration_text
-from tickloom.session import is_single_process, settings_applied
+from tickloom.session import is_single_process, settings_applied, unless_set
 from tickloom.sources.files import Location
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# A stream that catches up on a backlog holds all of its windows at once, so they are kept off the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Spark's defaults would keep 200 state stores on one machine and start a process to rename each file.
+SINGLE_PROCESS_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _POLL_SECONDS = 0.2
 _GRACE = timedelta(minutes=1)
 
@@ -87,20 +102,6 @@ def stop(*queries: StreamingQuery, grace: timedelta = _GRACE) -> None:
 def _start(writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
     pace = {"processingTime": duration_text(progress.every)} if progress.every is not None else {"availableNow": True}
     spark = progress.checkpoint.spark
-    with settings_applied(spark, _single_process_defaults(spark)):
+    defaults = SINGLE_PROCESS_SETTINGS if is_single_process(spark) else CLUSTER_SETTINGS
+    with settings_applied(spark, unless_set(spark, defaults)):
         return writer.option("checkpointLocation", progress.checkpoint.path).trigger(**pace).start()
-
-
-def _single_process_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings that fit a stream to one machine, where the user has not chosen them.
-
-    Spark's defaults keep 200 state stores and start a process for each rename of a local file.
-    """
-    defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
-    }
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    return unset if is_single_process(spark) else {}
