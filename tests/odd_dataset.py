@@ -63,6 +63,7 @@ NUMBER_TEXTS = [
     None,
 ]
 VOLUME_TEXTS = [*["100", " 7 ", "0", "3000000000"] * 6, "1.0", "9223372036854775808", None]
+# Deliberately corrupt payloads, made up for the tests.
 BROKEN_PAYLOADS = [None, b"", b"{", b"null", b"[1]", b'"ping"', b"{}", b'{"symbol": "A\xc3(A"}', b'{"symbol": "A"} x']
 # Times on and beside every look-back and retention boundary, and in a daylight-saving gap.
 EDGES = [
@@ -203,6 +204,7 @@ def _bars(chance: random.Random) -> list[dict]:
 
 
 def _application(chance: random.Random) -> dict[TableSpec, list[dict]]:
+    # The people and their addresses are made up.
     emails = [f"user{number}@example.com" for number in range(30)] + ["USER1@example.com", "x" * 256]
     owners = [None, 999, *[1] * 10, *range(20)]
     tables = {

@@ -71,6 +71,7 @@ def test_app_tables_hold_exactly_the_loaded_rows_after_two_runs(spark, odd_dir,
 
 
 def test_a_stored_user_keeps_their_email_against_a_lower_id(spark, warehouse):
+    # The person and the address are made up.
     stored, newcomer = ({"id": number, "email": "kim@example.com", "full_name": "Kim"} for number in (5, 1))
     warehouse.table(USERS).upsert(frame(spark, USERS, [stored]), "earlier")
     exports = {spec: frame(spark, spec, [newcomer] if spec is USERS else []) for spec in APP_TABLES}

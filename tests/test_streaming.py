@@ -25,7 +25,7 @@ from tickloom.schemas import (
     RAW_TICKS,
 )
 from tickloom.sources.jdbc import Database
-from tickloom.sources.tables import Table
+from tickloom.sources.periods import PeriodFolders
 from tickloom.sources.topics import FolderTopic, stream_files
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import analytics, forest, ingest, sinks, windows
@@ -79,7 +79,7 @@ def test_ingest_ends_the_same_in_any_batches_and_after_a_failure(spark, odd_dir,
         ingest.run_tick_ingest(topic.stream(), warehouse.table(RAW_TICKS), folder / "rejects", progress)
 
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(Table, "_publish")
+        patch.delattr(PeriodFolders, "_publish")
         run(2, 0)
     forget_last_commit(progress)
     run(1)

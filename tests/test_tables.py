@@ -10,6 +10,7 @@ from tests.support import at, frame, tick_rows, ticks_of, values
 from tickloom.jobs.summaries import merge_anomalies
 from tickloom.jobs.ticks import LATER_MESSAGE
 from tickloom.schemas import ANOMALIES, PREDICTIONS, RAW_TICKS
+from tickloom.sources.periods import PeriodFolders
 from tickloom.sources.tables import Table
 
 UNROUNDED_ANOMALIES = ANOMALIES.ddl.replace("decimal(10,4)", "double").replace("decimal(10,2)", "double")
@@ -64,7 +65,7 @@ def test_a_time_range_reads_only_its_periods(ticks):
 
 @pytest.mark.parametrize("small_write_bytes", [0, 1 << 20])
 def test_only_periods_with_a_changed_row_are_rewritten(spark, ticks, small_write_bytes, monkeypatch):
-    monkeypatch.setattr("tickloom.sources.tables._SMALL_WRITE_BYTES", small_write_bytes)
+    monkeypatch.setattr("tickloom.sources.periods.SMALL_WRITE_BYTES", small_write_bytes)
     before = data_files(ticks)
     batch = daily_ticks(spark, {0: 1.0, 1: None, 2.1: 4.0, 5: 5.0})
     assert ticks.upsert(batch, "load") == {"unchanged": 1, "updated": 1, "inserted": 2}
@@ -137,15 +138,16 @@ def test_only_rows_strictly_before_the_cutoff_are_deleted(spark, warehouse):
 
 
 def test_a_rewrite_that_dies_between_dropping_and_moving_loses_nothing(ticks, warehouse, monkeypatch):
-    def die_halfway(table, draft):
-        for file in data_files(table):
+    def die_halfway(folders, draft):
+        for file in data_files(ticks):
             if file.parent.name == "period=2024-03-15":
                 file.unlink()
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(Table, "_publish", die_halfway)
+        patch.setattr(PeriodFolders, "_publish", die_halfway)
         ticks.delete_before(at(days=1.1))
+    assert values(warehouse.read(RAW_TICKS, since=at(days=1)), "price") == [2.5, 3.0]
     warehouse.table(RAW_TICKS).delete_before(at(days=1.1))
     assert values(ticks.read(), "price") == [2.5, 3.0]
 

@@ -15,7 +15,7 @@ from tickloom.schemas import ANALYTICS, ANOMALIES, DAILY_SUMMARY
 from tickloom.settings import LAST_HOUR
 from tickloom.sources.csv_files import read_csv
 from tickloom.sources.files import Location, scratch_folder
-from tickloom.sources.tables import no_rows
+from tickloom.sources.periods import no_rows
 
 _MANIFEST = {"extract_name": "string", "file_name": "string", "header": "string", "row_count": "bigint"}
 

@@ -28,6 +28,9 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def uri(self) -> str:
+        return self._system.makeQualified(self._hadoop_path).toString().rstrip("/")
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
@@ -141,11 +144,14 @@ def shared_folder(spark: SparkSession) -> Location:
     Only a single-process session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not is_single_process(spark):
+    in_use = context.getCheckpointDir() or ""
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        if not in_use.startswith(f"{Location(spark, configured).uri()}/"):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
     return Location(spark, context.getCheckpointDir())
 
 

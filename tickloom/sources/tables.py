@@ -5,15 +5,14 @@ Spark's writer: new keys are appended, and only the periods that hold a changed
 A table takes one writer at a time.
 """
 
-from __future__ import annotations
-
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import as_utc, utc_date
@@ -22,18 +21,15 @@ from tickloom.operators.merging import OUTCOMES, merged_rows
 from tickloom.operators.slices import time_bound, within
 from tickloom.plans.reuse import materialize_measured
 from tickloom.plans.skew import fits_broadcast, total_bytes
-from tickloom.schemas import TableSpec, to_ddl
-from tickloom.sources.files import Drafts, Location
+from tickloom.schemas import TableSpec
+from tickloom.sources.files import Location
+from tickloom.sources.periods import PeriodFolders, is_small_write, laid_out
 
 log = logging.getLogger(__name__)
 
 # The period of rows that have no time.
 UNDATED = date.max
 
-# Up to this size, a write is too small to need more than one task for any period.
-_SMALL_WRITE_BYTES = 32 << 20
-_SMALL_WRITE_TASKS = 8
-
 
 @dataclass(frozen=True)
 class _Load:
@@ -58,36 +54,32 @@ class Table:
         self.location = location
         self._spark = location.spark
         self._stored_types = {**spec.columns, **spec.hidden, "load_id": "string"}
-        self._rewrites = Drafts(location / "_rewrites")
+        self._declaration = location / "_columns"
+        self._folders = PeriodFolders(location, self._stored_types)
 
     def exists(self) -> bool:
-        return (self.location / "_columns").exists()
+        return self._declaration.exists()
 
-    def create(self) -> Table:
-        """Create the table if it is missing, and finish any rewrite that a failed run left half done.
+    def create(self) -> Self:
+        """Create the table if it is missing, and finish any write that a failed run left half done.
 
         A folder with other content is refused, so that a wrong path never gets overwritten.
         """
         if not self.exists() and any(not child.name.startswith("_") for child in self.location.children()):
             raise FileExistsError(f"{self.location.path} holds files that are not a table of this library")
-        declared = (self.location / "_columns").write_once(self.spec.ddl)
+        declared = self._declaration.write_once(self.spec.ddl)
         if declared != self.spec.ddl:
             raise ValueError(f"{self.location.path} is not a {self.spec.name} table; it has the columns {declared}")
-        for draft in self._rewrites.pending():
-            log.warning("%s: finishing an interrupted rewrite", self.spec.name)
-            self._publish(draft)
+        self._folders.recover()
         return self
 
     def read(self, since: datetime | None = None, until: datetime | None = None, hidden: bool = False) -> DataFrame:
         """The rows from ``since`` up to but excluding ``until``; none if the table is missing."""
-        first = self._period_of(since) if since else date.min
-        last = self._period_of(until - datetime.resolution) if until else UNDATED
-        rows = self._scan([period for period in self._periods() if first <= period <= last])
-        return self._shown(within(rows, self.spec, since, until), hidden)
+        return within(self.read_periods(self._periods_between(since, until), hidden), self.spec, since, until)
 
     def read_periods(self, periods: Collection[date], hidden: bool = False) -> DataFrame:
         """The rows of these days, or of the months that start on them."""
-        return self._shown(self._scan(self._periods().intersection(periods)), hidden)
+        return self._folders.scan(periods).selectExpr(*(self._stored_types if hidden else self.spec.columns))
 
     def refused(self, load_id: str) -> DataFrame | None:
         """The rows that a load had to leave out, each with its ``refusal``; None if it never had any."""
@@ -96,10 +88,11 @@ class Table:
 
     def copy_from(self, source: Location) -> None:
         """Fill an empty table from flat Parquet that already has its form, without checking the rows."""
-        if self.create()._periods():
+        self.create()
+        if self._folders.present():
             raise FileExistsError(f"{self.location.path} already holds rows")
         rows = self._stored_form(self._spark.read.schema(self.spec.ddl).parquet(source.path), None)
-        _append(_laid_out(rows, source.size()), self.location)
+        self._folders.append(laid_out(rows, source.size()))
 
     def append(self, rows: DataFrame, load_id: str) -> set[date]:
         """Add rows regardless of any key, and return their periods.
@@ -107,12 +100,13 @@ class Table:
         Delivering a load again replaces its earlier delivery.
         """
         load = self._admit(rows, load_id)
-        shared = load.periods & self._periods()
-        stored, of_this_load = self._scan(shared), F.col("load_id").eqNullSafe(load_id)
+        shared = load.periods & self._folders.present()
+        stored, of_this_load = self._folders.scan(shared), F.col("load_id").eqNullSafe(load_id)
         if shared and not stored.where(of_this_load).isEmpty():
-            self._rewrite(_laid_out(stored.where(~of_this_load).unionByName(load.rows), load.size + self._size(shared)))
+            renewed = stored.where(~of_this_load).unionByName(load.rows)
+            self._folders.overwrite(laid_out(renewed, load.size + self._folders.size(shared)))
         elif load.count:
-            _append(_laid_out(load.rows, load.size), self.location)
+            self._folders.append(laid_out(load.rows, load.size))
         return load.periods
 
     def upsert(
@@ -127,10 +121,10 @@ class Table:
             when: an SQL condition on ``old`` and ``new`` that must hold for a stored row to change.
         """
         load = self._admit(rows, load_id)
-        if load.periods & self._periods():
+        if load.periods & self._folders.present():
             return self._merge(load, replace, when)[1]
         if load.count:
-            _append(_laid_out(load.rows, load.size), self.location)
+            self._folders.append(laid_out(load.rows, load.size))
         return Counter(inserted=load.count)
 
     def upsert_reporting(self, rows: DataFrame, load_id: str, when: str = "true") -> DataFrame:
@@ -141,17 +135,18 @@ class Table:
     def delete_before(self, cutoff: datetime) -> int:
         """Delete the rows strictly before ``cutoff`` and count them. Rows without a time stay.
 
-        Only the period that the cutoff cuts through is rewritten. Earlier periods are overwritten
-        with no rows, which leaves their folders in place, and later ones are not read.
+        Only the period that the cutoff cuts through is rewritten. Earlier ones are cleared, and later
+        ones are not read.
         """
-        reached = self._scan([period for period in self.create()._periods() if period <= self._period_of(cutoff)])
+        self.create()
+        reached = self._folders.scan(self._periods_between(None, cutoff))
         expired = F.col(self.spec.time_column) < time_bound(self.spec, cutoff)
         tally = reached.groupBy("period").agg(F.count_if(expired), F.count_if(~expired)).collect()
         for period, gone, kept in tally:
             if gone and kept:
-                self._rewrite(self._scan([period]).where(~expired))
+                self._folders.overwrite(self._folders.scan([period]).where(~expired))
             elif gone:
-                no_rows(self._spark, self._stored_types).write.mode("overwrite").parquet(self._folder(period).path)
+                self._folders.clear(period)
         return sum(gone for _, gone, _ in tally)
 
     def _period(self) -> Column:
@@ -163,34 +158,15 @@ class Table:
         # A zone offset can push a stray tick just outside the years that a folder name can spell.
         return F.least(F.greatest(start, _literal(date.min)), _literal(date.max))
 
-    def _period_of(self, moment: datetime) -> date:
-        day = as_utc(moment).date()
-        return day.replace(day=1) if self.spec.period == "month" else day
-
-    def _periods(self) -> set[date]:
-        names = (child.name.partition("=") for child in self.location.children())
-        return _dates(value for column, _, value in names if column == "period")
-
-    def _folder(self, period: date) -> Location:
-        return self.location / f"period={period}"
-
-    def _size(self, periods: Collection[date]) -> int:
-        return sum(self._folder(period).size() for period in periods)
+    def _periods_between(self, since: datetime | None, until: datetime | None) -> list[date]:
+        first = as_utc(since).date() if since else date.min
+        first = first.replace(day=1) if self.spec.period == "month" else first
+        last = as_utc(until - datetime.resolution).date() if until else date.max
+        return [period for period in self._folders.present() if first <= period <= last]
 
     def _refusal_report(self, load_id: str) -> Location:
         return self.location / "_refused" / load_id
 
-    def _scan(self, periods: Collection[date]) -> DataFrame:
-        """The stored form of these periods, which must exist. Other folders are not even listed."""
-        types = {**self._stored_types, "period": "date"}
-        if not periods:
-            return no_rows(self._spark, types)
-        reader = self._spark.read.schema(to_ddl(types)).option("basePath", self.location.path)
-        return reader.parquet(*(self._folder(period).path for period in sorted(periods)))
-
-    def _shown(self, rows: DataFrame, hidden: bool) -> DataFrame:
-        return rows.selectExpr(*(self._stored_types if hidden else self.spec.columns))
-
     def _stored_form(self, rows: DataFrame, load_id: str | None) -> DataFrame:
         stamped = rows.withColumn("load_id", F.lit(load_id))
         return coerced(stamped, self._stored_types).withColumn("period", self._period())
@@ -198,8 +174,7 @@ class Table:
     def _admit(self, rows: DataFrame, load_id: str) -> _Load:
         """Compute incoming rows once, and set aside and report those that the table cannot take."""
         self.create()
-        time = self.spec.time_column
-        instant = f"unix_micros({time if time and not self.spec.is_dated else 'timestamp(NULL)'})"
+        instant = self.spec.time_column if self.spec.time_column and not self.spec.is_dated else "timestamp(NULL)"
         known = rows.selectExpr(*(name for name in rows.columns if name in self._stored_types))
         checked, seen = materialize_measured(
             with_refusal(known, self.spec).withColumn("period", self._period()),
@@ -207,14 +182,14 @@ class Table:
             refused=F.expr("count(refusal)"),
             size=total_bytes(known),
             periods=_periods_where("refusal IS NULL"),
-            first=F.expr(f"min({instant})"),
-            last=F.expr(f"max({instant})"),
+            first=F.expr(f"unix_micros(min({instant}))"),
+            last=F.expr(f"unix_micros(max({instant}))"),
         )
         report = self._refusal_report(load_id)
         if seen["refused"] or report.exists():
-            checked.where("refusal IS NOT NULL").hint("rebalance").write.mode("overwrite").parquet(report.path)
+            checked.where("refusal IS NOT NULL").hint("rebalance").write.mode("overwrite").parquet(report.claim().path)
             log.warning("%s: refused %d rows, see %s", self.spec.name, seen["refused"], report.path)
-        span = f"{time} >= timestamp_micros({seen['first']}) AND {time} <= timestamp_micros({seen['last']})"
+        span = f"{instant} >= timestamp_micros({seen['first']}) AND {instant} <= timestamp_micros({seen['last']})"
         return _Load(
             self._stored_form(checked.where("refusal IS NULL"), load_id),
             seen["accepted"],
@@ -241,58 +216,28 @@ class Table:
             return merged.where(f"dirty AND period IN ({days})").drop("outcome", "dirty")
 
         if grown := _dates(seen["grown"]) - altered:
-            _append(_laid_out(changes(grown), load.size), self.location)
+            self._folders.append(laid_out(changes(grown), load.size))
         if altered:
-            stale, size = merged.where(overwrites).select(*key), self._size(altered)
             few_stale = fits_broadcast(self._spark, seen["stale_size"])
-            kept = self._scan(altered).join(stale.hint("broadcast" if few_stale else "merge"), key, "left_anti")
-            if few_stale and size > _SMALL_WRITE_BYTES:
+            stale = merged.where(overwrites).select(*key).hint("broadcast" if few_stale else "merge")
+            kept, size = self._folders.scan(altered).join(stale, key, "left_anti"), self._folders.size(altered)
+            if few_stale and not is_small_write(size):
                 # The kept rows go from their old files straight into new ones, without a shuffle.
-                self._rewrite(kept.unionByName(_laid_out(changes(altered), load.size)))
+                self._folders.overwrite(kept.unionByName(laid_out(changes(altered), load.size)))
             else:
-                self._rewrite(_laid_out(kept.unionByName(changes(altered)), load.size + size))
+                self._folders.overwrite(laid_out(kept.unionByName(changes(altered)), load.size + size))
         return merged, Counter({outcome: seen[outcome] for outcome in OUTCOMES})
 
     def _counterparts(self, load: _Load) -> DataFrame:
-        """The stored rows that may share a key with a load. A small load picks them without a shuffle."""
-        nearby = self._scan(load.periods & self._periods()).where(load.in_time_span)
+        """The stored rows that may share a key with a load.
+
+        A load that is small enough to broadcast picks them without a shuffle, and finds one per row at most.
+        """
+        nearby = self._folders.scan(load.periods).where(load.in_time_span)
         if fits_broadcast(self._spark, load.size):
             return F.broadcast(nearby.join(F.broadcast(load.rows), list(self.spec.key), "left_semi"))
         return nearby.hint("merge")
 
-    def _rewrite(self, periods: DataFrame) -> None:
-        """Replace whole periods by their new content.
-
-        An overwrite drops a period's old files just before it moves the new ones in. The new content
-        is therefore written to a draft first, from which ``create`` can finish after a failure.
-        """
-        with self._rewrites.new() as draft:
-            _append(periods, draft)
-        self._publish(draft)
-
-    def _publish(self, draft: Location) -> None:
-        rows = self._spark.read.schema(to_ddl({**self._stored_types, "period": "date"})).parquet(draft.path)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("period").parquet(self.location.path)
-        self._rewrites.retire(draft)
-
-
-def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in types.items())
-    return spark.range(0).selectExpr(*nulls).where("false")
-
-
-def _laid_out(rows: DataFrame, size: int) -> DataFrame:
-    """Arrange about ``size`` bytes so that a large period is split over many tasks and a small one gets one file."""
-    if size <= _SMALL_WRITE_BYTES:
-        return rows.repartition(_SMALL_WRITE_TASKS, "period")
-    return rows.hint("rebalance", "period")
-
-
-def _append(rows: DataFrame, folder: Location) -> None:
-    rows.write.mode("append").partitionBy("period").parquet(folder.path)
-
 
 def _literal(day: date) -> Column:
     return F.expr(f"DATE '{day}'")

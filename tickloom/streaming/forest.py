@@ -8,7 +8,8 @@ from tickloom.models import anomaly_forest
 from tickloom.operators.features import INTRADAY, SORT_SPAN, intraday_features
 from tickloom.plans.reuse import materialize
 from tickloom.schemas import to_ddl
-from tickloom.sources.tables import Table, no_rows
+from tickloom.sources.periods import no_rows
+from tickloom.sources.tables import Table
 from tickloom.streaming.runner import Batch, Progress, start_batches
 
 _LAST_WINDOW = {"symbol": "string", "window_start": "timestamp", "avg_volume": "bigint"}
