@@ -10,7 +10,7 @@ from tickloom.jobs import history, maintenance, summaries, workflows
 from tickloom.jobs.app_tables import init_app_tables
 from tickloom.jobs.dashboard import Dashboard
 from tickloom.operators.monitoring import profile_tables
-from tickloom.queries import tables_sql, workflows_sql
+from tickloom.queries import feeds_sql, tables_sql, workflows_sql
 from tickloom.queries.catalog import all_queries
 from tickloom.queries.dataset import AS_OF, message_stream, read, sandbox
 from tickloom.schemas import (
@@ -24,6 +24,7 @@ from tickloom.schemas import (
     VENDOR_QUOTES,
     WEEKLY_SUMMARY,
 )
+from tickloom.sources.jdbc import Database
 from tickloom.sources.topics import FolderTopic
 
 
@@ -121,8 +122,8 @@ def test_the_market_workflow_ends_the_same_if_every_stage_fails_once(spark, odd_
     workflows.run_daily_market(warehouse, *feeds, AS_OF)
     profile = profile_tables({spec: warehouse.read(spec) for spec in (*MARKET_TABLES, WEEKLY_SUMMARY)})
     assert_same_rows(profile, run_sql(workflows_sql.TABLES_AFTER_MARKET_RUN, odd_dir))
-    published = values(FolderTopic(warehouse.root / "topics" / "quotes").read(), "seq")
-    assert len(published) == len(set(published)) > 0
+    published = FolderTopic(warehouse.root / "topics" / "quotes").read()
+    assert published.count() == run_sql(feeds_sql.PUBLISHED_QUOTES, odd_dir).num_rows
 
 
 def test_the_nightly_workflow_stops_at_a_failure_and_backs_up_the_merged_bars(spark, odd_dir, folder, monkeypatch):
@@ -146,11 +147,14 @@ def test_from_messages_to_a_restored_warehouse_on_the_command_line(spark, odd_di
     command(f"ingest-ticks {first} --source {odd_dir}/tick_messages.parquet", capsys)
     assert "inserted" in command(f"summarize {first} {now}", capsys)
     assert "summary_20240315_150000.csv" in command(f"export-extracts {first} {now} --folder {tmp_path}/bi", capsys)
+    database = Database.embedded(spark, "command_line")
+    command(f"sync-database {first} {now} --url {database.url} --table daily_summary", capsys)
     command(f"purge {first} {now} --keep stock_raw_data=1", capsys)
     command(f"back-up {first} {now} --backups {tmp_path}/backups", capsys)
     command(f"restore {warehouse.root.path} {now} --backups {tmp_path}/backups", capsys)
     assert values(warehouse.read(RAW_TICKS), "event_time")[0] >= AS_OF - timedelta(days=1)
     assert set(values(warehouse.read(DAILY_SUMMARY), "trade_date")) == {at().date()}
+    assert_same_rows(database.read_recent(DAILY_SUMMARY, AS_OF), warehouse.read(DAILY_SUMMARY))
 
 
 def test_queries_can_be_listed_and_shown(spark, odd_dir, capsys):

@@ -1,5 +1,8 @@
 """Streams over several batches, with late ticks, restarts and batches that are delivered twice."""
 
+import signal
+import threading
+import time
 from datetime import UTC, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -146,7 +149,7 @@ def test_ticks_from_the_ends_of_the_calendar_fail_no_batch(spark, folder, wareho
     east, west = timezone(timedelta(hours=5)), timezone(timedelta(hours=-5))
     times = [datetime.min.replace(tzinfo=east), datetime(1582, 10, 10, tzinfo=east), datetime.max.replace(tzinfo=west)]
     for price in (1, 2):
-        arrivals = [message(10 * price + step, time, price) | {"arrived_at": at()} for step, time in enumerate(times)]
+        arrivals = [message(10 * price + step, edge, price) | {"arrived_at": at()} for step, edge in enumerate(times)]
         topic.deliver(messages_of(spark, *arrivals))
         ingest.run_tick_ingest(topic.stream(), warehouse.table(RAW_TICKS), folder / "rejects", progress)
     assert values(warehouse.read(RAW_TICKS), "price") == [2, 2, 2]
@@ -188,3 +191,24 @@ def test_one_failing_stream_stops_the_others(spark, folder, topic):
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
         wait(healthy, start_batches(topic.stream(), lambda batch: 1 / batch.number, progress / "failing"))
     assert not healthy.isActive
+
+
+def test_a_signal_lets_the_batch_in_hand_finish(spark, topic, folder):
+    events, waiting = [], threading.Event()
+
+    def slow_sink(batch) -> None:
+        waiting.wait(60)
+        signal.raise_signal(signal.SIGTERM)
+        time.sleep(1)
+        events.append(batch.rows.count())
+
+    topic.deliver(messages_of(spark, message(1, at(), 1.0)))
+    before = signal.signal(signal.SIGTERM, lambda number, frame: events.append("handler"))
+    try:
+        stream = start_batches(topic.stream(), slow_sink, Progress(folder / "checkpoint", timedelta(seconds=3)))
+        with pytest.raises(InterruptedError):
+            wait(stream, meanwhile=waiting.set)
+    finally:
+        signal.signal(signal.SIGTERM, before)
+    assert events == [1, "handler"]
+    assert (folder / "checkpoint" / "commits" / "0").exists()

@@ -258,7 +258,7 @@ def export_extracts(warehouse, args):
     return {name: target.path for name, target in written.items()}
 
 
-@_job("--as-of", "--url", "--table", "--days")
+@_job("--as-of", "--url", "--credentials", "--table", "--days")
 def sync_database(warehouse, args):
     """Upsert a table's recent rows into a relational database."""
     spec = schemas.TABLES[args.table]
@@ -336,6 +336,6 @@ def run(args: argparse.Namespace) -> None:
 def main() -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    # Leaving by an exception lets running streams finish their batch.
+    # Leaving by an exception lets a stopped job finish its last write.
     signal.signal(signal.SIGTERM, lambda number, frame: sys.exit(128 + number))
     run(build_parser().parse_args())

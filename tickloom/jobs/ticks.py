@@ -24,11 +24,10 @@ RESULT_TOPICS = {"processed-data": window_stats, "anomalies": zscore_anomalies}
 
 
 def collect_quotes(responses: DataFrame, topic: Topic, failures: Location) -> None:
-    """Publish one tick message per good fetch, positioned by ``fetch_id``, and report the failed fetches."""
+    """Publish one tick message per good fetch, identified by ``fetch_id``, and report the failed fetches."""
     fetches = materialize(check_quotes(responses))
     write_report(failed(fetches).select("fetch_id", "symbol", "event_time", "failure"), failures, "failed fetches")
-    envelope = (F.expr("fetch_id AS seq"), F.expr("event_time AS arrived_at"), tick_message().alias("payload"))
-    topic.publish(passed(fetches).select(*envelope))
+    topic.publish(passed(fetches).select(F.expr("fetch_id AS message_id"), tick_message().alias("payload")))
 
 
 def publish_ticks(ticks: DataFrame, topic: Topic) -> None:
@@ -51,10 +50,8 @@ def merge_messages(messages: DataFrame, ticks: Table) -> DataFrame:
 
     Returns each key's stored row with its ``seq``, its number of ``writes`` and the ``outcome``.
     """
-    key = list(ticks.spec.key)
-    winners = materialize(latest_ticks(accepted(validate_ticks(messages)).distinct()))
-    merged = ticks.upsert_reporting(winners, "ingest", when=LATER_MESSAGE)
-    return merged.join(winners.select(*key, "writes"), key)
+    winners = latest_ticks(accepted(validate_ticks(messages.select("seq", "payload"))).distinct())
+    return ticks.upsert_reporting(winners, "ingest", when=LATER_MESSAGE, notes=["writes"])
 
 
 def report_rejects(validated: DataFrame, folder: Location) -> None:

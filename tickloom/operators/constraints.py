@@ -33,11 +33,11 @@ def with_refusal(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def coerced(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def coerced(rows: DataFrame, types: Mapping[str, str], *untouched: str) -> DataFrame:
     """Rows that ``with_refusal`` passed, cast to these column types. A column that they lack is null."""
     given = set(rows.columns)
     casts = (f"try_cast({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
-    return rows.selectExpr(*casts)
+    return rows.selectExpr(*casts, *untouched)
 
 
 def count_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:

@@ -19,9 +19,10 @@ def merged_rows(
 
     A stored row takes the columns in ``replace`` (by default all) if ``when`` holds, an SQL condition on
     ``old`` and ``new``. ``outcome`` tells what happens to the ``visible`` columns, null equalling null.
-    ``dirty`` tells whether anything at all has to be written.
+    ``dirty`` tells whether anything at all has to be written. Columns that only ``incoming`` has pass through.
     """
-    values = [name for name in incoming.columns if name not in key]
+    values = [name for name in stored.columns if name not in key]
+    passed_on = [name for name in incoming.columns if name not in values]
     row = f"struct({', '.join(values)})"
 
     def chosen(name: str) -> str:
@@ -32,9 +33,9 @@ def merged_rows(
         return " OR ".join(f"NOT {name} <=> old.{name}" for name in names)
 
     return (
-        incoming.selectExpr(*key, f"{row} AS new")
+        incoming.selectExpr(*passed_on, f"{row} AS new")
         .join(stored.selectExpr(*key, f"{row} AS old"), list(key), "left")
-        .selectExpr(*key, "old", *map(chosen, values))
+        .selectExpr(*passed_on, "old", *map(chosen, values))
         .selectExpr(
             *incoming.columns,
             f"""CASE

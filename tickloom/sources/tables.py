@@ -127,10 +127,15 @@ class Table:
             self._folders.append(laid_out(load.rows, load.size))
         return Counter(inserted=load.count)
 
-    def upsert_reporting(self, rows: DataFrame, load_id: str, when: str = "true") -> DataFrame:
-        """``upsert``, returning each merged row as it is now stored, with its ``outcome``."""
-        merged, _ = self._merge(self._admit(rows, load_id), None, when)
-        return merged.selectExpr(*self.spec.columns, *self.spec.hidden, "outcome")
+    def upsert_reporting(
+        self, rows: DataFrame, load_id: str, when: str = "true", notes: Sequence[str] = ()
+    ) -> DataFrame:
+        """``upsert``, returning each merged row as it is now stored, with its ``outcome``.
+
+        ``notes`` are further columns of ``rows`` that are not stored but appear in the result.
+        """
+        merged, _ = self._merge(self._admit(rows, load_id, notes), None, when)
+        return merged.selectExpr(*self.spec.columns, *self.spec.hidden, *notes, "outcome")
 
     def delete_before(self, cutoff: datetime) -> int:
         """Delete the rows strictly before ``cutoff`` and count them. Rows without a time stay.
@@ -167,15 +172,15 @@ class Table:
     def _refusal_report(self, load_id: str) -> Location:
         return self.location / "_refused" / load_id
 
-    def _stored_form(self, rows: DataFrame, load_id: str | None) -> DataFrame:
+    def _stored_form(self, rows: DataFrame, load_id: str | None, notes: Sequence[str] = ()) -> DataFrame:
         stamped = rows.withColumn("load_id", F.lit(load_id))
-        return coerced(stamped, self._stored_types).withColumn("period", self._period())
+        return coerced(stamped, self._stored_types, *notes).withColumn("period", self._period())
 
-    def _admit(self, rows: DataFrame, load_id: str) -> _Load:
+    def _admit(self, rows: DataFrame, load_id: str, notes: Sequence[str] = ()) -> _Load:
         """Compute incoming rows once, and set aside and report those that the table cannot take."""
         self.create()
         instant = self.spec.time_column if self.spec.time_column and not self.spec.is_dated else "timestamp(NULL)"
-        known = rows.selectExpr(*(name for name in rows.columns if name in self._stored_types))
+        known = rows.selectExpr(*(name for name in rows.columns if name in self._stored_types), *notes)
         checked, seen = materialize_measured(
             with_refusal(known, self.spec).withColumn("period", self._period()),
             accepted=F.expr("count_if(refusal IS NULL)"),
@@ -191,7 +196,7 @@ class Table:
             log.warning("%s: refused %d rows, see %s", self.spec.name, seen["refused"], report.path)
         span = f"{instant} >= timestamp_micros({seen['first']}) AND {instant} <= timestamp_micros({seen['last']})"
         return _Load(
-            self._stored_form(checked.where("refusal IS NULL"), load_id),
+            self._stored_form(checked.where("refusal IS NULL"), load_id, notes),
             seen["accepted"],
             seen["size"],
             _dates(seen["periods"]),
@@ -213,7 +218,7 @@ class Table:
 
         def changes(periods: Collection[date]) -> DataFrame:
             days = ", ".join(f"DATE '{period}'" for period in periods)
-            return merged.where(f"dirty AND period IN ({days})").drop("outcome", "dirty")
+            return merged.where(f"dirty AND period IN ({days})").selectExpr(*self._stored_types, "period")
 
         if grown := _dates(seen["grown"]) - altered:
             self._folders.append(laid_out(changes(grown), load.size))

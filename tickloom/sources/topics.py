@@ -14,9 +14,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.schemas import MESSAGES, TableSpec
+from tickloom.schemas import MESSAGES, TableSpec, to_ddl
 from tickloom.sources.files import Location
+from tickloom.sources.periods import no_rows
 
+_STORED_ENVELOPE = {**MESSAGES.columns, "message_id": "bigint"}
 # A Kafka position packs the offset above this many bits of partition number.
 _PARTITION_BITS = 16
 
@@ -37,34 +39,38 @@ class FolderTopic:
     batch_bytes: int | None = None
 
     def read(self) -> DataFrame:
-        return self.location.spark.read.schema(MESSAGES.ddl).parquet(self.location.path, recursiveFileLookup=True)
+        return self._held().drop("message_id")
 
     def stream(self) -> DataFrame:
         return stream_files(self.location, MESSAGES, self.batch_bytes)
 
     def publish(self, messages: DataFrame) -> None:
-        """Messages that bring their own ``seq`` and ``arrived_at`` are published once, however often sent.
+        """Messages arrive now and are numbered after the last one in the folder, by one publisher at a time.
 
-        Others arrive now, and are numbered after the last message in the folder.
+        If they have a ``message_id``, they are numbered in its order, and each id is published only once.
         """
-        self.location.make_folder()
-        held = self.read()
-        if "seq" in messages.columns:
-            fresh = messages.join(held, "seq", "left_anti") if held.inputFiles() else messages
-        else:
-            last = held.selectExpr("coalesce(max(seq), 0)").first()[0] if held.inputFiles() else 0
-            fresh = messages.selectExpr(
-                "payload", f"{last + 1}L + monotonically_increasing_id() AS seq", "current_timestamp() AS arrived_at"
-            )
-        self.deliver(fresh)
+        held = self._held() if self.location.children() else no_rows(self.location.spark, _STORED_ENVELOPE)
+        (last,) = held.selectExpr("coalesce(max(seq), 0)").first()
+        if "message_id" in messages.columns:
+            messages = messages.join(held, "message_id", "left_anti").orderBy("message_id")
+        envelope = {
+            "seq": F.monotonically_increasing_id() + (last + 1),
+            "arrived_at": F.current_timestamp(),
+            "payload": F.expr("binary(payload)"),
+        }
+        self.deliver(messages.withColumns(envelope))
 
     def deliver(self, envelopes: DataFrame) -> None:
         """Add envelopes as they are. They appear all at once, so a running stream never takes half of them."""
         name = f"delivery-{uuid4().hex}"
         hidden = self.location / f"_{name}"
-        envelopes.selectExpr("seq", "arrived_at", "binary(payload) AS payload").write.parquet(hidden.path)
+        envelopes.write.parquet(hidden.path)
         hidden.rename(name)
 
+    def _held(self) -> DataFrame:
+        reader = self.location.spark.read.schema(to_ddl(_STORED_ENVELOPE))
+        return reader.parquet(self.location.path, recursiveFileLookup=True)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -4,6 +4,7 @@ None of them keeps stream state. Their tables are keyed, which is what makes rep
 batch boundaries and restarts harmless.
 """
 
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from tickloom.schemas import LIVE_BARS, LIVE_INTRADAY_BARS, TICK_LOG
 from tickloom.sources.files import Drafts, Location
 from tickloom.sources.tables import Table
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import Batch, Progress, start_batches, stop
+from tickloom.streaming.runner import Batch, Progress, start_batches, wait
 
 MERGE_EVERY = timedelta(minutes=5)
 INTRADAY_BAR = timedelta(minutes=10)
@@ -64,12 +65,16 @@ def run_tick_ingest(
             for draft in drafts:
                 staged.retire(draft)
 
-    stream = start_batches(validated, stage, progress)
-    try:
-        while not stream.awaitTermination(merge_every.total_seconds()):
+    def merge_when_due() -> None:
+        nonlocal last_merge
+        if time.monotonic() - last_merge >= merge_every.total_seconds():
             merge()
+            last_merge = time.monotonic()
+
+    last_merge = time.monotonic()
+    try:
+        wait(start_batches(validated, stage, progress), meanwhile=merge_when_due)
     finally:
-        stop(stream)
         merge()
 
 

@@ -1,7 +1,10 @@
 """Starting, awaiting and stopping streams."""
 
+import signal
+import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Self
@@ -80,14 +83,19 @@ def start_files(stream: DataFrame, folder: Location, progress: Progress) -> Stre
     return _start(stream.writeStream.format("parquet").option("path", folder.path), progress)
 
 
-def wait(*queries: StreamingQuery) -> None:
-    """Block until all streams have ended. If one fails or the wait is interrupted, stop the others."""
-    try:
-        pending = queries
-        while pending:
-            pending = [query for query in pending if not query.awaitTermination(_POLL_SECONDS)]
-    finally:
-        stop(*queries)
+def wait(*queries: StreamingQuery, meanwhile: Callable[[], object] = lambda: None) -> None:
+    """Block until all streams have ended, calling ``meanwhile`` every so often.
+
+    If one fails, or the process is asked to end, the others first finish their batches and stop.
+    """
+    with _signals_held_back() as signalled:
+        try:
+            pending = queries
+            while pending and not signalled:
+                meanwhile()
+                pending = [query for query in pending if not query.awaitTermination(_POLL_SECONDS)]
+        finally:
+            stop(*queries)
 
 
 def stop(*queries: StreamingQuery, grace: timedelta = _GRACE) -> None:
@@ -105,3 +113,22 @@ def _start(writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
     defaults = SINGLE_PROCESS_SETTINGS if is_single_process(spark) else CLUSTER_SETTINGS
     with settings_applied(spark, unless_set(spark, defaults)):
         return writer.option("checkpointLocation", progress.checkpoint.path).trigger(**pace).start()
+
+
+@contextmanager
+def _signals_held_back() -> Iterator[list[int]]:
+    """Collect requests to end the process, and pass them on after the block.
+
+    A handler that raised in the middle of a call into the JVM would leave no way to stop the streams in order.
+    """
+    received: list[int] = []
+    numbers = (signal.SIGINT, signal.SIGTERM) if threading.current_thread() is threading.main_thread() else ()
+    handlers = {number: signal.signal(number, lambda caught, frame: received.append(caught)) for number in numbers}
+    try:
+        yield received
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler or signal.SIG_DFL)
+    if received:
+        signal.raise_signal(received[0])
+        raise InterruptedError("the streams were stopped by a signal")
