@@ -37,6 +37,16 @@ def test_lanes_split_hot_keys_and_null_keys_evenly(skewed):
     assert {key for key, lane in sizes if lane} == {0, None}
 
 
+def test_lanes_stay_narrow_when_hot_keys_are_too_many_to_broadcast(spark, skewed, monkeypatch):
+    monkeypatch.setattr("tickloom.plans.skew.MAX_HOT_KEYS", 3)
+    monkeypatch.setattr("tickloom.plans.skew.ROWS_PER_LANE", 1)
+    keyed = skewed.dropna()
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = Counter(values(Lanes.measure(keyed, ["key"], 10).scatter(keyed), "key", "lane"))
+    assert sizes.total() == 2000
+    assert max(sizes.values()) < 25
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_beyond_the_broadcast_limit_is_shuffled_in_lanes(spark, skewed, how, monkeypatch, plan_of):
     lookup = spark.range(40).selectExpr("id % 20 AS key", "string(id) AS label")

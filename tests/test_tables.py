@@ -57,6 +57,19 @@ def test_a_folder_with_other_content_is_never_taken_over(spark, folder, ticks):
     assert ticks.read().count() == 4
 
 
+def test_a_copy_can_be_retried_but_never_undoes_later_writes(spark, folder, warehouse):
+    source, table = folder / "export", warehouse.table(RAW_TICKS)
+    daily_ticks(spark, {0: 1.0, 1: 2.0}).write.parquet(source.path)
+    table.copy_from(source)
+    # Leave the table as a copy would that died while moving its files in.
+    Path(table.location.path, "_copy_finished").unlink()
+    min(data_files(table)).unlink()
+    table.copy_from(source)
+    table.upsert(daily_ticks(spark, {1: 5.0}), "later")
+    table.copy_from(source)
+    assert values(table.read(), "price") == [1.0, 5.0]
+
+
 def test_a_time_range_reads_only_its_periods(ticks):
     day = ticks.read(at(days=1), at(days=1.25))
     assert values(day, "price") == [2.0]

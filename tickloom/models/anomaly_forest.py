@@ -88,7 +88,7 @@ def score(rows: DataFrame, models: DataFrame, group_rows: int = GROUP_ROWS) -> D
     lanes that each get a copy of its model.
     """
     lanes = Lanes.measure(rows, MODEL_KEY, group_rows)
-    tasks = task_count(rows.sparkSession, lanes.total_rows, _ROWS_PER_TASK)
+    tasks = task_count(rows.sparkSession, lanes.sizes.total, _ROWS_PER_TASK)
     schema = f"{rows.schema.toNullable().toDDL()}, isolation_score double, threshold double, training_rows bigint"
     return (
         _grouped(lanes.scatter(rows), tasks, "lane")

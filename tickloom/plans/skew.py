@@ -1,6 +1,5 @@
 """Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
-import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,62 +11,74 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from tickloom.plans.reuse import materialize_measured
 
-ROWS_PER_LANE = 1_000_000
+ROWS_PER_LANE = 100_000
+# The most hot keys that are ever broadcast without weighing them first.
 MAX_HOT_KEYS = 250_000
 
 
 @dataclass(frozen=True)
-class Lanes:
-    """A split of each hot key into lanes of about equal size. Other keys have the single lane 0."""
+class KeySizes:
+    """How many rows each key has, in column ``size`` of ``rows``, with the sum and the maximum of those numbers."""
 
+    rows: DataFrame
     keys: Sequence[str]
-    total_rows: int
-    hot: DataFrame | None
+    size: str
+    total: int
+    largest: int
 
     @classmethod
-    def plan(cls, sizes: DataFrame, keys: Sequence[str], size: str, total: int, largest: int, per_lane: int) -> Self:
-        """Split the keys whose ``size`` exceeds ``per_lane``, given the sum and the maximum of sizes.
-
-        Lanes widen with ``total`` so that at most ``MAX_HOT_KEYS`` keys can outgrow one. That is
-        what makes the list of hot keys safe to broadcast.
-        """
-        per_lane = max(per_lane, math.ceil(total / MAX_HOT_KEYS))
-        if largest <= per_lane:
-            return cls(keys, total, None)
-        hot = sizes.where(f"{size} > {per_lane}").selectExpr(
-            *(f"{key} AS hot_{key}" for key in keys), f"int(ceil({size} / {per_lane})) AS lanes"
-        )
-        return cls(keys, total, F.broadcast(hot))
+    def count(cls, rows: DataFrame, keys: Sequence[str], above: int) -> Self:
+        """Count now, and list only the keys that have more than ``above`` rows."""
+        sizes, seen = materialize_measured(rows.groupBy(*keys).count(), f"count > {above}", **size_totals("count"))
+        return cls(sizes, keys, "count", seen["total"], seen["largest"])
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """A split of each hot key into lanes of about ``per_lane`` rows. Other keys have the single lane 0."""
+
+    sizes: KeySizes
+    per_lane: int
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], per_lane: int) -> Self:
-        """Count the rows of each key and ``plan`` accordingly."""
-        sizes, seen = materialize_measured(rows.groupBy(*keys).count(), f"count > {per_lane}", **size_totals("count"))
-        return cls.plan(sizes, keys, "count", seen["total"], seen["largest"], per_lane)
+        return cls(KeySizes.count(rows, keys, per_lane), per_lane)
+
+    @property
+    def has_hot_keys(self) -> bool:
+        return self.sizes.largest > self.per_lane
 
     def counted(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``lanes``, the number of lanes that their key has. Null can be a hot key too."""
-        if self.hot is None:
+        """``rows`` with ``lanes``, the number of lanes that their key has."""
+        if not self.has_hot_keys:
             return rows.withColumn("lanes", F.lit(1))
-        same_key = F.expr(" AND ".join(f"{key} <=> hot_{key}" for key in self.keys))
-        return rows.join(self.hot, same_key, "left").selectExpr(*rows.columns, "coalesce(lanes, 1) AS lanes")
+        keys, size = self.sizes.keys, self.sizes.size
+        hot = self.sizes.rows.where(f"{size} > {self.per_lane}").selectExpr(*keys, f"{size} AS hot_{size}")
+        # Each hot key has more than a lane's rows, so the total bounds their number.
+        if self.sizes.total <= MAX_HOT_KEYS * self.per_lane:
+            renamed = hot.withColumnsRenamed({key: f"hot_{key}" for key in keys})
+            same_key = F.expr(" AND ".join(f"{key} <=> hot_{key}" for key in keys))
+            sized = rows.join(F.broadcast(renamed), same_key, "left")
+        else:
+            sized = join_lookup(rows, hot, keys, "left", size=f"hot_{size}")
+        return sized.selectExpr(*rows.columns, f"coalesce(int(ceil(hot_{size} / {self.per_lane})), 1) AS lanes")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one ``lane``. It depends on the row's values, so a retried task picks the same."""
-        if self.hot is None:
+        if not self.has_hot_keys:
             return rows.withColumn("lane", F.lit(0))
         lane = F.pmod(F.xxhash64(*rows.columns), "lanes").cast("int")
         return self.counted(rows).withColumn("lane", lane).drop("lanes")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every ``lane`` of its key."""
-        if self.hot is None:
+        if not self.has_hot_keys:
             return rows.withColumn("lane", F.lit(0))
         return self.counted(rows).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).drop("lanes")
 
 
 def size_totals(size: str) -> dict[str, Column]:
-    """The aggregates over a column of group sizes that ``Lanes.plan`` needs."""
+    """The aggregates over a column of group sizes that ``KeySizes`` needs."""
     return {"total": F.expr(f"coalesce(sum({size}), 0)"), "largest": F.expr(f"coalesce(max({size}), 0)")}
 
 
@@ -88,9 +99,11 @@ def join_lookup(
     if fits_broadcast(rows.sparkSession, seen["weight"]):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if size:
-        lanes = Lanes.plan(lookup, keys, size, seen["total"], seen["largest"], ROWS_PER_LANE)
+        sizes = KeySizes(lookup, keys, size, seen["total"], seen["largest"])
     else:
-        lanes = Lanes.measure(rows, keys, ROWS_PER_LANE)
+        sizes = KeySizes.count(rows, keys, ROWS_PER_LANE)
+    # A join streams its rows, so lanes may widen until the hot keys are few enough to broadcast.
+    lanes = Lanes(sizes, max(ROWS_PER_LANE, sizes.total // MAX_HOT_KEYS + 1))
     return lanes.scatter(rows).join(lanes.replicate(lookup).hint("merge"), [*keys, "lane"], how).drop("lane")
 
 

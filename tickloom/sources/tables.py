@@ -87,12 +87,20 @@ class Table:
         return self._spark.read.parquet(report.path) if report.exists() else None
 
     def copy_from(self, source: Location) -> None:
-        """Fill an empty table from flat Parquet that already has its form, without checking the rows."""
+        """Fill an empty table from flat Parquet that already has its form, without checking the rows.
+
+        Copying the same source again only completes a copy that failed.
+        """
         self.create()
-        if self._folders.present():
-            raise FileExistsError(f"{self.location.path} already holds rows")
-        rows = self._stored_form(self._spark.read.schema(self.spec.ddl).parquet(source.path), None)
-        self._folders.append(laid_out(rows, source.size()))
+        started, finished = self.location / "_copy_started", self.location / "_copy_finished"
+        has_rows = bool(self._folders.present())
+        if (has_rows and not started.exists()) or started.write_once(source.uri()) != source.uri():
+            raise FileExistsError(f"{self.location.path} has already been filled from elsewhere")
+        if not finished.exists():
+            rows = self._stored_form(self._spark.read.schema(self.spec.ddl).parquet(source.path), None)
+            write = self._folders.overwrite if has_rows else self._folders.append
+            write(laid_out(rows, source.size()))
+            finished.write_once("")
 
     def append(self, rows: DataFrame, load_id: str) -> set[date]:
         """Add rows regardless of any key, and return their periods.
