@@ -13,6 +13,7 @@ from tickloom.schemas import ANOMALIES, DAILY_SUMMARY, MESSAGES
 from tickloom.sources.csv_files import read_csv
 from tickloom.sources.files import Drafts, scratch_folder
 from tickloom.sources.jdbc import Database
+from tickloom.sources.outputs import replace_partition
 from tickloom.sources.topics import FolderTopic, KafkaTopic, chain, kafka_envelopes, open_topic
 
 
@@ -72,6 +73,16 @@ def test_an_export_never_overwrites_someone_elses_file(spark, folder):
     assert theirs.read_text() == "keep"
 
 
+def test_a_failed_replacement_keeps_the_last_edition_and_a_good_one_its_order(spark, folder):
+    partition = folder / "panel=numbers"
+    replace_partition(spark.range(3), partition)
+    with pytest.raises(Exception, match="boom"):
+        replace_partition(spark.range(100).selectExpr("IF(id < 99, id, raise_error('boom')) AS id"), partition)
+    assert values(spark.read.parquet(partition.path), "id") == [0, 1, 2]
+    replace_partition(spark.range(5).orderBy("id", ascending=False), partition)
+    assert [row.id for row in spark.read.parquet(partition.path).collect()] == [4, 3, 2, 1, 0]
+
+
 def test_only_complete_drafts_are_pending_and_only_own_ones_are_removed(folder):
     earlier_run, this_run = Drafts(folder), Drafts(folder)
     with earlier_run.new() as inherited, this_run.new() as own:

@@ -13,6 +13,7 @@ from tickloom.plans.parallel import run_together
 from tickloom.schemas import ANALYTICS, ANOMALIES, DAILY_SUMMARY
 from tickloom.settings import HISTORY_DAYS, LAST_DAY, LAST_WEEK
 from tickloom.sources.files import Location
+from tickloom.sources.outputs import replace_partition
 from tickloom.sources.warehouse import Warehouse
 
 TIMEFRAMES = ("1d", "1w", "1m")
@@ -25,7 +26,7 @@ class Dashboard:
         self._folder = folder
 
     def refresh(self, warehouse: Warehouse, as_of: datetime) -> None:
-        """Write all panels for ``as_of`` in place of the previous ones."""
+        """Write all panels for ``as_of`` in place of the previous ones, which stay readable meanwhile."""
         analytics = warehouse.read(ANALYTICS, as_utc(as_of) - LAST_WEEK)
         anomalies = warehouse.read(ANOMALIES, as_utc(as_of) - LAST_DAY)
         bars = warehouse.read(DAILY_SUMMARY, midnight_before(as_of, HISTORY_DAYS))
@@ -34,8 +35,7 @@ class Dashboard:
             "anomalies": serving.anomaly_cards(serving.top_anomalies_per_symbol(anomalies, as_of)),
             **{_chart_panel(name): serving.chart_series(analytics, bars, name, as_of) for name in TIMEFRAMES},
         }
-        targets = {name: (self._folder / name).claim() for name in panels}
-        writes = [partial(rows.write.parquet, targets[name].path, "overwrite") for name, rows in panels.items()]
+        writes = [partial(replace_partition, rows, self._home(name)) for name, rows in panels.items()]
         run_together(warehouse.spark, writes)
 
     def overview(self) -> DataFrame:
@@ -68,8 +68,11 @@ class Dashboard:
         return rows.fillna(0)
 
     def _panel(self, name: str) -> DataFrame:
-        return self._folder.spark.read.parquet((self._folder / name).path)
+        return self._folder.spark.read.parquet(self._home(name).path)
+
+    def _home(self, panel: str) -> Location:
+        return self._folder / f"panel={panel}"
 
 
 def _chart_panel(timeframe: str) -> str:
-    return f"charts/timeframe={timeframe}"
+    return f"chart_{timeframe}"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_date
-from tickloom.jobs.reports import write_report
 from tickloom.operators.bars import rounded_change
 from tickloom.operators.constraints import with_refusal
 from tickloom.operators.vendor import check_bars, failed, latest_downloads, passed
@@ -14,6 +13,7 @@ from tickloom.plans.parallel import run_together
 from tickloom.plans.reuse import materialize, materialize_measured
 from tickloom.schemas import DAILY_SUMMARY, WEEKLY_SUMMARY
 from tickloom.sources.files import Location
+from tickloom.sources.outputs import write_report
 from tickloom.sources.tables import Table
 from tickloom.sources.warehouse import Warehouse
 

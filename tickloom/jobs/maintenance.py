@@ -5,13 +5,13 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.functions.times import as_utc
 from tickloom.plans.parallel import run_together
 from tickloom.schemas import MARKET_TABLES, TABLES, TableSpec
 from tickloom.settings import RETENTION
 from tickloom.sources.files import Location
+from tickloom.sources.outputs import replace_partition
 from tickloom.sources.warehouse import Warehouse
 
 _COMPLETE = "_COMPLETE"
@@ -32,13 +32,8 @@ def back_up(warehouse: Warehouse, backups: Location, day: date, specs: Iterable[
     """Write a full snapshot of each table for ``day``, in place of any earlier one of that day."""
 
     def write(spec: TableSpec) -> None:
-        rows, snapshot = warehouse.read(spec), _snapshot(backups, spec, day).claim()
-        if (snapshot / _COMPLETE).exists() and not rows.isEmpty():
-            # A dynamic overwrite keeps the earlier snapshot until the new one is fully written.
-            writer = rows.withColumn("snapshot_date", F.lit(day)).write.partitionBy("snapshot_date")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet((backups / spec.name).path)
-        else:
-            rows.write.mode("overwrite").parquet(snapshot.path)
+        snapshot = _snapshot(backups, spec, day)
+        replace_partition(warehouse.read(spec), snapshot)
         (snapshot / _COMPLETE).write_once("")
 
     run_together(warehouse.spark, [partial(write, spec) for spec in specs])

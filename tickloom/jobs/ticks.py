@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.jobs.reports import write_report
 from tickloom.operators.messages import accepted, latest_ticks, row_message, tick_message, validate_ticks
 from tickloom.operators.vendor import check_quotes, failed, passed
 from tickloom.operators.windows import window_stats
@@ -14,6 +13,7 @@ from tickloom.operators.zscores import zscore_anomalies
 from tickloom.plans.parallel import run_together
 from tickloom.plans.reuse import materialize
 from tickloom.sources.files import Location
+from tickloom.sources.outputs import write_report
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic
 

@@ -28,6 +28,10 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._system.makeQualified(self._hadoop_path).getParent().toString())
+
     def uri(self) -> str:
         return self._system.makeQualified(self._hadoop_path).toString().rstrip("/")
 
@@ -60,7 +64,7 @@ class Location:
 
         Every overwrite outside a table goes through here, so a wrong path cannot cost anyone their files.
         """
-        mark = Location(self.spark, f"{self.path.rstrip('/').removesuffix(self.name)}.{self.name}.tickloom")
+        mark = self.parent / f".{self.name}.tickloom"
         if not mark.exists() and self.children():
             raise FileExistsError(f"{self.path} exists and was not written by this library")
         mark.write_once("")
@@ -68,8 +72,8 @@ class Location:
 
     def rename(self, name: str) -> None:
         """Give this file or folder an unused name in the same parent."""
-        target = self._hadoop_path.getParent().suffix(f"/{name}")
-        if self._system.exists(target) or not self._system.rename(self._hadoop_path, target):
+        target = self.parent / name
+        if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {name}")
 
     def read_text(self) -> str:

@@ -131,5 +131,5 @@ def stream_files(location: Location, spec: TableSpec, batch_bytes: int | None =
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes only folders and patterns, so a lone file is named by a pattern.
-    path = location.path.removesuffix(location.name) + f"{{{location.name}}}" if location.is_file() else location.path
-    return reader.parquet(path).select(*spec.columns)
+    source = location.parent / f"{{{location.name}}}" if location.is_file() else location
+    return reader.parquet(source.path).select(*spec.columns)
