@@ -44,7 +44,7 @@ def test_feed_health(spark, dataset):
 
 def test_threshold_profile(spark, dataset):
     scores = f"""
-        SELECT symbol, list(abs(price_z_score)) AS scores, count(*) FILTER (z_top > 4 * z_bottom) AS flagged
+        SELECT symbol, list(abs(price_z_score)) AS scores, count(*) FILTER (beyond_two) AS flagged
         FROM ({ticks_sql.scored_ticks(ticks_sql.STORED_TICKS)}) GROUP BY symbol
     """
     exact = {row["symbol"]: row for row in run_sql(scores, dataset).to_pylist()}

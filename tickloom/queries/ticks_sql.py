@@ -37,10 +37,10 @@ def price_changes(ticks: str) -> str:
 
 
 def scored_ticks(ticks: str, unit: str = "minute") -> str:
-    """Ticks with their z, whose square is exactly ``z_top / z_bottom``."""
+    """Ticks with their z and whether it is ``beyond_two``, decided in integers unless they overflow."""
     return f"""
-        SELECT *, distance * distance * (n - 1) AS z_top, n * spread AS z_bottom,
-            sign(distance) * sqrt(CAST(z_top AS DOUBLE) / CAST(z_bottom AS DOUBLE)) AS price_z_score,
+        SELECT *, distance / sqrt(CAST(spread AS DOUBLE) * n / (n - 1)) AS price_z_score,
+            coalesce(try(distance * distance * (n - 1) > 4 * n * spread), abs(price_z_score) > 2) AS beyond_two,
             10 * abs(price_z_score) AS anomaly_score,
             CASE WHEN distance > 0 THEN 'Price spike' ELSE 'Price drop' END AS anomaly_type
         FROM (
@@ -57,14 +57,14 @@ def scored_ticks(ticks: str, unit: str = "minute") -> str:
 
 
 def anomalous_ticks(ticks: str, unit: str = "minute") -> str:
-    return f"SELECT * FROM ({scored_ticks(ticks, unit)}) WHERE z_top > 4 * z_bottom"
+    return f"SELECT * FROM ({scored_ticks(ticks, unit)}) WHERE beyond_two"
 
 
 def worst_ticks(ticks: str) -> str:
     return f"""
         SELECT window_start, window_end, symbol, event_time, price, price_z_score, anomaly_score, anomaly_type
         FROM ({anomalous_ticks(ticks)})
-        QUALIFY row_number() OVER (PARTITION BY symbol, window_start ORDER BY z_top DESC, event_time, seq) = 1
+        QUALIFY row_number() OVER (PARTITION BY symbol, window_start ORDER BY abs(distance) DESC, event_time, seq) = 1
     """
 
 

@@ -18,6 +18,8 @@ from tickloom.schemas import MESSAGES, TableSpec, to_ddl
 from tickloom.sources.files import Location
 from tickloom.sources.periods import no_rows
 
+KAFKA_FORMAT = "kafka"
+
 _STORED_ENVELOPE = {**MESSAGES.columns, "message_id": "bigint"}
 # A Kafka position packs the offset above this many bits of partition number.
 _PARTITION_BITS = 16
@@ -87,10 +89,10 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "latest", **self._connection()}
-        return kafka_envelopes(self.spark.readStream.format("kafka").options(**options).load())
+        return kafka_envelopes(self.spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
-        writer = messages.selectExpr("payload AS value").write.format("kafka")
+        writer = messages.selectExpr("payload AS value").write.format(KAFKA_FORMAT).mode("append")
         writer.options(topic=self.name, **self._connection()).save()
 
     def _connection(self) -> dict[str, str]:
