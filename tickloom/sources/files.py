@@ -164,3 +164,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     folder = (shared_folder(spark) / f"{label}-{uuid4().hex}").make_folder()
     folder._system.deleteOnExit(folder._hadoop_path)
     return folder
+
+
+@contextmanager
+def work_folder(spark: SparkSession, label: str) -> Iterator[Location]:
+    """A new folder in the shared one, which is removed after the block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        folder._system.delete(folder._hadoop_path, True)
