@@ -32,13 +32,25 @@ def attach(rows: DataFrame, findings: DataFrame) -> DataFrame:
     return rows.join(found.hint("merge"), same_row, "left").drop(*(f"found_{key}" for key in ROW_KEY))
 
 
-def boxed(docs: DataFrame) -> DataFrame:
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``ROW_KEY`` is not in ``unwanted``."""
+    return join_lookup(_boxed(docs), _keys(unwanted), ["key"], "left_anti").select("row.*")
+
+
+def distinct_without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Like ``without``, but with one row of each ``ROW_KEY``: the first when the other columns are read as JSON."""
+    tie_break = F.to_json(F.col("row").withField("text", F.isnull("row.text")))
+    # Each task passes on only its first row of a key, and the join reuses this shuffle.
+    place = F.row_number().over(Window.partitionBy("key").orderBy(tie_break))
+    untied = _boxed(docs).withColumn("place", place).where("place = 1")
+    return untied.join(_keys(unwanted), "key", "left_anti").select("row.*")
+
+
+def _boxed(docs: DataFrame) -> DataFrame:
     """Each ``row`` as a struct beside its ``key``, where none of its columns can clash with a working one."""
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash"))
     return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``ROW_KEY`` is not in ``unwanted``."""
-    keys = unwanted.select(F.struct(*ROW_KEY).alias("key")).distinct()
-    return join_lookup(boxed(docs), keys, ["key"], "left_anti").select("row.*")
+def _keys(rows: DataFrame) -> DataFrame:
+    return rows.select(F.struct(*ROW_KEY).alias("key")).distinct()

@@ -9,13 +9,12 @@ Digests only route texts. Every stage compares the texts in full, so a collision
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import list_column, run_bounds, text_chunks
-from tickloom.llm.corpus import ROW_KEY, boxed, texts
+from tickloom.llm.corpus import distinct_without, texts
 from tickloom.llm.storage import stored
 
 SALTS = 256
@@ -51,13 +50,8 @@ def copy_groups(docs: DataFrame, salts: int = SALTS, digest: Callable[[Column],
 
 
 def drop_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """The rows that ``copy_groups`` keeps, with all their columns. Rows tied on id and text are ranked as JSON."""
-    losers = copy_groups(docs, salts).where("NOT doc_id <=> keep_id").select(F.struct(*ROW_KEY).alias("key"))
-    tie_break = F.to_json(F.col("row").withField("text", F.isnull("row.text")))
-    # Each task passes on only its first row of a key, and the join reuses this shuffle.
-    place = F.row_number().over(Window.partitionBy("key").orderBy(tie_break))
-    untied = boxed(docs).withColumn("place", place).where("place = 1")
-    return untied.join(losers.distinct(), "key", "left_anti").select("row.*")
+    """The rows that ``copy_groups`` keeps, with all their columns."""
+    return distinct_without(docs, copy_groups(docs, salts).where("NOT doc_id <=> keep_id"))
 
 
 def _combine_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

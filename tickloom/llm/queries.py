@@ -1,12 +1,19 @@
 """The corpus operators as ready-made queries over a dataset folder, with digests in place of long outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm import language_model, toxicity
+from tickloom.llm.decontamination import benchmark_overlap
 from tickloom.llm.exact_dedup import copy_groups
+from tickloom.llm.jaccard_join import similarity_classes
+from tickloom.llm.piece_encoding import encode
+from tickloom.llm.pieces import Vocabulary
 from tickloom.llm.sharding import write_shards
 from tickloom.llm.substring_dedup import remove_repeated_passages
 from tickloom.llm.suffix_dedup import remove_seen_bytes
+from tickloom.llm.warc import WebArchive
+from tickloom.queries.dataset import AS_OF
 from tickloom.sources.files import scratch_folder
 
 
@@ -14,6 +21,41 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a row's id falls in one of ``folds`` fixed shares. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model that has learned from four fifths of them."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(1, 5)
+    scores = language_model.train(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's four best SentencePiece segmentations, and whether the best decodes to the text."""
+    return encode(read(spark, data_dir, "documents"), Vocabulary.load(model_path))
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies, linked where nine tenths of their 3-word shingles agree."""
+    classes = similarity_classes(read(spark, data_dir, "documents"), shingle_words=3, percent=90)
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word quotes from the benchmark; a twentieth contaminates it."""
+    return benchmark_overlap(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its identical copies: that with the largest id."""
     groups = copy_groups(read(spark, data_dir, "documents"))
@@ -34,6 +76,21 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labels of three quarters of them."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(2, 4)
+    model = toxicity.train(docs, read(spark, data_dir, "labels").where(~held_out))
+    scores = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages as written to WARC files, found again through the capture index and read back."""
+    pages = read(spark, data_dir, "pages")
+    records = WebArchive.write(pages, scratch_folder(spark, "archive").path, AS_OF).fetch(pages)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 35 words that occur more than once."""
     cut = remove_repeated_passages(read(spark, data_dir, "documents"), window=35)
