@@ -10,6 +10,7 @@ one word. So in every context the probabilities sum to one, however large the vo
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import log10
 from typing import Self
 
@@ -33,6 +34,8 @@ FREQUENT_WORDS = 1 << 18
 _SMOOTHING = 0.5
 _ENDINGS = 512
 _END, _RARE, _FIRST_ENDING, _FIRST_WORD = 0, 1, 2, 2 + _ENDINGS
+# The frequent words are chosen from a histogram of the counts, which spares sorting the vocabulary.
+_BANDS_PER_DOUBLING = 16
 _COUNTING_BYTES = 8 << 20
 _PARTLY_SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, log_symbols double, rare array<binary>"
 
@@ -51,9 +54,10 @@ class Lexicon:
     masses: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, ends: int, total_mass: float, frequent_words: int, symbol_words: int) -> Self:
-        ranked = counts.where("length(word) > 0").orderBy(F.desc("count"), "word").limit(frequent_words)
-        table = ranked.mapInArrow(_describe_words, "hash long, ending long, count long").toArrow()
+    def of(cls, frequent: DataFrame, ends: int, total_mass: float, symbol_words: int) -> Self:
+        """From the counts of a bounded number of ``frequent`` tokens."""
+        described = frequent.where("length(word) > 0").mapInArrow(_describe_words, "hash long, ending long, count long")
+        table = described.toArrow().sort_by([("count", "descending"), ("hash", "ascending")])
         hashes, endings, counts = (column.to_numpy() for column in table.columns)
         ranks = np.arange(len(counts))
         symbols = np.where(ranks < symbol_words, _FIRST_WORD + ranks, endings)
@@ -111,7 +115,8 @@ class LanguageModel:
             text by the smoothed counts alone (``base_score``) and by the model (``score``).
         """
         score = partial(_score, lexicon=self.lexicon, network=self.network, normalisers=self.network.log_normalisers())
-        partly = stored(texts(docs).mapInArrow(score, _PARTLY_SCORED).withColumn("row", F.monotonically_increasing_id()))
+        scored = texts(docs).mapInArrow(score, _PARTLY_SCORED)
+        partly = stored(scored.withColumn("row", F.monotonically_increasing_id()))
         found = (
             partly.select("row", F.explode("rare").alias("word"))
             .join(self.counts.hint("merge"), "word")
@@ -144,17 +149,20 @@ def train(
     partitioning. Repeated rows count each time. With no rows, an end and an unknown word are equally likely.
 
     Args:
-        frequent_words: how many words the tasks carry. The counts of all others stay in a table.
+        frequent_words: the most words that the tasks carry. The counts of all others stay in a table.
         symbol_words: how many of those get a vector of their own.
     """
     rows = texts(docs)
     tallies = rows.select("text").mapInArrow(_count_tokens, "word binary, count long")
     counts = stored(tallies.groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, distinct, ends = counts.selectExpr(
-        "zeroifnull(sum(count))", "count(*)", "zeroifnull(sum(count) FILTER (WHERE length(word) = 0))"
-    ).first()
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
+    sums = "count(*) AS words", "sum(count) AS tokens", "sum(IF(length(word) = 0, count, 0)) AS ends"
+    bands = sorted(counts.groupBy(band.alias("band")).agg(*map(F.expr, sums)).collect(), reverse=True)
+    distinct, tokens, ends = (sum(row[name] for row in bands) for name in ("words", "tokens", "ends"))
     total_mass = tokens + _SMOOTHING * (distinct + 1)
-    lexicon = Lexicon.of(counts, ends, total_mass, frequent_words, symbol_words)
+    so_far = accumulate(row.words for row in bands)
+    first_rare = next((row.band for row, words in zip(bands, so_far) if words > frequent_words), -1)
+    lexicon = Lexicon.of(counts.where(band > first_rare), ends, total_mass, symbol_words)
     network = LogBilinear.untrained(lexicon.masses / lexicon.masses.sum(), dimensions, seed)
     for merge in range(merges):
         share = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(merges)) == merge)
@@ -172,7 +180,8 @@ def _describe_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         data, bounds = arrays.flat_bytes(batch["word"])
         hashes = range_hashes(data, bounds[:-1], np.diff(bounds)).view(np.int64)
-        yield pa.record_batch({"hash": hashes, "ending": _endings(data, bounds[:-1], bounds[1:]), "count": batch["count"]})
+        endings = _endings(data, bounds[:-1], bounds[1:])
+        yield pa.record_batch({"hash": hashes, "ending": endings, "count": batch["count"]})
 
 
 def _endings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
