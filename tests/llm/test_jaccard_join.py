@@ -33,7 +33,8 @@ def rows():
     group = [(i, edited(prose(1, 150), i, i % 5)) for i in range(1, 90) if i % 5]
     line = prose(2, 200).split()
     chain = [(150 - i, " ".join(line[4 * i : 4 * i + 100])) for i in range(7)]
-    edge = [(200 + 10 * n + k, " ".join(prose(n, 102).split()[:size])) for n in (3, 4) for k, size in enumerate((102, 95 - n))]
+    cuts = [(3, 102), (3, 92), (4, 102), (4, 91)]
+    edge = [(200 + i, " ".join(prose(seed, 102).split()[:size])) for i, (seed, size) in enumerate(cuts)]
     return group + chain + edge + odd_rows() + [(300, "ONE"), (301, "one two"), (302, "One\n two")]
 
 

@@ -44,7 +44,8 @@ def test_counts_and_base_scores_equal_brute_force(spark, model):
 
 def test_held_out_text_is_likelier_than_by_counts_and_than_reversed(spark, model):
     text = chained(10_001)
-    forwards, backwards = model.score(frame(spark, [(1, text), (2, " ".join(text.split()[::-1]))])).sort("doc_id").collect()
+    both = frame(spark, [(1, text), (2, " ".join(text.split()[::-1]))])
+    forwards, backwards = model.score(both).sort("doc_id").collect()
     assert forwards.score > 0.5 * forwards.base_score
     assert forwards.score > 0.5 * backwards.score
 
@@ -53,8 +54,8 @@ def test_next_token_probabilities_sum_to_one(model):
     counts = {bytes(row.word).decode(): row["count"] for row in model.counts.collect()} | {"unseen": 0}
     tokens = model.lexicon.read(pa.array([f"c1 c3 {word}" for word in counts]))
     third = tokens.words.bounds[:-1] + np.arange(len(counts)) + 2
-    symbols = tokens.symbols[third]
-    of_symbol = np.exp(model.network.log_probabilities(tokens.history[:, third], symbols, model.network.log_normalisers()))
+    history, symbols = tokens.history[:, third], tokens.symbols[third]
+    of_symbol = np.exp(model.network.log_probabilities(history, symbols, model.network.log_normalisers()))
     within_symbol = (np.array(list(counts.values())) + 0.5) / model.lexicon.masses[symbols]
     assert of_symbol @ within_symbol == pytest.approx(1, abs=1e-5)
 

@@ -22,7 +22,10 @@ def unigram_model(path, byte_fallback: bool = True) -> str:
     ordinary = [*spellings, "▁", *(f"▁{s}" for s in spellings[::2]), "a▁b", "aß"]
     pieces = [("<unk>", 0, 2), *((piece, -generator.uniform(2, 9), 1) for piece in ordinary)]
     pieces += [(f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback)]
-    listed = (message(1, message(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind)) for text, score, kind in pieces)
+    listed = (
+        message(1, message(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind))
+        for text, score, kind in pieces
+    )
     # The trainer's field for byte fallback, and the normaliser's for keeping extra spaces.
     path.write_bytes(b"".join(listed) + message(2, bytes([0x98, 2, byte_fallback])) + message(3, b"\x20\x00"))
     return str(path)
@@ -48,13 +51,14 @@ def test_n_best_equal_those_of_the_sentencepiece_library(spark, tmp_path):
     for doc_id, text in rows:
         expected = [sum(map(library.get_score, ids)) for ids in library.nbest_encode_as_ids(text, 6)]
         assert [row.score for row in found[doc_id]] == pytest.approx(expected, abs=1e-3)
-        assert [sum(map(library.get_score, row.piece_ids)) for row in found[doc_id]] == pytest.approx(expected, abs=1e-3)
+        rescored = [sum(map(library.get_score, row.piece_ids)) for row in found[doc_id]]
+        assert rescored == pytest.approx(expected, abs=1e-3)
         assert len({tuple(row.piece_ids) for row in found[doc_id]}) == len(expected)
         assert {library.decode(row.piece_ids) for row in found[doc_id]} == {text}
 
 
 def test_n_best_equal_brute_force_with_ties(spark, vocabulary):
-    costs = {s: c for s, c, is_text in zip(vocabulary.spellings.to_pylist(), vocabulary.costs, vocabulary.is_text) if is_text}
+    costs = dict(zip(vocabulary.spellings.filter(vocabulary.is_text).to_pylist(), vocabulary.costs[vocabulary.is_text]))
 
     def all_costs(data: bytes) -> list[int]:
         heads = [data[:n] for n in range(1, len(data) + 1) if data[:n] in costs]
@@ -80,7 +84,8 @@ def test_every_segmentation_of_odd_rows_decodes_to_the_text(spark, vocabulary):
 def test_odd_ids_decode_to_something_defined(spark, vocabulary):
     half_a_character = int(vocabulary.byte_pieces[0xC3])
     ids = spark.createDataFrame([[None], [[]], [[1, 2]], [[-1, None, 10**6]], [[half_a_character]]], "ids array<int>")
-    assert [row[0] for row in ids.coalesce(1).select(decode("ids", vocabulary)).collect()] == ["", "", "", " ⁇ " * 3, "�"]
+    decoded = ids.coalesce(1).select(decode("ids", vocabulary))
+    assert [row[0] for row in decoded.collect()] == ["", "", "", " ⁇ " * 3, "�"]
 
 
 def test_no_rows_give_no_rows(spark, vocabulary):

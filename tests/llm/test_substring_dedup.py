@@ -23,7 +23,8 @@ def test_passages_around_the_window_length(spark):
     rows = odd_rows() + [(i, edited(prose(1, 300), i, i % 4)) for i in range(12)]
     for length in (9, 18, 34, 35, 36, 80):
         passage = prose(1000 + length, length)
-        rows += [(100 + length, f"{prose(length, 40)}\n{passage}"), (200 + length, f"{passage}\t {prose(-7 * length, 5)}")]
+        rows += [(100 + length, f"{prose(length, 40)}\n{passage}")]
+        rows += [(200 + length, f"{passage}\t {prose(-7 * length, 5)}")]
     rows += [(300, f"{prose(2, 40)} between {prose(2, 40)}"), (301, prose(3, 40)), (302, prose(3, 40).upper())]
     assert bag(remove_repeated_passages(frame(spark, rows)), *COLUMNS) == brute_force(rows, 35)
 

@@ -11,7 +11,7 @@ from tickloom.llm.ftrl import FtrlLearner, FtrlSettings
 
 
 def made_up_text(doc_id: int) -> str:
-    """Three in eight are toxic: by a word, a bigram or a skip-gram. Clean ones have the grams' words in other orders."""
+    """Three in eight are toxic: by a word, a bigram or a skip-gram. The others reorder the grams' words."""
     middle = ["GRUMBLEWORT!", "sour plum", f"go x{doc_id} away", "plum sour", "away go", "sour go", "plum away", ""]
     return f"{prose(doc_id, 15, 200)} {middle[doc_id % 8]} {prose(doc_id + 10**6, 15, 200)}"
 

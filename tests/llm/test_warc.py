@@ -15,7 +15,8 @@ from tickloom.llm.warc_records import page_record, read_page_record
 
 WHEN = datetime(2024, 3, 15, tzinfo=UTC)
 BUSY = "https://busy.example.com/"
-ODD_URLS = [None, "", "no scheme", "http://exämple.org/ü \r\nWARC-Type: x", "http://[::1]:8080/", f"http://a.example/{'p' * 900}"]
+ODD_URLS = [None, "", "no scheme", "http://exämple.org/ü \r\nWARC-Type: x", "http://[::1]:8080/"]
+ODD_URLS += [f"http://a.example/{'p' * 900}"]
 PAGES = [
     *((i, BUSY if i % 3 == 0 else f"http://s{i % 7}.example.org/{i}", "é" * (498 + i % 4)) for i in range(200)),
     *((page_id, ODD_URLS[n % len(ODD_URLS)], html) for n, (page_id, html) in enumerate(odd_rows())),
@@ -45,14 +46,16 @@ def test_every_page_comes_back_through_the_index(spark, archive):
     for page_id, _, html in PAGES:
         payload = (html or "").encode()
         largest = max((i for i, _, other in PAGES if other == html and i is not None), default=None)
-        kind = ("revisit", largest, None) if len(payload) >= 1000 and page_id != largest else ("response", None, payload)
+        revisits = len(payload) >= 1000 and page_id != largest
+        kind = ("revisit", largest, None) if revisits else ("response", None, payload)
         expected[page_id, len(payload), sha1(payload).hexdigest(), *kind] += 1
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
     assert bag(archive.fetch(pages(spark, PAGES)), *columns) == expected
 
 
 def test_a_key_is_found_across_blocks_and_files(spark, archive):
-    wanted = urls(spark, "HTTP://www.Busy.example.com:80#top", BUSY, "http://s1.example.org/1", "http://0", "http://absent.zz")
+    absent = "http://0", "http://absent.zz"
+    wanted = urls(spark, "HTTP://www.Busy.example.com:80#top", BUSY, "http://s1.example.org/1", *absent)
     assert sorted(row.page_id for row in archive.fetch(wanted).collect()) == sorted([1, *range(0, 200, 3)])
 
 

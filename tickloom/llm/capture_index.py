@@ -51,13 +51,14 @@ def url_key(url: Column) -> Column:
     host, port, path = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
     labels = F.split(F.regexp_replace(F.lower(host), r"^www\.|\.$", ""), r"\.")
     port = F.regexp_replace(port, "^:(80|443)?$", "")
-    key = F.regexp_replace(F.concat(F.array_join(F.reverse(labels), ","), port, F.lit(")/"), path), r"[\x00-\x20]", "%20")
+    key = F.concat(F.array_join(F.reverse(labels), ","), port, F.lit(")/"), path)
 
     def bounded(key: Column) -> Column:
         cut = F.concat(F.substring(key, 1, MAX_KEY_CHARACTERS - 32), F.md5(key))
         return F.when(F.length(key) > MAX_KEY_CHARACTERS, cut).otherwise(key)
 
-    return F.transform(F.array(key), bounded)[0]
+    # As the argument of a function, the key is computed once however often it is used.
+    return F.transform(F.array(F.regexp_replace(key, r"[\x00-\x20]", "%20")), bounded)[0]
 
 
 @dataclass(frozen=True)

@@ -166,8 +166,12 @@ class _Join:
         rank = F.row_number().over(Window.partitionBy("node").orderBy("position"))
         leading = stored(postings.withColumn("rank", rank).where(f"rank <= {_PIVOTS_PER_NODE}"), self._work)
         preference = F.xxhash64("token", "node", F.lit(attempt)) if attempt else F.expr("position / size")
-        pivots = leading.groupBy("token").agg(F.min_by(_posting(), preference).alias("b"), F.count("*").alias("members"))
-        paired = join_lookup(leading.select("token", _posting().alias("a")), pivots.where("members > 1"), ["token"], size="members")
+        pivots = (
+            leading.groupBy("token")
+            .agg(F.min_by(_posting(), preference).alias("b"), F.count("*").alias("members"))
+            .where("members > 1")
+        )
+        paired = join_lookup(leading.select("token", _posting().alias("a")), pivots, ["token"], size="members")
         lanes = F.expr(f"ceil(members * greatest(1, b.size / {_NODE_SHINGLES}) / {self._tile_nodes})")
         return self._candidates(paired, F.xxhash64("b.node", F.pmod(F.xxhash64("a.node"), lanes)))
 
@@ -189,7 +193,7 @@ class _Join:
         return self._candidates(paired, F.expr("xxhash64(token, least(own_lane, lane), greatest(own_lane, lane))"))
 
     def _candidates(self, paired: DataFrame, tile: Column) -> DataFrame:
-        """Each pair of postings ``a`` and ``b`` once, in the tile of its first token, if enough shingles follow that."""
+        """Each pair of postings ``a`` and ``b`` once, in its first token's tile, if enough shingles follow that."""
         percent = self._shingling.percent
         most_shared = "least(a.size - a.position, b.size - b.position)"
         ends = "struct(a.node, a.class), struct(b.node, b.class)"
@@ -227,7 +231,9 @@ def _all_meet(first: list[frozenset[int]], second: list[frozenset[int]]) -> floa
     return None if any(map(frozenset.isdisjoint, first, second)) else 1.0
 
 
-def _test_in_tiles(pairs: DataFrame, payloads: DataFrame, unpack: Callable, test: Callable, spanning: bool) -> DataFrame:
+def _test_in_tiles(
+    pairs: DataFrame, payloads: DataFrame, unpack: Callable, test: Callable, spanning: bool
+) -> DataFrame:
     """The pairs for which ``test`` gives a ``result`` on the two nodes' unpacked payloads."""
 
     def test_tiles(rows: Iterator[dict]) -> Iterator[dict]:

@@ -89,7 +89,8 @@ class Lattice:
             for edge in range(end - 1, first - 1, -1):
                 source, cost = self._sources.item(edge), paid + self._edge_costs.item(edge)
                 estimate = cost + self._forward.item(source) + before[place]
-                heappush(agenda, (estimate, next(newest_first), cost, place, source, (place, self._pieces.item(edge), rest)))
+                path = place, self._pieces.item(edge), rest
+                heappush(agenda, (estimate, next(newest_first), cost, place, source, path))
 
     def _trace_back(self, best_edges: np.ndarray) -> np.ndarray:
         """The nodes at which a piece of a best path ends, ascending."""

@@ -54,7 +54,7 @@ class LogBilinear:
         return np.log(near @ far.T).astype(np.float32)
 
     def log_probabilities(self, history: np.ndarray, symbols: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
-        """The normalised natural logarithm of P(symbol | history). ``history`` has a row per position, nearest first."""
+        """The normalised ln P(symbol | history). ``history`` has a row per position, nearest first."""
         contexts, targets, positions = self.parts()
         fit = np.einsum("td,td->t", _predict(contexts @ positions, history), targets.take(symbols, axis=0))
         return np.log(self.prior[symbols]) + fit - log_normalisers[*history]

@@ -109,7 +109,8 @@ def _stretches(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, np.nd
         has_text = np.diff(bounds) > 0
         data, bounds = np.insert(data, bounds[:-1][has_text], ord(" ")), bounds + arrays.bounds_of(has_text)
     is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = ~(vocabulary.joined.take(data[:-1].astype(np.uint16) << 8 | data[1:]) | continues_character(data[1:]))
+    byte_pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    is_cut[1:-1] = ~(vocabulary.joined.take(byte_pairs) | continues_character(data[1:]))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     numbered = arrays.binary_column(data, cuts).dictionary_encode()

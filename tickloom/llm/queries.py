@@ -30,7 +30,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model that has learned from four fifths of them."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(1, 5)
     scores = language_model.train(docs.where(~held_out)).score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
 
 
 def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages as written to WARC files, found again through the capture index and read back."""
     pages = read(spark, data_dir, "pages")
     records = WebArchive.write(pages, scratch_folder(spark, "archive").path, AS_OF).fetch(pages)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

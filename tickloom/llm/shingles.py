@@ -86,7 +86,8 @@ class Shingling:
         )
 
     def read_prefixes(self, other_prefixes: bytes) -> list[frozenset[int]]:
-        return [frozenset(own) for own in np.frombuffer(other_prefixes, np.uint32).reshape(self.orders - 1, -1).tolist()]
+        prefixes = np.frombuffer(other_prefixes, np.uint32).reshape(self.orders - 1, -1)
+        return [frozenset(prefix) for prefix in prefixes.tolist()]
 
     def similarity(self, first: bytes, second: bytes) -> float | None:
         """The Jaccard similarity of two full sets, if it is high enough."""
@@ -99,7 +100,8 @@ class Shingling:
         counts = frequencies.take(shingles.view(np.int64) & (_COUNTERS - 1))
         first = counts.astype(np.uint64) << _HASH_BITS | shingles >> (64 - _HASH_BITS)
         magnitudes = np.frexp(counts.astype(np.float32))[1].astype(np.uint64) << 56
-        return np.stack([first, *(magnitudes | chain(shingles, np.uint64(order)) >> 8 for order in range(1, self.orders))])
+        others = (magnitudes | chain(shingles, np.uint64(order)) >> 8 for order in range(1, self.orders))
+        return np.stack([first, *others])
 
     def _frequencies(self, rows: DataFrame) -> np.ndarray:
         """A counting sketch of fixed size, over all rows, of how many have each shingle.
@@ -120,7 +122,8 @@ class Shingling:
                 for number, counters in zip(batch["slice"].to_pylist(), batch["counters"]):
                     sums[number] += np.frombuffer(counters.as_buffer(), np.uint32).astype(np.int64)
             for number, total in sums.items():
-                yield pa.record_batch({"slice": [number], "counters": [total.clip(0, 2**32 - 1).astype(np.uint32).tobytes()]})
+                saturated = total.clip(0, 2**32 - 1).astype(np.uint32)
+                yield pa.record_batch({"slice": [number], "counters": [saturated.tobytes()]})
 
         schema = "slice long, counters binary"
         summed = rows.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema)

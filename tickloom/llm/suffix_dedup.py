@@ -154,12 +154,11 @@ def _group_by_anchor(fragments: DataFrame, length: int, size: int) -> DataFrame:
     """
     lanes = Lanes.measure(fragments, ["anchor"], size)
     each_window = f"sequence(0, length(bytes) - {length})"
+    group = f"IF(`only` < 0, anchor, hash(substring(bytes, `only` + 1, {length})))"
     routed = (
         lanes.counted(fragments)
         .selectExpr("*", f"explode(IF(lanes > 1, {each_window}, array(-1))) AS `only`")
-        .selectExpr(
-            f"IF(`only` < 0, anchor, hash(substring(bytes, `only` + 1, {length}))) AS anchor", "bytes", "`only`", "doc_id"
-        )
+        .selectExpr(f"{group} AS anchor", "bytes", "`only`", "doc_id")
     )
     tasks = task_count(fragments.sparkSession, lanes.sizes.total, COLLECTION_SIZE * _COLLECTIONS_PER_TASK)
     return routed.repartition(tasks, "anchor").sortWithinPartitions("anchor")

@@ -108,9 +108,9 @@ def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
         .where("copies > 1")
     )
     revisits = f"length(payload) >= {revisit_bytes} AND NOT page_id <=> original.page_id"
-    return join_lookup(rows, repeated, ["content"], "left", size="copies").selectExpr(
-        "page_id", "url", "payload", f"IF({revisits}, original.page_id, NULL) AS refers_to", "original.url AS original_url"
-    )
+    refers_to = f"IF({revisits}, original.page_id, NULL) AS refers_to"
+    joined = join_lookup(rows, repeated, ["content"], "left", size="copies")
+    return joined.selectExpr("page_id", "url", "payload", refers_to, "original.url AS original_url")
 
 
 def _write_files(pages: Iterator[dict], folder: TaskFolder, date: str, file_bytes: int) -> Iterator[dict]:
