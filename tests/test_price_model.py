@@ -5,9 +5,17 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import assert_same_rows, at, records, run_sql, ticks_of, values
+from tests.support import assert_same_rows, at, frame, records, run_sql, tick_rows, ticks_of, values
 from tickloom.jobs.prices import predict_missing, train_price_model
-from tickloom.models.price_model import PRICE_FEATURES, PriceModel, PriceModelStore, holdout_metrics, predict
+from tickloom.models.price_model import (
+    PRICE_FEATURES,
+    PriceModel,
+    PriceModelStore,
+    holdout_metrics,
+    predict,
+    predict_ticks,
+    training_ticks,
+)
 from tickloom.queries import models, streams, streams_sql, tables_sql, ticks_sql
 from tickloom.queries.dataset import AS_OF, sandbox
 from tickloom.schemas import ANALYTICS, PREDICTIONS, RAW_TICKS
@@ -44,6 +52,21 @@ def test_every_training_tick_gets_a_close_estimate(spark, data_dir):
     assert np.mean((ticks["price"] - ticks["predicted_price"]) ** 2) < 0.05 * np.var(ticks["price"])
 
 
+def estimates_beside_quiet_minutes(spark, prices: list[float]) -> list[float]:
+    quiet = [row for minute in range(200) for row in tick_rows([10.0 + minute % 10] * 10, start=at(minutes=minute))]
+    ticks = frame(spark, RAW_TICKS, quiet + tick_rows(prices, "BUSY"))
+    estimated = predict_ticks(PriceModel.fit(training_ticks(ticks)), ticks)
+    return values(estimated.where("symbol = 'BUSY'"), "predicted_price")
+
+
+def test_a_busy_minute_reaches_every_tree(spark):
+    assert estimates_beside_quiet_minutes(spark, [1000.0] * 2000) == approx([1000] * 2000)
+
+
+def test_a_minute_whose_deviation_overflows_is_still_learned(spark):
+    assert estimates_beside_quiet_minutes(spark, [1e200, 3e200] * 200) == approx([2e200] * 400, rel=0.1)
+
+
 def test_errors_on_later_ticks(spark, data_dir):
     ticks = run_sql(TRAINING_TICKS, data_dir).to_pandas()
     is_later = ticks["event_time"] >= "2024-03-14 00:00Z"
