@@ -8,10 +8,10 @@ from fractions import Fraction
 import pytest
 
 from tests.support import at, frame, records, tick_rows, values
-from tickloom.functions.decimals import lost_digits_sign, rounded_percent_change
+from tickloom.functions.decimals import exceeds, lost_digits_sign, rounded_percent_change
 from tickloom.functions.numbers import plain_decimal, plain_integer
-from tickloom.operators.moments import rounded_stats, window_moments
-from tickloom.operators.zscores import rounded_scores, window_extremes, worst_anomalies, zscore_anomalies
+from tickloom.operators.moments import rounded_stats, window_moments, z_score
+from tickloom.operators.zscores import rounded_scores, window_extremes, worst_anomalies, worst_ticks, zscore_anomalies
 from tickloom.schemas import RAW_TICKS
 
 
@@ -43,6 +43,12 @@ def windows(spark):
         )
         prices[str(number)] = [float(level + count * step) for count in chance.sample(steps, len(steps))]
     prices["huge"] = [9999999999.97, *[9999999999.98] * 7, 9999999999.99]
+    wide = {"211.123456789": "1e-9", "5e10": "0.01", "99999999999.9": "0.03", "0.9999999999999": "1e-14"}
+    for level, step in wide.items():
+        for shift in range(20):
+            counts = [shift + count * (1 + shift % 3) for count in (-1, *[0] * 7, 1)]
+            run = [float(Decimal(level) + count * Decimal(step)) for count in counts]
+            prices[f"{level} {shift}"], prices[f"{level} {shift} and one"] = run, [*run, run[1]]
     prices["tiny"] = [1e-8, *[2e-8] * 7, 3e-8]
     prices["long"] = [9999.99, 10000.02] * 10_000
     rows = [row for symbol, run in prices.items() for row in tick_rows(run, symbol)]
@@ -77,12 +83,22 @@ def test_worst_tick_is_the_earliest_of_the_furthest(windows):
             place, square = distances.index(max(distances)), max(distances) ** 2 / variance
             z = math.copysign(rounded(square, 4, root=True), exact(run[place]) - mean)
             expected.append((symbol, at(place / 1000), z, rounded(100 * square, 2, root=True)))
-    worst = rounded_scores(worst_anomalies(window_extremes(ticks)))
-    assert values(worst, "symbol", "event_time", "price_z_score", "anomaly_score") == sorted(expected)
+    routes = worst_anomalies(window_extremes(ticks)), worst_ticks(ticks, window_moments(ticks))
+    for worst in map(rounded_scores, routes):
+        assert values(worst, "symbol", "event_time", "price_z_score", "anomaly_score") == sorted(expected)
 
 
-@pytest.mark.parametrize("prices", [[1 / 3] * 5 + [2 / 3], [1e15] * 5 + [2e15], [1e-30] * 5 + [2e-30]])
-def test_prices_without_an_exact_form_are_still_scored(spark, prices):
+def test_a_window_of_ten_million_ticks_still_knows_a_z_of_exactly_two(spark):
+    price = "CASE WHEN id % 8 = 1 THEN 9999.97D WHEN id % 8 = 2 THEN 9999.99D ELSE 9999.98D END AS price"
+    columns = "'A' AS symbol", "timestamp_micros(id) AS event_time", price, "1L AS volume"
+    moments = window_moments(spark.range(10_000_001).selectExpr(*columns))
+    widest = moments.withColumn("z", z_score("max_price")).withColumn("is_anomaly", exceeds("z", 2))
+    assert values(widest, "z", "is_anomaly") == [(pytest.approx(2, rel=1e-15, abs=0), False)]
+
+
+@pytest.mark.parametrize(("usual", "high"), [(1 / 3, 2 / 3), (1e15, 2e15), (-9e18, 9e18), (1e19, 2e19), (1e-30, 2e-30)])
+def test_prices_without_an_exact_form_are_still_scored(spark, usual, high):
+    prices = [usual] * 5 + [high]
     found = zscore_anomalies(frame(spark, RAW_TICKS, tick_rows(prices)))
     assert values(found, "price", "price_z_score") == [(prices[-1], pytest.approx(5 / math.sqrt(6)))]
 

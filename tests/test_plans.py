@@ -9,11 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, values
+from tickloom.operators.moments import window_moments
+from tickloom.operators.zscores import worst_ticks
 from tickloom.plans.components import connected_components
 from tickloom.plans.ordered import unit_quantile, with_previous
 from tickloom.plans.parallel import run_together
 from tickloom.plans.skew import Lanes, fits_broadcast, join_lookup
 from tickloom.queries import serving, ticks
+from tickloom.queries.dataset import read
+from tickloom.schemas import RAW_TICKS
 from tickloom.session import settings_applied
 
 
@@ -125,6 +129,12 @@ def test_tick_aggregates_hash_and_shuffle_once(spark, data_dir, query, plan_of):
     assert (tree.count("Exchange"), tree.count("HashAggregate"), tree.count("Sort")) == (1, 2, 0)
 
 
+def test_the_worst_stored_ticks_are_found_without_sorting(spark, data_dir, plan_of):
+    stored = read(spark, data_dir, RAW_TICKS)
+    for rows in (window_moments(stored), worst_ticks(stored, window_moments(stored))):
+        assert "SortAggregate" not in plan_of(rows)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     assert "Partial" in plan_of(serving.top_anomalies_symbol(spark, data_dir))
     assert "TakeOrderedAndProject" in plan_of(serving.top_anomalies(spark, data_dir))

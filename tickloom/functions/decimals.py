@@ -9,26 +9,25 @@ those exact sums is right to 15 digits, and a value within ``TIE_MARGIN`` of a b
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNITS_PER_ONE = 10**8
+UNITS_PER_ONE = 10**18
 TIE_MARGIN = 2e-15
 
 
-def price_units(column: str) -> Column:
-    """A price as a whole number of units; null if it has over 8 decimals or reaches 4e10.
+def price_parts(column: str) -> tuple[str, str]:
+    """SQL for a price's whole part, and for its fraction in units.
 
-    Below 1e7 the units have at most 15 digits, which a double holds, so the slow decimal
-    conversion is left to the rare larger prices.
+    The fraction is null if the price has over 18 decimals or reaches 9e15, where doubles start to skip whole
+    numbers. A double holds the 15 digits of an everyday price, so only the others need a slow decimal conversion.
     """
-    units = f"rint({column} * {UNITS_PER_ONE})"
-    decimal = f"try_cast({column} AS DECIMAL(19, 8))"
-    return F.expr(
-        f"""
+    scaled, decimal = f"rint({column} * 1e8)", f"try_cast({column} AS DECIMAL(34, 18))"
+    fraction = f"""
         CASE
-          WHEN abs({column}) < 1e7 THEN IF({units} / {UNITS_PER_ONE} = {column}, bigint({units}), NULL)
-          WHEN abs({column}) < 4e10 AND double({decimal}) = {column} THEN bigint({decimal} * {UNITS_PER_ONE})
-        END
-        """
-    )
+          WHEN abs({column}) < 1e7 AND {scaled} / 1e8 = {column}
+            THEN bigint({scaled}) % {10**8} * {UNITS_PER_ONE // 10**8}
+          WHEN abs({column}) < 9e15 AND double({decimal}) = {column}
+            THEN bigint(CAST({decimal} % 1 AS DECIMAL(18, 18)) * {UNITS_PER_ONE})
+        END"""
+    return f"try_cast({column} AS BIGINT)", fraction
 
 
 def exceeds(column: str, limit: float) -> Column:

@@ -35,9 +35,7 @@ def aggregate_windows(
     struct that watermarks and sliding need.
     """
     if ticks.isStreaming or slide:
-        time, lead = ("clock", CLOCK_LEAD) if "clock" in ticks.columns else ("event_time", timedelta(0))
-        step = slide or size
-        window = F.window(time, *map(duration_text, (size, step, lead % step)))
+        window, lead = _time_window(ticks, size, slide or size)
         start, end = shift_time("window.start", -lead), shift_time("window.end", -lead)
     else:
         window = floor_time("event_time", size).alias("window")
@@ -80,18 +78,35 @@ def sliding_price_change(
 ) -> DataFrame:
     """The first and last finite price of each sliding window, and their change in percent to 2 places.
 
-    Ticks are ordered by ``event_time``, then by ``seq`` if they have one, never by arrival.
+    Ticks are ordered by ``event_time``, then by ``seq`` if they have one, never by arrival. They are first
+    reduced to one pane per slide, so that panes and not ticks are copied to their windows. On a stream, a late
+    tick therefore counts until the first of its windows closes.
     """
     order = "struct(event_time, seq)" if "seq" in ticks.columns else "event_time"
     points = ticks.where(is_finite("price")).selectExpr(
         "*", f"{order} AS place", "price AS start_price", "price AS end_price"
     )
     ends = (F.expr("min_by(start_price, place) AS start_price"), F.expr("max_by(end_price, place) AS end_price"))
-    if not ticks.isStreaming and not size % slide:
-        # Reduce to one row per slide first, so that panes and not ticks are copied to their windows.
+    if not size % slide and ticks.isStreaming:
+        pane, _ = _time_window(points, slide, slide)
+        # A time that is derived in this way keeps the stream's watermark.
+        time = F.window_time("window").alias(_time_column(points))
+        panes = points.groupBy(pane, "symbol").agg(*ends)
+        points = panes.select("symbol", time, F.expr("window.start AS place"), "start_price", "end_price")
+    elif not size % slide:
         points = aggregate_windows(points, slide, *ends).selectExpr(
             "symbol", "window_start AS event_time", "window_start AS place", "start_price", "end_price"
         )
     return aggregate_windows(points, size, *ends, slide=slide).withColumn(
         "price_change_pct", rounded_percent_change("start_price", "end_price")
     )
+
+
+def _time_column(ticks: DataFrame) -> str:
+    return "clock" if "clock" in ticks.columns else "event_time"
+
+
+def _time_window(ticks: DataFrame, size: timedelta, slide: timedelta) -> tuple[Column, timedelta]:
+    """Spark's window over the ticks' time, and how far that runs ahead of ``event_time``."""
+    lead = CLOCK_LEAD if "clock" in ticks.columns else timedelta(0)
+    return F.window(_time_column(ticks), *map(duration_text, (size, slide, lead % slide))), lead
