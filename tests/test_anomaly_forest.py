@@ -72,7 +72,8 @@ def test_scores_agree_with_recursively_grown_trees(size, trees):
         textbook_paths(chance.permutation(points)[:sample], points, math.ceil(math.log2(sample)), chance)
         for _ in range(trees)
     ]
-    scores = isolation_trees.score(points, *isolation_trees.grow(points, trees, seed=1), trees, len(points))
+    forest = isolation_trees.grow(points, np.arange(len(points)), trees, seed=1)
+    scores = isolation_trees.score(points, *forest, trees, len(points))
     assert scores == approx(2 ** (-np.mean(paths, axis=0) / average_path(sample)), abs=0.025)
 
 
@@ -99,6 +100,20 @@ def test_training_rows_of_the_job_also_take_the_route_for_hot_symbols(spark, odd
     assert anomaly_forest.train(hot, group_rows=400).count() == anomaly_forest.train(rows).count() + 1
 
 
+def test_every_row_has_the_same_chance_and_no_drawn_row_is_held_back():
+    names = 60_000_000 * np.arange(200_000)
+    drawn = np.argpartition(isolation_trees.lots(names, 100, 42), 255)[:, :256]
+    travels = isolation_trees.may_be_drawn(names, len(names), 100, 42)
+    assert travels[drawn].all() and travels.sum() < 2 * drawn.size
+    assert np.bincount(drawn.ravel() // 20_000) == approx([2560] * 10, rel=0.1)
+    assert len(np.unique(drawn)) == approx(len(names) * (1 - (1 - 256 / len(names)) ** 100), rel=0.01)
+
+
+def test_the_size_of_the_lanes_does_not_change_a_model(spark):
+    rows = rows_of(spark, {"HOT": cloud(30_000)})
+    assert_same_rows(*(anomaly_forest.train(rows, group_rows=size) for size in (1000, 50_000)))
+
+
 def test_row_order_and_other_symbols_do_not_change_a_model(spark):
     alone, mixed = rows_of(spark, {"AAA": cloud(300)}), rows_of(spark, {"ZZZ": cloud(50), "AAA": cloud(300)})
     forests = anomaly_forest.train(alone), anomaly_forest.train(mixed.orderBy("feature_2").repartition(5))

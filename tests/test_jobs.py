@@ -4,11 +4,12 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import assert_same_rows, at, frame, run_sql, ticks_of, values
+from tests.support import assert_same_rows, at, frame, message, messages_of, run_sql, ticks_of, values
 from tickloom import cli
 from tickloom.jobs import history, maintenance, summaries, workflows
 from tickloom.jobs.app_tables import init_app_tables
 from tickloom.jobs.dashboard import Dashboard
+from tickloom.jobs.ticks import merge_messages
 from tickloom.operators.monitoring import profile_tables
 from tickloom.queries import feeds_sql, tables_sql, workflows_sql
 from tickloom.queries.catalog import all_queries
@@ -17,6 +18,7 @@ from tickloom.schemas import (
     APP_TABLES,
     DAILY_SUMMARY,
     MARKET_TABLES,
+    PREDICTIONS,
     RAW_TICKS,
     TYPED_TABLES,
     USERS,
@@ -26,6 +28,7 @@ from tickloom.schemas import (
 )
 from tickloom.sources.jdbc import Database
 from tickloom.sources.topics import FolderTopic
+from tickloom.sources.warehouse import Warehouse
 
 
 def files_of(warehouse, *specs) -> list[set[str]]:
@@ -93,6 +96,22 @@ def test_a_backup_replaces_only_the_snapshot_of_its_own_date(spark, warehouse, f
         maintenance.read_snapshot(backups, DAILY_SUMMARY, today)
 
 
+def test_a_replay_after_a_restore_changes_nothing(spark, warehouse, folder):
+    def deliver(target: Warehouse) -> None:
+        merge_messages(messages_of(spark, message(1, at(), 10.0)), target.table(RAW_TICKS))
+        estimate = frame(spark, PREDICTIONS, [{"event_time": at()}]).selectExpr("*", "'7' AS model_version")
+        target.table(PREDICTIONS).append(estimate, "load")
+
+    restored, specs = Warehouse(spark, (folder / "restored").path), [RAW_TICKS, PREDICTIONS]
+    deliver(warehouse)
+    merge_messages(messages_of(spark, message(2, at(), 11.0)), warehouse.table(RAW_TICKS))
+    maintenance.back_up(warehouse, folder / "backups", at().date(), specs)
+    maintenance.restore(restored, folder / "backups", at().date(), specs)
+    deliver(restored)
+    assert values(restored.read(RAW_TICKS), "price") == [11.0]
+    assert values(restored.read(PREDICTIONS, hidden=True), "model_version") == ["7"]
+
+
 def test_a_refresh_replaces_the_previous_dashboard(spark, odd_dir, folder):
     dashboard, warehouse = Dashboard(folder), sandbox(spark, odd_dir)
     dashboard.refresh(warehouse, AS_OF)
@@ -150,6 +169,8 @@ def test_from_messages_to_a_restored_warehouse_on_the_command_line(spark, odd_di
     database = Database.embedded(spark, "command_line")
     command(f"sync-database {first} {now} --url {database.url} --table daily_summary", capsys)
     command(f"purge {first} {now} --keep stock_raw_data=1", capsys)
+    command(f"compact {first} {now}", capsys)
+    assert "anomaly_type" in command(f"flag-anomalies {first} {now}", capsys)
     command(f"back-up {first} {now} --backups {tmp_path}/backups", capsys)
     command(f"restore {warehouse.root.path} {now} --backups {tmp_path}/backups", capsys)
     assert values(warehouse.read(RAW_TICKS), "event_time")[0] >= AS_OF - timedelta(days=1)

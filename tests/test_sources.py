@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_same_rows, at, frame, message, messages_of, ticks_of, values
 from tickloom.jobs.exports import export_csv
 from tickloom.jobs.ticks import publish_ticks
-from tickloom.schemas import ANOMALIES, DAILY_SUMMARY, MESSAGES
+from tickloom.schemas import ANOMALIES, DAILY_SUMMARY, LANDED_MESSAGES
 from tickloom.sources.csv_files import read_csv
 from tickloom.sources.files import Drafts, scratch_folder
 from tickloom.sources.jdbc import Database
@@ -119,6 +119,8 @@ def test_database_upserts_can_be_replayed(spark, database):
     for batch in (scores(A="1", B="2"), scores(B=None, C="3"), scores(B=None, C="3")):
         database.upsert(batch, ANOMALIES)
     assert_same_rows(database.read_recent(ANOMALIES, at()), scores(A="1", B=None, C="3"))
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(scores(A="9"), ANOMALIES)
 
 
 def test_messages_with_ids_are_published_once_and_in_order_among_others(spark, folder):
@@ -140,16 +142,18 @@ def test_chained_feeds_follow_each_other(spark):
     assert [row.arrived_at.second for row in chain(*feeds).orderBy("seq").collect()] == [1, 2]
 
 
-def test_kafka_records_become_envelopes_with_distinct_positions(spark):
+def test_kafka_records_become_envelopes_with_distinct_positions_in_order_of_time(spark):
     assert open_topic(spark, "kafka://a:1,b:2/raw", 50) == KafkaTopic(
         spark, "a:1,b:2", "raw", {"maxOffsetsPerTrigger": "50"}
     )
+    in_order = [(0, 0, 899), (0, 0, 2**63 - 1), (0, 1, 4), (0, 10, 0), (0.001, 0, 900), (59, 1, 5)]
     rows = [
-        {"partition": part, "offset": offset, "value": bytes([offset, part])} for part in (1, 0) for offset in (1, 0)
+        {"timestamp": at(second), "partition": partition, "offset": offset, "value": bytes([place])}
+        for place, (second, partition, offset) in enumerate(in_order)
     ]
     envelopes = kafka_envelopes(frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", rows))
-    assert envelopes.dtypes == list(MESSAGES.columns.items())
-    assert list(dict(values(envelopes, "seq", "payload")).values()) == [b"\0\0", b"\0\1", b"\1\0", b"\1\1"]
+    assert envelopes.dtypes == list(LANDED_MESSAGES.columns.items())
+    assert b"".join(dict(values(envelopes, "seq", "payload")).values()) == bytes(range(len(rows)))
 
 
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):

@@ -11,7 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, at, frame, message, messages_of, run_sql, ticks_of, values
+from tickloom import cli
+from tickloom.jobs.ticks import merge_messages
 from tickloom.models import anomaly_forest
+from tickloom.models.anomaly_forest import ForestStore
 from tickloom.operators.features import INTRADAY, intraday_features
 from tickloom.queries import streams_sql
 from tickloom.queries.dataset import read
@@ -20,16 +23,18 @@ from tickloom.schemas import (
     ANOMALIES,
     FIRED_ALERTS,
     FOREST_SCORES,
+    LANDED_MESSAGES,
     LIVE_BARS,
     MESSAGES,
     PREDICTIONS,
     PREFERENCES,
     PRICE_CHANGES,
     RAW_TICKS,
+    TICK_LOG,
 )
+from tickloom.sources.corrections import Corrections
 from tickloom.sources.jdbc import Database
-from tickloom.sources.periods import PeriodFolders
-from tickloom.sources.topics import FolderTopic, stream_files
+from tickloom.sources.topics import FolderTopic, kafka_envelopes, stream_files
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import analytics, forest, ingest, sinks, windows
 from tickloom.streaming.runner import Progress, start_batches, start_files, wait
@@ -62,7 +67,7 @@ def test_a_late_tick_counts_only_while_its_window_is_open(spark, folder, topic,
 
 
 def test_a_subscription_resumes_where_it_stopped(spark, warehouse, topic, progress):
-    landed = warehouse.table(MESSAGES)
+    landed = warehouse.table(LANDED_MESSAGES)
     topic.deliver(messages_of(spark, message(1, at(-1), 1.0), message(2, at(0), 1.0), message(2, at(0), 1.0)))
     wait(ingest.start_landing(topic.stream(), landed, at(0), progress))
     forget_last_commit(progress)
@@ -79,11 +84,12 @@ def test_ingest_ends_the_same_in_any_batches_and_after_a_failure(spark, odd_dir,
     def run(*thirds: int) -> None:
         for third in thirds:
             topic.deliver(messages.where(f"pmod(hash(seq), 3) = {third}"))
-        ingest.run_tick_ingest(topic.stream(), warehouse.table(RAW_TICKS), folder / "rejects", progress)
+        wait(ingest.start_tick_ingest(topic.stream(), warehouse.table(RAW_TICKS), folder / "rejects", progress))
 
-    with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(PeriodFolders, "_publish")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="AttributeError"):
+        patch.delattr(Corrections, "add")
         run(2, 0)
+    run()
     forget_last_commit(progress)
     run(1)
     assert_same_rows(warehouse.read(RAW_TICKS), run_sql(streams_sql.INGESTED_TICKS, odd_dir))
@@ -105,6 +111,91 @@ def test_a_correction_lowers_a_high_that_was_already_written(spark, warehouse, t
     assert bars_after(spike, message(5, at(minutes=-60), 9.0)) == [(4, 9, 12, 11, 301)]
 
 
+def test_live_bars_never_read_the_logged_ticks_of_other_times(spark, warehouse, topic, progress):
+    for hour in range(4):
+        arrivals = [message(99 * hour + n, at(3600 * hour + n), 10.0 + hour) for n in range(50)]
+        topic.deliver(messages_of(spark, *arrivals))
+        wait(ingest.start_live_bars(topic.stream(), warehouse, progress))
+        # The rows logged so far are corrupted on purpose. Only the footers with their time ranges stay readable.
+        for file in Path(warehouse.table(TICK_LOG).location.path).glob("period=*/*.parquet"):
+            data = file.read_bytes()
+            footer = len(data) - 8 - int.from_bytes(data[-8:-4], "little")
+            file.write_bytes(data[:4] + bytes(footer - 4) + data[footer:])
+            file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    assert values(warehouse.read(LIVE_BARS), "tick_count", "open_price", "close_price") == [(200, 10, 13)]
+
+
+def test_a_later_correction_wins_from_a_lower_offset_of_another_partition(spark, warehouse):
+    for second, partition, offset, price in [(0, 0, 900, 10.0), (59, 1, 5, 11.0), (0, 0, 900, 10.0)]:
+        record = {"timestamp": at(second), "partition": partition, "offset": offset}
+        record["value"] = message(0, at(), price)["payload"]
+        records = frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", [record])
+        merge_messages(kafka_envelopes(records), warehouse.table(RAW_TICKS))
+    assert values(warehouse.read(RAW_TICKS), "price") == [11.0]
+
+
+def test_the_sliding_stream_copies_panes_and_not_ticks(spark, folder, topic, progress, capsys):
+    topic.deliver(messages_of(spark, message(1, at(), 1.0), message(2, at(minutes=30), 1.0)))
+    stream = start_files(windows.live_price_changes(topic.stream()), folder / "changes", progress)
+    wait(stream)
+    stream.explain()
+    assert "StateStoreSave" in capsys.readouterr().out.partition("Expand")[2]
+    assert spark.read.parquet((folder / "changes").path).count() == 5
+
+
+def test_a_z_of_exactly_two_is_no_anomaly_on_a_stream_either(spark, folder, topic, progress):
+    runs = {
+        f"{level} {shift}": [float(Decimal(level) + (shift + count) * Decimal(step)) for count in (-1, *[0] * 7, 1)]
+        for level, step in [("211.123456789", "1e-9"), ("5e10", "0.01")]
+        for shift in range(20)
+    } | {"SPIKE": [5e10] * 8 + [5e10 + 0.5]}
+    arrivals = [message(n, at(n), price, symbol) for symbol, run in runs.items() for n, price in enumerate(run)]
+    topic.deliver(messages_of(spark, *arrivals, message(99, at(minutes=9), 1.0)))
+    wait(start_files(windows.live_anomalies(topic.stream()), folder / "anomalies", progress))
+    assert values(spark.read.parquet((folder / "anomalies").path), "symbol") == ["SPIKE"]
+
+
+def test_a_command_streams_all_outputs_into_a_database_and_a_replay_doubles_nothing(spark, warehouse, topic, progress):
+    database = Database.embedded(spark, "stream_command")
+    warehouse.table(RAW_TICKS).upsert(ticks_of(spark, [100.0]), "history")
+    prices = {**dict.fromkeys(range(5), 100.0), 30: 106.0, 1200: 1.0}
+    topic.deliver(messages_of(spark, *(message(second, at(second), price) for second, price in prices.items())))
+    options = {"source": topic.location.path, "checkpoint": progress.checkpoint.path}
+    options |= {"url": database.url, "as-of": at()}
+    line = ["stream-to-database", warehouse.root.path, *(f"--{name}={value}" for name, value in options.items())]
+    for _ in range(2):
+        cli.run(cli.build_parser().parse_args(line))
+        for output in ("minutes", "changes"):
+            forget_last_commit(progress / output)
+    specs = ANALYTICS, ANOMALIES, PREDICTIONS, PRICE_CHANGES
+    assert [database.read_recent(spec, at()).count() for spec in specs] == [1, 1, 1, 5]
+
+
+def test_a_running_forest_stream_takes_up_retrained_models(spark, folder, warehouse):
+    def minutes(first: int, end: int, growth: int, symbol: str = "AAA"):
+        volumes = {at(minutes=n): 9 + n**growth for n in range(first, end)}
+        rows = [{"symbol": symbol, "window_start": start, "avg_volume": volume} for start, volume in volumes.items()]
+        return frame(spark, ANALYTICS, rows).coalesce(1)
+
+    store, scores = ForestStore(warehouse.models), warehouse.table(FOREST_SCORES)
+    flat, inbox = minutes(0, 9, 0).union(minutes(0, 9, 0, "IDLE")), (folder / "inbox").make_folder()
+    store.save(anomaly_forest.train(INTRADAY.rows(intraday_features(flat))))
+    progress = Progress(folder / "checkpoint", every=timedelta(milliseconds=200))
+    stream = forest.start_forest_scoring(stream_files(inbox, ANALYTICS), store, scores, progress)
+    try:
+        FolderTopic(inbox).deliver(minutes(10, 11, 0))
+        stream.processAllAvailable()
+        varied = INTRADAY.rows(intraday_features(minutes(0, 9, 3)))
+        store.save(anomaly_forest.train(varied))
+        FolderTopic(inbox).deliver(minutes(11, 12, 0))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    # The first model saw only equal rows, and so finds every row exactly at its threshold.
+    assert [decision == 0 for _, decision in values(scores.read(), "window_start", "decision")] == [True, False]
+    assert values(store.load_for(varied), "symbol") == ["AAA"]
+
+
 def test_each_alert_fires_once(spark, warehouse, topic, progress):
     preferences = frame(
         spark, PREFERENCES, [{"id": 1, "symbol": "AAA", "alert_price_above": "10", "alert_price_below": "5"}]
@@ -139,10 +230,10 @@ def test_a_database_sink_takes_a_batch_twice_and_carries_on_past_refusals(spark,
     topic.deliver(messages_of(spark, *(message(second, at(second), price) for second, price in prices.items())))
     for _ in range(2):
         minutes = windows.live_rounded_stats(topic.stream())
-        wait(sinks.start_database_sink(minutes, database, ANALYTICS, folder / "refused", progress))
+        wait(sinks.start_table_sink(minutes, sinks.DatabaseSink(database, folder / "refused", ANALYTICS), progress))
         forget_last_commit(progress)
     assert values(database.read_recent(ANALYTICS, at()), "window_start", "avg_price") == [(at(), Decimal("1.01"))]
-    assert values(spark.read.parquet((folder / "refused").path), "refusal") == ["out_of_range"]
+    assert values(spark.read.parquet((folder / "refused" / ANALYTICS.name).path), "refusal") == ["out_of_range"]
 
 
 def test_ticks_from_the_ends_of_the_calendar_fail_no_batch(spark, folder, warehouse, topic, progress):
@@ -151,7 +242,7 @@ def test_ticks_from_the_ends_of_the_calendar_fail_no_batch(spark, folder, wareho
     for price in (1, 2):
         arrivals = [message(10 * price + step, edge, price) | {"arrived_at": at()} for step, edge in enumerate(times)]
         topic.deliver(messages_of(spark, *arrivals))
-        ingest.run_tick_ingest(topic.stream(), warehouse.table(RAW_TICKS), folder / "rejects", progress)
+        wait(ingest.start_tick_ingest(topic.stream(), warehouse.table(RAW_TICKS), folder / "rejects", progress))
     assert values(warehouse.read(RAW_TICKS), "price") == [2, 2, 2]
 
 
@@ -170,14 +261,12 @@ def test_volume_change_reaches_across_batches_and_restarts(spark, folder, wareho
     ]
     features = INTRADAY.rows(intraday_features(frame(spark, ANALYTICS, rows)))
     models, inbox = anomaly_forest.train(features), folder / "inbox"
+    ForestStore(warehouse.models).save(models)
     for start in (0, 3, 6):
         arrivals = [row for row in rows if at(minutes=start) <= row["window_start"] < at(minutes=start + 3)]
         frame(spark, ANALYTICS, arrivals).write.mode("append").parquet(inbox.path)
-        wait(
-            forest.start_forest_scoring(
-                stream_files(inbox, ANALYTICS), models, warehouse.table(FOREST_SCORES), progress
-            )
-        )
+        store, scores = ForestStore(warehouse.models), warehouse.table(FOREST_SCORES)
+        wait(forest.start_forest_scoring(stream_files(inbox, ANALYTICS), store, scores, progress))
         if start == 3:
             forget_last_commit(progress)
     in_one_go = anomaly_forest.classify(INTRADAY.named(anomaly_forest.score(features, models)))

@@ -1,7 +1,11 @@
 """Keyed tables: merging, coercion, retention and recovery."""
 
 import math
+import os
+from dataclasses import replace
+from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +13,7 @@ import pytest
 from tests.support import at, frame, tick_rows, ticks_of, values
 from tickloom.jobs.summaries import merge_anomalies
 from tickloom.jobs.ticks import LATER_MESSAGE
+from tickloom.plans.parallel import run_together
 from tickloom.schemas import ANOMALIES, PREDICTIONS, RAW_TICKS
 from tickloom.sources.periods import PeriodFolders
 from tickloom.sources.tables import Table
@@ -79,6 +84,7 @@ def test_a_time_range_reads_only_its_periods(ticks):
 @pytest.mark.parametrize("small_write_bytes", [0, 1 << 20])
 def test_only_periods_with_a_changed_row_are_rewritten(spark, ticks, small_write_bytes, monkeypatch):
     monkeypatch.setattr("tickloom.sources.periods.SMALL_WRITE_BYTES", small_write_bytes)
+    ticks = Table(replace(RAW_TICKS, appends_corrections=False), ticks.location)
     before = data_files(ticks)
     batch = daily_ticks(spark, {0: 1.0, 1: None, 2.1: 4.0, 5: 5.0})
     assert ticks.upsert(batch, "load") == {"unchanged": 1, "updated": 1, "inserted": 2}
@@ -91,6 +97,44 @@ def test_only_periods_with_a_changed_row_are_rewritten(spark, ticks, small_write
     assert not list(Path(ticks.location.path).glob("_rewrites/*"))
 
 
+def test_resends_and_corrections_rewrite_no_day_until_it_is_compacted(spark, ticks):
+    before = data_files(ticks)
+    for seq, prices in enumerate([{0: 1.0, 1: 7.0}, {1: 8.0, 2: None}]):
+        ticks.upsert(daily_ticks(spark, prices).selectExpr("*", f"{seq}L AS seq"), "load", when=LATER_MESSAGE)
+    assert data_files(ticks) == before
+    assert values(ticks.read(), "price") == [None, 1.0, 2.5, 8.0]
+
+    assert [ticks.compact(until=at(days=1.5)) for _ in range(2)] == [{at().date(), at(days=1).date()}, set()]
+    assert values(spark.read.parquet(ticks.location.path), "price") == [1.0, 2.5, 3.0, 8.0]
+    ticks.upsert(daily_ticks(spark, {1: 9.0}), "load")
+    assert values(ticks.read(), "price") == [None, 1.0, 2.5, 9.0]
+
+
+def test_a_purge_takes_expired_corrections_along_and_keeps_the_others(spark, ticks):
+    ticks.upsert(daily_ticks(spark, {0: 5.0, 1: 6.0, 1.25: 7.0, 2: 8.0}), "load")
+    assert ticks.delete_before(at(days=1.1)) == 2
+    assert values(ticks.read(), "price") == [7.0, 8.0]
+
+
+def test_overlapping_writers_all_survive(spark, warehouse):
+    def write(number: int) -> None:
+        rows = anomalies(spark, {"symbol": "SHARED", "anomaly_score": float(number)}, {"symbol": str(number)})
+        warehouse.table(ANOMALIES).upsert(rows, f"writer-{number}")
+
+    run_together(spark, [partial(write, number) for number in range(4)])
+    assert values(warehouse.read(ANOMALIES), "symbol") == ["0", "1", "2", "3", "SHARED"]
+
+
+def test_a_writer_gives_up_loudly_but_does_not_wait_for_a_dead_one(spark, ticks, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.locks.PATIENCE", timedelta(0))
+    with ticks.held(), pytest.raises(TimeoutError):
+        ticks.delete_before(at(days=1))
+    abandoned = Path(ticks.location.path, "_writers", "abandoned")
+    abandoned.touch()
+    os.utime(abandoned, (0, 0))
+    assert ticks.delete_before(at(days=1)) == 1
+
+
 def test_an_earlier_message_never_replaces_a_later_one(spark, ticks):
     for seq, price in ((5, 7.0), (9, 7.0), (6, 8.0)):
         ticks.upsert(ticks_of(spark, [price]).selectExpr("*", f"{seq}L AS seq"), "load", when=LATER_MESSAGE)

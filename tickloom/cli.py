@@ -8,6 +8,7 @@ import signal
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ from tickloom.jobs.dashboard import Dashboard
 from tickloom.models.anomaly_forest import ForestStore
 from tickloom.models.price_model import PriceModelStore
 from tickloom.operators.constraints import count_violations
-from tickloom.operators.features import INTRADAY
 from tickloom.queries.catalog import all_queries
 from tickloom.session import build_session
 from tickloom.settings import PRICE_MODEL_VERSION, RETENTION
@@ -29,6 +29,7 @@ from tickloom.sources.topics import open_topic, stream_files
 from tickloom.sources.warehouse import Warehouse, export_path, read_flat
 from tickloom.streaming import analytics, forest, ingest, predictions
 from tickloom.streaming.runner import Progress, wait
+from tickloom.streaming.sinks import DatabaseSink
 
 type Job = Callable[[Warehouse, argparse.Namespace], object]
 
@@ -65,12 +66,6 @@ _OPTIONS = {
     "--checkpoint": {"help": "where the stream keeps its progress; by default in the warehouse"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running at this pace; by default drain and end"},
     "--batch-limit": {"type": int, "help": "the most messages (Kafka) or bytes (folder) in a batch"},
-    "--merge-every": {
-        "type": _seconds,
-        "default": ingest.MERGE_EVERY,
-        "metavar": "SECONDS",
-        "help": "time between merges",
-    },
     "--keep": {"type": _retention, "action": "append", "metavar": "TABLE=DAYS", "help": "another retention period"},
     "--url": {"required": True, "help": "the database's JDBC URL"},
     "--credentials": {"type": Path, "help": "a JSON file of connection properties, such as user and password"},
@@ -103,6 +98,10 @@ def _progress(warehouse: Warehouse, args: argparse.Namespace) -> Progress:
     return Progress(chosen or warehouse.checkpoint(args.command), args.every)
 
 
+def _database(warehouse: Warehouse, args: argparse.Namespace) -> Database:
+    return Database(warehouse.spark, args.url, json.loads(args.credentials.read_text()) if args.credentials else {})
+
+
 @_job()
 def create_tables(warehouse, args):
     """Create the market and application tables that are missing."""
@@ -157,15 +156,15 @@ def publish_results(warehouse, args):
 @_job(*_STREAM, "--as-of")
 def land_messages(warehouse, args):
     """Keep every message that arrives from the first start on, untouched."""
-    landed = warehouse.table(schemas.MESSAGES)
+    landed = warehouse.table(schemas.LANDED_MESSAGES)
     wait(ingest.start_landing(_messages(warehouse, args), landed, args.as_of, _progress(warehouse, args)))
 
 
-@_job(*_STREAM, "--merge-every")
+@_job(*_STREAM)
 def ingest_ticks(warehouse, args):
     """Stream valid messages into the raw tick table."""
     table, rejects = warehouse.table(schemas.RAW_TICKS), warehouse.report("rejects")
-    ingest.run_tick_ingest(_messages(warehouse, args), table, rejects, _progress(warehouse, args), args.merge_every)
+    wait(ingest.start_tick_ingest(_messages(warehouse, args), table, rejects, _progress(warehouse, args)))
 
 
 @_job(*_STREAM, "--as-of", "--models")
@@ -174,6 +173,14 @@ def stream_analytics(warehouse, args):
     wait(*analytics.start_analytics(_messages(warehouse, args), warehouse, args.as_of, _progress(warehouse, args)))
 
 
+@_job(*_STREAM, "--as-of", "--models", "--url", "--credentials")
+def stream_to_database(warehouse, args):
+    """Stream the outputs of stream-analytics into a relational database."""
+    sink_for = partial(DatabaseSink, _database(warehouse, args), warehouse.report("refused_by_database"))
+    messages, progress = _messages(warehouse, args), _progress(warehouse, args)
+    wait(*analytics.start_analytics(messages, warehouse, args.as_of, progress, sink_for))
+
+
 @_job(*_STREAM, "--models")
 def stream_predictions(warehouse, args):
     """Stream price estimates, switching to each model that refresh-price-model releases."""
@@ -198,7 +205,7 @@ def stream_alerts(warehouse, args):
 def stream_forests(warehouse, args):
     """Score arriving minute statistics with the saved forests."""
     windows = stream_files(Location(warehouse.spark, args.windows), schemas.ANALYTICS)
-    models, scores = ForestStore(warehouse.models).load(INTRADAY), warehouse.table(schemas.FOREST_SCORES)
+    models, scores = ForestStore(warehouse.models), warehouse.table(schemas.FOREST_SCORES)
     wait(forest.start_forest_scoring(windows, models, scores, _progress(warehouse, args)))
 
 
@@ -226,6 +233,12 @@ def detect_anomalies(warehouse, args):
     return anomalies.detect_anomalies(warehouse, args.as_of).groupBy("anomaly_type").count()
 
 
+@_job("--as-of", "--models")
+def flag_anomalies(warehouse, args):
+    """Score the last hour with the saved forests and store its outliers."""
+    return anomalies.flag_last_hour(warehouse, args.as_of).groupBy("anomaly_type").count()
+
+
 @_job("--as-of", "--models", "--version")
 def train_price_model(warehouse, args):
     """Train the price model and save it under a version."""
@@ -262,8 +275,7 @@ def export_extracts(warehouse, args):
 def sync_database(warehouse, args):
     """Upsert a table's recent rows into a relational database."""
     spec = schemas.TABLES[args.table]
-    database = Database(warehouse.spark, args.url, json.loads(args.credentials.read_text()) if args.credentials else {})
-    database.upsert(warehouse.read(spec, midnight_before(args.as_of, args.days)), spec)
+    _database(warehouse, args).upsert(warehouse.read(spec, midnight_before(args.as_of, args.days)), spec)
 
 
 @_job("--as-of", "--keep")
@@ -272,6 +284,12 @@ def purge(warehouse, args):
     return maintenance.purge_expired(warehouse, args.as_of, RETENTION | dict(args.keep or ()))
 
 
+@_job("--as-of")
+def compact(warehouse, args):
+    """Fold the corrections of past days into the raw ticks' files."""
+    return sorted(map(str, maintenance.compact_ticks(warehouse, args.as_of)))
+
+
 @_job("--as-of", "--backups")
 def back_up(warehouse, args):
     """Write a dated snapshot of the market tables."""
@@ -286,7 +304,7 @@ def restore(warehouse, args):
 
 @_job("--as-of", "--downloads", "--responses", "--source", "--models")
 def daily_market(warehouse, args):
-    """Backfill, collect quotes, drain the stream, train, summarise and purge."""
+    """Backfill, collect quotes, drain the stream, train, summarise, purge and compact."""
     downloads = read_flat(warehouse.spark, args.downloads, schemas.VENDOR_BARS)
     responses = read_flat(warehouse.spark, args.responses, schemas.VENDOR_QUOTES)
     workflows.run_daily_market(warehouse, downloads, responses, _messages(warehouse, args), args.as_of)

@@ -1,6 +1,5 @@
 """The model-based anomaly job."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,9 +27,9 @@ def train_forests(warehouse: Warehouse, as_of: datetime) -> None:
     ForestStore(warehouse.models).save(anomaly_forest.train(training_rows(warehouse, as_of)))
 
 
-def score_last_hour(analytics: DataFrame, models: DataFrame, as_of: datetime) -> DataFrame:
-    """The last hour's windows of the symbols that have a model, scored and classified."""
-    return anomaly_forest.classify(INTRADAY.named(anomaly_forest.score(recent_rows(analytics, as_of), models)))
+def judge_windows(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """The intraday feature ``rows`` of the symbols that have a model, scored and classified."""
+    return anomaly_forest.classify(INTRADAY.named(anomaly_forest.score(rows, models)))
 
 
 def flag_last_hour(warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -39,10 +38,10 @@ def flag_last_hour(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     Returns all scored windows.
     """
     windows = warehouse.read(ANALYTICS, as_utc(as_of) - LAST_HOUR)
-    scored = materialize(score_last_hour(windows, ForestStore(warehouse.models).load(INTRADAY), as_of))
+    rows = materialize(recent_rows(windows, as_of))
+    scored = materialize(judge_windows(rows, ForestStore(warehouse.models).load_for(rows)))
     flagged = anomaly_forest.outliers(scored).join(windows.select(*ANALYTICS.key, "window_end"), list(ANALYTICS.key))
-    # These symbols are already stored with their statistics, so none is refused for its length.
-    merge_anomalies(warehouse.table(replace(ANOMALIES, max_length={})), flagged, "forests")
+    merge_anomalies(warehouse.table(ANOMALIES), flagged, "forests")
     return scored
 
 

@@ -1,4 +1,4 @@
-"""Retention and backups."""
+"""Retention, compaction and backups."""
 
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.times import as_utc
+from tickloom.functions.times import as_utc, midnight_before
 from tickloom.plans.parallel import run_together
-from tickloom.schemas import MARKET_TABLES, TABLES, TableSpec
+from tickloom.schemas import MARKET_TABLES, RAW_TICKS, TABLES, TableSpec
 from tickloom.settings import RETENTION
 from tickloom.sources.files import Location
 from tickloom.sources.outputs import replace_partition
@@ -28,12 +28,20 @@ def purge_expired(
     return dict(zip(purges, run_together(warehouse.spark, purges.values()), strict=True))
 
 
+def compact_ticks(warehouse: Warehouse, as_of: datetime) -> set[date]:
+    """Fold the corrections of the days before that of ``as_of`` into the raw ticks, and return those days."""
+    return warehouse.table(RAW_TICKS).compact(until=midnight_before(as_of, 0))
+
+
 def back_up(warehouse: Warehouse, backups: Location, day: date, specs: Iterable[TableSpec] = MARKET_TABLES) -> None:
-    """Write a full snapshot of each table for ``day``, in place of any earlier one of that day."""
+    """Write a full snapshot of each table for ``day``, in place of any earlier one of that day.
+
+    It includes the positions and load ids by which a restored table still knows a replay for what it is.
+    """
 
     def write(spec: TableSpec) -> None:
         snapshot = _snapshot(backups, spec, day)
-        replace_partition(warehouse.read(spec), snapshot)
+        replace_partition(warehouse.read(spec, hidden=True), snapshot)
         (snapshot / _COMPLETE).write_once("")
 
     run_together(warehouse.spark, [partial(write, spec) for spec in specs])
@@ -41,7 +49,7 @@ def back_up(warehouse: Warehouse, backups: Location, day: date, specs: Iterable[
 
 def read_snapshot(backups: Location, spec: TableSpec, day: date) -> DataFrame:
     """A table as it was backed up for ``day``. A half-written snapshot is refused."""
-    return backups.spark.read.parquet(_complete_snapshot(backups, spec, day).path)
+    return backups.spark.read.parquet(_complete_snapshot(backups, spec, day).path).select(*spec.columns)
 
 
 def restore(warehouse: Warehouse, backups: Location, day: date, specs: Iterable[TableSpec] = MARKET_TABLES) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.times import as_utc, file_stamp
 from tickloom.jobs.anomalies import train_forests
 from tickloom.jobs.history import backfill_history
-from tickloom.jobs.maintenance import back_up, purge_expired
+from tickloom.jobs.maintenance import back_up, compact_ticks, purge_expired
 from tickloom.jobs.prices import train_price_model
 from tickloom.jobs.summaries import report_yesterday, summarize_yesterday
 from tickloom.jobs.ticks import collect_quotes
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def run_daily_market(
     warehouse: Warehouse, downloads: DataFrame, responses: DataFrame, messages: DataFrame, as_of: datetime
 ) -> None:
-    """Backfill history, publish quotes, drain the stream, train, summarise yesterday and purge.
+    """Backfill history, publish quotes, drain the stream, train, summarise yesterday, purge and compact.
 
     The stream is ``messages`` followed by the published quotes. Yesterday's bars from ticks replace
     the vendor's, and the purge also covers what this run wrote.
@@ -41,6 +41,7 @@ def run_daily_market(
         "train_price_model": lambda: train_price_model(warehouse, as_of),
         "summarize": lambda: summarize_yesterday(warehouse, as_of),
         "purge": lambda: purge_expired(warehouse, as_of),
+        "compact": lambda: compact_ticks(warehouse, as_of),
     }
     _run_stages(stages, warehouse.root / "runs" / "daily_market" / file_stamp(as_of))
 

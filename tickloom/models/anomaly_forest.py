@@ -19,7 +19,7 @@ from tickloom.operators.slices import of_symbol
 from tickloom.plans.ordered import unit_quantile
 from tickloom.plans.parallel import ship_with_tasks, task_count
 from tickloom.plans.reuse import materialize, materialize_measured
-from tickloom.plans.skew import Lanes, join_lookup, size_totals
+from tickloom.plans.skew import KeySizes, Lanes, join_lookup, size_totals
 from tickloom.schemas import TableSpec
 from tickloom.settings import CONTAMINATION, SEED, TREE_COUNT, VOLATILE_RANGE_PCT
 from tickloom.sources.files import Location
@@ -41,7 +41,7 @@ FORESTS = TableSpec(
     key=MODEL_KEY,
 )
 
-# All trees together draw this many rows, so no task needs to see more of one model's rows at a time.
+# All trees together draw this many rows, and a task scores no more of one model's rows at a time.
 GROUP_ROWS = TREE_COUNT * isolation_trees.SAMPLE_SIZE
 
 _MODELS_PER_TASK = 500
@@ -49,35 +49,33 @@ _ROWS_PER_TASK = 250_000
 
 
 def train(rows: DataFrame, contamination: float = CONTAMINATION, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """Fit a model to every feature set and symbol that has two or more ``rows``, which are read twice.
+    """Fit a model to every feature set and symbol that has two or more ``rows``, which are read three times.
 
     A model's threshold is the quantile of all its training scores that leaves ``contamination`` above it.
 
-    The trees of a symbol with over ``group_rows`` rows draw their samples from a random pool of that
-    size, which leaves each sample uniform. Its threshold then comes from a distributed scoring pass.
+    Every tree draws its sample from all of its symbol's rows, but only the rows that may be drawn travel to
+    the task that grows the forest. All rows are then scored in lanes of ``group_rows``.
     """
     scalers, seen = materialize_measured(
         fit_scalers(rows).where("training_rows >= 2"), models=F.expr("count(*)"), **size_totals("training_rows")
     )
+    lanes = Lanes(KeySizes(scalers, MODEL_KEY, "training_rows", seen["total"], seen["largest"]), group_rows)
     tasks = task_count(rows.sparkSession, seen["models"], _MODELS_PER_TASK)
 
-    def fit(pools: DataFrame) -> DataFrame:
-        pairs = _grouped(pools.select(*MODEL_KEY, "row_time", *FEATURES), tasks).cogroup(_grouped(scalers, tasks))
-        return materialize(pairs.applyInArrow(lambda pool, scaler: _fit_one(pool, scaler, contamination), FORESTS.ddl))
-
-    if seen["largest"] <= group_rows:
-        return fit(rows)
-    is_large = f"training_rows > {group_rows}"
-    sized = join_lookup(rows, scalers.select(*MODEL_KEY, "training_rows"), MODEL_KEY, size="training_rows")
-    pool_size = max(group_rows, 2 * isolation_trees.SAMPLE_SIZE)
-    models = fit(sized.where(f"pmod(xxhash64(row_time, {SEED}), training_rows) < {pool_size}"))
-    scores = score(sized.where(is_large).drop("training_rows"), models.where(is_large), group_rows)
-    thresholds = unit_quantile(scores, MODEL_KEY, "isolation_score", 1 - contamination)
-    return (
-        join_lookup(models, thresholds, MODEL_KEY, "left")
-        .withColumn("threshold", F.coalesce("quantile", "threshold"))
-        .drop("quantile")
+    @F.arrow_udf("boolean")
+    def may_be_drawn(names: pa.Array, row_counts: pa.Array) -> pa.Array:
+        return pa.array(isolation_trees.may_be_drawn(names.to_numpy(), row_counts.to_numpy(), TREE_COUNT, SEED))
+
+    # A model has more rows than fill all its lanes but one. Too low a count only lets more rows through.
+    candidates = (
+        lanes.counted(rows.select(*MODEL_KEY, F.unix_micros("row_time").alias("name"), *FEATURES))
+        .where(may_be_drawn("name", F.expr(f"(lanes - 1) * {group_rows}L")))
+        .drop("lanes")
     )
+    pairs = _grouped(candidates, tasks).cogroup(_grouped(scalers, tasks))
+    forests = materialize(pairs.applyInArrow(_grow, FORESTS.ddl))
+    thresholds = unit_quantile(_score_in_lanes(rows, forests, lanes), MODEL_KEY, "isolation_score", 1 - contamination)
+    return join_lookup(forests, thresholds, MODEL_KEY).withColumn("threshold", F.col("quantile")).drop("quantile")
 
 
 def score(rows: DataFrame, models: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -87,15 +85,8 @@ def score(rows: DataFrame, models: DataFrame, group_rows: int = GROUP_ROWS) -> D
     job if it is given other features than it was trained on. A hot symbol's rows are split into
     lanes that each get a copy of its model.
     """
-    lanes = Lanes.measure(rows, MODEL_KEY, group_rows)
-    tasks = task_count(rows.sparkSession, lanes.sizes.total, _ROWS_PER_TASK)
-    schema = f"{rows.schema.toNullable().toDDL()}, isolation_score double, threshold double, training_rows bigint"
-    return (
-        _grouped(lanes.scatter(rows), tasks, "lane")
-        .cogroup(_grouped(lanes.replicate(models), tasks, "lane"))
-        .applyInArrow(_score_lane, schema)
-        .withColumn("decision", F.expr("threshold - isolation_score"))
-    )
+    scored = _score_in_lanes(rows, models, Lanes.measure(rows, MODEL_KEY, group_rows))
+    return scored.withColumn("decision", F.expr("threshold - isolation_score"))
 
 
 def classify(scored: DataFrame, volatile_range_pct: float = VOLATILE_RANGE_PCT) -> DataFrame:
@@ -131,6 +122,18 @@ class ForestStore:
         models = of_symbol(self._table.read(), symbol)
         return models if feature_set is None else models.where(F.col("feature_set") == feature_set.name)
 
+    def load_for(self, rows: DataFrame) -> DataFrame:
+        """A copy of just the models that ``rows`` need. Unlike the result of ``load``, it outlives a later save."""
+        with self._table.held():
+            return materialize(join_lookup(self.load(), rows.select(*MODEL_KEY).distinct(), MODEL_KEY, "left_semi"))
+
+
+def _score_in_lanes(rows: DataFrame, models: DataFrame, lanes: Lanes) -> DataFrame:
+    tasks = task_count(rows.sparkSession, lanes.sizes.total, _ROWS_PER_TASK)
+    schema = f"{rows.schema.toNullable().toDDL()}, isolation_score double, threshold double, training_rows bigint"
+    pairs = _grouped(lanes.scatter(rows), tasks, "lane").cogroup(_grouped(lanes.replicate(models), tasks, "lane"))
+    return pairs.applyInArrow(_score_lane, schema)
+
 
 def _grouped(rows: DataFrame, tasks: int, *more_keys: str) -> GroupedData:
     """One side of a cogroup. Its columns are aliased, or Spark could not tell two sides of one origin apart."""
@@ -143,19 +146,17 @@ def _scaled(rows: pa.Table, model: dict) -> np.ndarray:
     return (points - [model[name] for name in MEANS]) / [model[name] for name in SCALES]
 
 
-def _fit_one(pool: pa.Table, scaler: pa.Table, contamination: float) -> pa.Table:
-    """Extend a model's scaler row by its forest. A symbol with too few rows has no scaler row."""
-    thresholds, node_features, node_values = [], [], []
+def _grow(candidates: pa.Table, scaler: pa.Table) -> pa.Table:
+    """Extend a model's scaler row by its forest, as yet without a threshold. Too few rows have no scaler row."""
+    node_features, node_values = [], []
     for model in scaler.to_pylist():
-        points = _scaled(pool.sort_by("row_time"), model)
-        features, values = isolation_trees.grow(points, TREE_COUNT, SEED)
-        scores = isolation_trees.score(points, features, values, TREE_COUNT, model["training_rows"])
-        thresholds.append(np.quantile(scores, 1 - contamination))
+        points, names = _scaled(candidates, model), candidates["name"].to_numpy()
+        features, values = isolation_trees.grow(points, names, TREE_COUNT, SEED)
         node_features.append(features.tobytes())
         node_values.append(values.tobytes())
     return (
         scaler.append_column("tree_count", pa.array([TREE_COUNT] * scaler.num_rows, pa.int32()))
-        .append_column("threshold", pa.array(thresholds, pa.float64()))
+        .append_column("threshold", pa.array(np.full(scaler.num_rows, np.nan)))
         .append_column("node_features", pa.array(node_features, pa.binary()))
         .append_column("node_values", pa.array(node_values, pa.binary()))
     )

@@ -14,6 +14,8 @@ LEAF = -1
 SAMPLE_SIZE = 256
 
 _ROWS_PER_WALK = 512
+# The multipliers of the MurmurHash3 finaliser.
+_SCRAMBLERS = np.array([0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
 
 
 def average_path(size: np.ndarray | int) -> np.ndarray:
@@ -23,14 +25,31 @@ def average_path(size: np.ndarray | int) -> np.ndarray:
     return np.where(size > 2, 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many, size - 1)
 
 
-def grow(points: np.ndarray, trees: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Grow each tree on its own sample of ``points``, drawn without replacement."""
+def lots(names: np.ndarray, trees: int, seed: int) -> np.ndarray:
+    """For each tree and each row, known by an integer name, a fixed random number between 0 and 1.
+
+    A tree's sample is the rows with its lowest lots. That is a uniform draw without replacement from all rows,
+    and a row can tell by itself whether it has a chance.
+    """
+    mixed = names.astype(np.uint64) + np.random.default_rng(seed).integers(2**64, size=(trees, 1), dtype=np.uint64)
+    for multiplier in _SCRAMBLERS:
+        mixed = (mixed ^ mixed >> np.uint64(33)) * multiplier
+    return mixed / 2.0**64
+
+
+def may_be_drawn(names: np.ndarray, row_counts: np.ndarray, trees: int, seed: int) -> np.ndarray:
+    """Whether a row is, for some tree, among about the lowest two samples' worth of its model's ``row_counts`` lots.
+
+    That fewer than one sample's worth pass has a probability below 1e-33.
+    """
+    return lots(names, trees, seed).min(axis=0) * row_counts <= 2 * SAMPLE_SIZE
+
+
+def grow(points: np.ndarray, names: np.ndarray, trees: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Grow each tree on its own sample of ``points``, drawn by the ``lots`` of their ``names``."""
     random = np.random.default_rng(seed)
     sample = min(SAMPLE_SIZE, len(points))
-    if sample == len(points):
-        drawn = np.tile(np.arange(sample), trees)
-    else:
-        drawn = np.concatenate([random.choice(len(points), sample, replace=False) for _ in range(trees)])
+    drawn = np.argpartition(lots(names, trees, seed), sample - 1)[:, :sample].ravel()
     # One row per feature; the points of the current level's nodes lie side by side, node after node.
     members, sizes = points.T.astype(np.float32).take(drawn, axis=1), np.full(trees, sample)
     last_level = math.ceil(math.log2(sample))

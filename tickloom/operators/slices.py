@@ -4,21 +4,39 @@ A look-back includes its lower bound and has no upper bound. ``as_of`` stands in
 that any run can be repeated. The filters compare a bare column with a literal and so reach the scan.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import as_utc, midnight_before
+from tickloom.functions.times import as_utc, micros, midnight_before
 from tickloom.schemas import TableSpec
 from tickloom.settings import HISTORY_DAYS
 
+_MOST_RANGES = 16
+
 
 def time_bound(spec: TableSpec, moment: datetime) -> date | datetime:
     """An instant in the type of a table's time column."""
     return as_utc(moment).date() if spec.is_dated else as_utc(moment)
 
 
+def in_windows(column: str, starts: Iterable[int], size: timedelta) -> Column:
+    """A filter that keeps at least the windows of ``size`` that have these ``starts``, in microseconds.
+
+    It consists of a few time ranges, so that a scan can skip files and pages by their statistics.
+    """
+    ordered, length = sorted(starts), micros(size)
+    gaps = [(start + length, following) for start, following in pairwise(ordered) if following > start + length]
+    widest = sorted(nlargest(_MOST_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [ordered[0], *chain(*widest), ordered[-1] + length] if ordered else []
+    ranges = (f"{column} >= timestamp_micros({a}) AND {column} < timestamp_micros({b})" for a, b in batched(edges, 2))
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def within(rows: DataFrame, spec: TableSpec, since: datetime | None, until: datetime | None = None) -> DataFrame:
     """The rows of a table whose time is from ``since`` up to but excluding ``until``."""
     if since:

@@ -12,22 +12,15 @@ from tickloom.sources.warehouse import Warehouse, export_path, read_flat
 # The instant that the queries take as "now" unless they are given another.
 AS_OF = datetime(2024, 3, 15, 15, tzinfo=UTC)
 
-_MODEST_BYTES = range(512 << 10, 128 << 20)
-
 
 def read(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return read_flat(spark, export_path(data_dir, spec), spec)
 
 
-def read_spread(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """``read`` for costly per-row work such as JSON."""
-    return _spread(read(spark, data_dir, spec), Location(spark, export_path(data_dir, spec)))
-
-
 def message_stream(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
     """The dataset's messages as a stream; without ``batch_bytes`` as one backlog, in which nothing is late."""
     source = Location(spark, export_path(data_dir, MESSAGES))
-    return _spread(stream_files(source, MESSAGES, batch_bytes), source)
+    return stream_files(source, MESSAGES, batch_bytes)
 
 
 def sandbox(spark: SparkSession, data_dir: str, *copied: TableSpec) -> Warehouse:
@@ -35,11 +28,3 @@ def sandbox(spark: SparkSession, data_dir: str, *copied: TableSpec) -> Warehouse
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").path, exports=data_dir)
     warehouse.load(*copied)
     return warehouse
-
-
-def _spread(rows: DataFrame, source: Location) -> DataFrame:
-    """Deal out the rows of a modest file whose few row groups would leave most cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if source.is_file() and source.size() in _MODEST_BYTES and 2 * source.row_groups() <= cores:
-        return rows.repartition(cores)
-    return rows

@@ -7,7 +7,7 @@ from tickloom.functions.times import parse_iso
 from tickloom.jobs.history import usable_bars
 from tickloom.jobs.ticks import RESULT_TOPICS, collect_quotes, publish_results, publish_ticks
 from tickloom.operators import messages, monitoring, vendor
-from tickloom.queries.dataset import read, read_spread
+from tickloom.queries.dataset import read
 from tickloom.schemas import MESSAGES, RAW_TICKS, VENDOR_BARS, VENDOR_QUOTES
 from tickloom.sources.files import scratch_folder
 from tickloom.sources.topics import FolderTopic
@@ -15,42 +15,42 @@ from tickloom.sources.topics import FolderTopic
 
 def parse_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered message as a tick, with nulls for whatever could not be read."""
-    return messages.parse_ticks(read_spread(spark, data_dir, MESSAGES).drop("arrived_at"))
+    return messages.parse_ticks(read(spark, data_dir, MESSAGES).drop("arrived_at"))
 
 
 def parse_ticks_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message as a valid tick or with the reason for rejecting it."""
-    return messages.validate_ticks(read_spread(spark, data_dir, MESSAGES).drop("arrived_at")).drop("payload").distinct()
+    return messages.validate_ticks(read(spark, data_dir, MESSAGES).drop("arrived_at")).drop("payload").distinct()
 
 
 def feed_health_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick feed's volume, faults and delays per hour."""
-    return monitoring.feed_health(read_spread(spark, data_dir, MESSAGES))
+    return monitoring.feed_health(read(spark, data_dir, MESSAGES))
 
 
 def normalize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call to the quote vendor as a tick or with the reason why it gave none."""
-    return vendor.check_quotes(read_spread(spark, data_dir, VENDOR_QUOTES))
+    return vendor.check_quotes(read(spark, data_dir, VENDOR_QUOTES))
 
 
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed bars of every history download, typed and with their change."""
     report = scratch_folder(spark, "reports") / "download_faults"
-    return usable_bars(read_spread(spark, data_dir, VENDOR_BARS), report).distinct()
+    return usable_bars(read(spark, data_dir, VENDOR_BARS), report).distinct()
 
 
 def quote_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the vendor's good quotes as tick messages, and decode what was published."""
     folder = scratch_folder(spark, "quotes")
     topic = FolderTopic(folder / "raw-data")
-    collect_quotes(read_spread(spark, data_dir, VENDOR_QUOTES), topic, folder / "failed_fetches")
+    collect_quotes(read(spark, data_dir, VENDOR_QUOTES), topic, folder / "failed_fetches")
     return messages.parse_ticks(topic.read().select("payload")).select(*messages.TICK_COLUMNS)
 
 
 def tick_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every stored tick as a JSON message, and return each message with its decoded values."""
     topic = FolderTopic(scratch_folder(spark, "topics") / "raw-data")
-    publish_ticks(read_spread(spark, data_dir, RAW_TICKS), topic)
+    publish_ticks(read(spark, data_dir, RAW_TICKS), topic)
     decoded = messages.parse_ticks(topic.read().selectExpr("payload", "string(payload) AS message"))
     return decoded.select("symbol", "event_time", "message", "timestamp_text", *messages.MEASURE_TYPES)
 

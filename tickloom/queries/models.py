@@ -132,4 +132,4 @@ def stored_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def _judged_last_hour(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     analytics = read(spark, data_dir, ANALYTICS)
     models = anomaly_forest.train(materialize(features.history_rows(analytics, as_of)))
-    return anomalies.score_last_hour(analytics, models, as_of)
+    return anomalies.judge_windows(features.recent_rows(analytics, as_of), models)

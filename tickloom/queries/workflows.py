@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs import summaries, workflows
 from tickloom.models.anomaly_forest import ForestStore
 from tickloom.operators import features, monitoring
-from tickloom.queries.dataset import AS_OF, message_stream, read_spread, sandbox
+from tickloom.queries.dataset import AS_OF, message_stream, read, sandbox
 from tickloom.schemas import MARKET_TABLES, VENDOR_BARS, VENDOR_QUOTES, WEEKLY_SUMMARY
 
 
 def daily_market_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the market workflow, and profile the six tables that it leaves behind."""
     warehouse = sandbox(spark, data_dir, *MARKET_TABLES)
-    downloads, responses = (read_spread(spark, data_dir, feed) for feed in (VENDOR_BARS, VENDOR_QUOTES))
+    downloads, responses = (read(spark, data_dir, feed) for feed in (VENDOR_BARS, VENDOR_QUOTES))
     workflows.run_daily_market(warehouse, downloads, responses, message_stream(spark, data_dir), as_of)
     return monitoring.profile_tables({spec: warehouse.table(spec).read() for spec in (*MARKET_TABLES, WEEKLY_SUMMARY)})
 

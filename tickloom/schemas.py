@@ -25,6 +25,7 @@ class TableSpec:
         time_column: what look-backs and retention filter on, and what the folders are cut by.
         period: the span of ``time_column`` that one folder holds.
         hidden: bookkeeping columns that are stored but not shown to readers.
+        appends_corrections: whether a changed row is appended, and its period only rewritten by a compaction.
         max_length: the most characters that a text column takes.
         required: columns beside the key that must not be null.
         unique: a second key, which rows with a null in it are free of.
@@ -36,6 +37,7 @@ class TableSpec:
     time_column: str | None = None
     period: Literal["day", "month"] = "day"
     hidden: Mapping[str, str] = field(default_factory=dict)
+    appends_corrections: bool = False
     max_length: Mapping[str, int] = field(default_factory=dict)
     required: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
@@ -58,6 +60,8 @@ def to_ddl(columns: Mapping[str, str]) -> str:
 # Declared sizes of the stored columns.
 CENTS = "decimal(10,2)"
 FOUR_PLACES = "decimal(10,4)"
+# A stored message position has room for a broker's time, partition and offset.
+POSITION = "decimal(38,0)"
 SYMBOL_LENGTH = 10
 BOUND_LENGTH = 10
 TYPE_LENGTH = 50
@@ -112,7 +116,8 @@ RAW_TICKS = TableSpec(
     },
     key=("symbol", "event_time"),
     time_column="event_time",
-    hidden={"seq": "bigint"},
+    hidden={"seq": POSITION},
+    appends_corrections=True,
 )
 ANALYTICS = TableSpec(
     "stock_analytics",
@@ -191,7 +196,8 @@ LIVE_INTRADAY_BARS = TableSpec(
     key=_WINDOW_KEY,
     time_column="window_start",
 )
-TICK_LOG = TableSpec("tick_log", {**RAW_TICKS.columns, "seq": "bigint"}, time_column="event_time")
+TICK_LOG = TableSpec("tick_log", {**RAW_TICKS.columns, "seq": POSITION}, time_column="event_time")
+LANDED_MESSAGES = replace(MESSAGES, columns={**MESSAGES.columns, "seq": POSITION})
 
 TYPED_TABLES = (ANALYTICS, ANOMALIES, DAILY_SUMMARY)
 MARKET_TABLES = (RAW_TICKS, ANALYTICS, ANOMALIES, PREDICTIONS, DAILY_SUMMARY)
@@ -246,7 +252,7 @@ FIRED_ALERTS = TableSpec(
         "user_id": "bigint",
         "symbol": "string",
         "bound": "double",
-        "seq": "bigint",
+        "seq": POSITION,
         "event_time": "timestamp",
         "price": "double",
     },
@@ -261,7 +267,7 @@ TABLES = {
     for spec in (
         *MARKET_TABLES,
         *APP_TABLES,
-        MESSAGES,
+        LANDED_MESSAGES,
         PRICE_CHANGES,
         FOREST_SCORES,
         WEEKLY_SUMMARY,

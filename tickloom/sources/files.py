@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 from uuid import uuid4
 
@@ -45,16 +46,20 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
 
-    def row_groups(self) -> int:
-        """How many tasks can share the reading of this Parquet file."""
-        reader = self.spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
-        return reader.readFooter(self._system.getConf(), self._hadoop_path).getBlocks().size()
-
     def children(self) -> list[Location]:
         """What the folder holds, by name; nothing if it is missing."""
         entries = self._system.listStatus(self._hadoop_path) if self.exists() else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
+    def modification_times(self) -> dict[str, datetime]:
+        """When each entry of this folder was last written, by the file system's clock."""
+        entries = self._system.listStatus(self._hadoop_path)
+        return {e.getPath().getName(): datetime.fromtimestamp(e.getModificationTime() / 1000, UTC) for e in entries}
+
+    def touch(self) -> None:
+        """Make this an empty file that was written just now."""
+        self._system.create(self._hadoop_path, True).close()
+
     def make_folder(self) -> Location:
         self._system.mkdirs(self._hadoop_path)
         return self
@@ -142,6 +147,17 @@ class Drafts:
             self._made_here.remove(draft.name)
 
 
+@contextmanager
+def passing_file(folder: Location) -> Iterator[Location]:
+    """A new, empty file in ``folder``, which is removed after the block."""
+    file = folder / uuid4().hex
+    file.touch()
+    try:
+        yield file
+    finally:
+        file._system.delete(file._hadoop_path, False)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder for intermediate data that every executor sees, named by ``spark.checkpoint.dir``.
 

@@ -29,6 +29,11 @@ class PeriodFolders:
     def present(self) -> set[date]:
         return set(self._homes())
 
+    def has_rows(self, period: date) -> bool:
+        """Whether a present period holds more than what ``clear`` leaves: one empty file and its success mark."""
+        names = [child.name for child in _folder(self._location, period).children()]
+        return sum(name.startswith("part-") for name in names) > ("_SUCCESS" in names)
+
     def size(self, periods: Collection[date]) -> int:
         return sum(_folder(self._location, period).size() for period in periods)
 

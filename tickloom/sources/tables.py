@@ -2,33 +2,39 @@
 
 A table is an ordinary partitioned Parquet dataset that any engine can read. All changes go through
 Spark's writer: new keys are appended, and only the periods that hold a changed row are overwritten.
-A table takes one writer at a time.
+A table that is corrected often appends its changed rows too; other engines see those once it is compacted.
+Writers take turns.
 """
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import as_utc, utc_date
+from tickloom.functions.times import as_utc, floor_time, utc_date
 from tickloom.operators.constraints import coerced, with_refusal
 from tickloom.operators.merging import OUTCOMES, merged_rows
-from tickloom.operators.slices import time_bound, within
+from tickloom.operators.slices import in_windows, time_bound, within
 from tickloom.plans.reuse import materialize_measured
 from tickloom.plans.skew import fits_broadcast, total_bytes
-from tickloom.schemas import TableSpec
+from tickloom.schemas import TableSpec, to_ddl
+from tickloom.sources.corrections import Corrections
 from tickloom.sources.files import Location
+from tickloom.sources.locks import exclusive
 from tickloom.sources.periods import PeriodFolders, is_small_write, laid_out
 
 log = logging.getLogger(__name__)
 
 # The period of rows that have no time.
 UNDATED = date.max
+# A merge reads only the stretches of this length that its load touches.
+_STRETCH = timedelta(minutes=10)
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,7 @@ class Table:
         self._stored_types = {**spec.columns, **spec.hidden, "load_id": "string"}
         self._declaration = location / "_columns"
         self._folders = PeriodFolders(location, self._stored_types)
+        self._corrections = Corrections(location / "_corrections", self._stored_types, spec.key)
 
     def exists(self) -> bool:
         return self._declaration.exists()
@@ -65,13 +72,16 @@ class Table:
 
         A folder with other content is refused, so that a wrong path never gets overwritten.
         """
-        if not self.exists() and any(not child.name.startswith("_") for child in self.location.children()):
-            raise FileExistsError(f"{self.location.path} holds files that are not a table of this library")
-        declared = self._declaration.write_once(self.spec.ddl)
-        if declared != self.spec.ddl:
-            raise ValueError(f"{self.location.path} is not a {self.spec.name} table; it has the columns {declared}")
-        self._folders.recover()
-        return self
+        with self.held():
+            return self
+
+    @contextmanager
+    def held(self) -> Iterator[None]:
+        """``create`` the table, and keep all other writers waiting for the length of the block."""
+        self._declare()
+        with exclusive(self.location / "_writers"):
+            self._folders.recover()
+            yield
 
     def read(self, since: datetime | None = None, until: datetime | None = None, hidden: bool = False) -> DataFrame:
         """The rows from ``since`` up to but excluding ``until``; none if the table is missing."""
@@ -79,7 +89,7 @@ class Table:
 
     def read_periods(self, periods: Collection[date], hidden: bool = False) -> DataFrame:
         """The rows of these days, or of the months that start on them."""
-        return self._folders.scan(periods).selectExpr(*(self._stored_types if hidden else self.spec.columns))
+        return self._scan(periods).selectExpr(*(self._stored_types if hidden else self.spec.columns))
 
     def refused(self, load_id: str) -> DataFrame | None:
         """The rows that a load had to leave out, each with its ``refusal``; None if it never had any."""
@@ -89,18 +99,19 @@ class Table:
     def copy_from(self, source: Location) -> None:
         """Fill an empty table from flat Parquet that already has its form, without checking the rows.
 
-        Copying the same source again only completes a copy that failed.
+        Hidden columns are copied where the source has them. Copying the same source again only completes a
+        copy that failed.
         """
-        self.create()
         started, finished = self.location / "_copy_started", self.location / "_copy_finished"
-        has_rows = bool(self._folders.present())
-        if (has_rows and not started.exists()) or started.write_once(source.uri()) != source.uri():
-            raise FileExistsError(f"{self.location.path} has already been filled from elsewhere")
-        if not finished.exists():
-            rows = self._stored_form(self._spark.read.schema(self.spec.ddl).parquet(source.path), None)
-            write = self._folders.overwrite if has_rows else self._folders.append
-            write(laid_out(rows, source.size()))
-            finished.write_once("")
+        with self.held():
+            has_rows = bool(self._folders.present())
+            if (has_rows and not started.exists()) or started.write_once(source.uri()) != source.uri():
+                raise FileExistsError(f"{self.location.path} has already been filled from elsewhere")
+            if not finished.exists():
+                rows = self._spark.read.schema(to_ddl(self._stored_types)).parquet(source.path)
+                write = self._folders.overwrite if has_rows else self._folders.append
+                write(laid_out(rows.select(*self._stored_types, self._period().alias("period")), source.size()))
+                finished.write_once("")
 
     def append(self, rows: DataFrame, load_id: str) -> set[date]:
         """Add rows regardless of any key, and return their periods.
@@ -108,13 +119,14 @@ class Table:
         Delivering a load again replaces its earlier delivery.
         """
         load = self._admit(rows, load_id)
-        shared = load.periods & self._folders.present()
-        stored, of_this_load = self._folders.scan(shared), F.col("load_id").eqNullSafe(load_id)
-        if shared and not stored.where(of_this_load).isEmpty():
-            renewed = stored.where(~of_this_load).unionByName(load.rows)
-            self._folders.overwrite(laid_out(renewed, load.size + self._folders.size(shared)))
-        elif load.count:
-            self._folders.append(laid_out(load.rows, load.size))
+        with self.held():
+            shared = load.periods & self._folders.present()
+            stored, of_this_load = self._folders.scan(shared), F.col("load_id").eqNullSafe(load_id)
+            if shared and not stored.where(of_this_load).isEmpty():
+                renewed = stored.where(~of_this_load).unionByName(load.rows)
+                self._folders.overwrite(laid_out(renewed, load.size + self._folders.size(shared)))
+            elif load.count:
+                self._folders.append(laid_out(load.rows, load.size))
         return load.periods
 
     def upsert(
@@ -129,10 +141,11 @@ class Table:
             when: an SQL condition on ``old`` and ``new`` that must hold for a stored row to change.
         """
         load = self._admit(rows, load_id)
-        if load.periods & self._folders.present():
-            return self._merge(load, replace, when)[1]
-        if load.count:
-            self._folders.append(laid_out(load.rows, load.size))
+        with self.held():
+            if load.periods & self._folders.present():
+                return self._merge(load, replace, when)[1]
+            if load.count:
+                self._folders.append(laid_out(load.rows, load.size))
         return Counter(inserted=load.count)
 
     def upsert_reporting(
@@ -142,7 +155,9 @@ class Table:
 
         ``notes`` are further columns of ``rows`` that are not stored but appear in the result.
         """
-        merged, _ = self._merge(self._admit(rows, load_id, notes), None, when)
+        load = self._admit(rows, load_id, notes)
+        with self.held():
+            merged, _ = self._merge(load, None, when)
         return merged.selectExpr(*self.spec.columns, *self.spec.hidden, *notes, "outcome")
 
     def delete_before(self, cutoff: datetime) -> int:
@@ -151,17 +166,39 @@ class Table:
         Only the period that the cutoff cuts through is rewritten. Earlier ones are cleared, and later
         ones are not read.
         """
-        self.create()
-        reached = self._folders.scan(self._periods_between(None, cutoff))
         expired = F.col(self.spec.time_column) < time_bound(self.spec, cutoff)
-        tally = reached.groupBy("period").agg(F.count_if(expired), F.count_if(~expired)).collect()
-        for period, gone, kept in tally:
-            if gone and kept:
-                self._folders.overwrite(self._folders.scan([period]).where(~expired))
-            elif gone:
-                self._folders.clear(period)
+        with self.held():
+            reached = self._scan(self._periods_between(None, cutoff))
+            tally = reached.groupBy("period").agg(F.count_if(expired), F.count_if(~expired)).collect()
+            for period, gone, kept in tally:
+                if gone and kept:
+                    self._folders.overwrite(self._scan([period]).where(~expired))
+                elif gone:
+                    self._folders.clear(period)
+            self._corrections.clear([period for period, gone, _ in tally if gone])
         return sum(gone for _, gone, _ in tally)
 
+    def compact(self, until: datetime | None = None) -> set[date]:
+        """Rewrite the periods that start before ``until`` and have appended corrections, and return them."""
+        with self.held():
+            if periods := self._corrections.periods().intersection(self._periods_between(None, until)):
+                self._folders.overwrite(laid_out(self._scan(periods), self._folders.size(periods)))
+                # If this fails, the corrections are merely applied again to rows that already have them.
+                self._corrections.clear(periods)
+        return periods
+
+    def _declare(self) -> None:
+        if not self.exists():
+            if any(not child.name.startswith("_") for child in self.location.children()) and not self.exists():
+                raise FileExistsError(f"{self.location.path} holds files that are not a table of this library")
+            with exclusive(self.location / "_writers"):
+                self._declaration.write_once(self.spec.ddl)
+        if (declared := self._declaration.read_text()) != self.spec.ddl:
+            raise ValueError(f"{self.location.path} is not a {self.spec.name} table; it has the columns {declared}")
+
+    def _scan(self, periods: Collection[date]) -> DataFrame:
+        return self._corrections.applied_to(self._folders.scan(periods), periods)
+
     def _period(self) -> Column:
         spec = self.spec
         if spec.time_column is None:
@@ -180,13 +217,13 @@ class Table:
     def _refusal_report(self, load_id: str) -> Location:
         return self.location / "_refused" / load_id
 
-    def _stored_form(self, rows: DataFrame, load_id: str | None, notes: Sequence[str] = ()) -> DataFrame:
+    def _stored_form(self, rows: DataFrame, load_id: str, notes: Sequence[str] = ()) -> DataFrame:
         stamped = rows.withColumn("load_id", F.lit(load_id))
         return coerced(stamped, self._stored_types, *notes).withColumn("period", self._period())
 
     def _admit(self, rows: DataFrame, load_id: str, notes: Sequence[str] = ()) -> _Load:
         """Compute incoming rows once, and set aside and report those that the table cannot take."""
-        self.create()
+        self._declare()
         instant = self.spec.time_column if self.spec.time_column and not self.spec.is_dated else "timestamp(NULL)"
         known = rows.selectExpr(*(name for name in rows.columns if name in self._stored_types), *notes)
         checked, seen = materialize_measured(
@@ -195,24 +232,22 @@ class Table:
             refused=F.expr("count(refusal)"),
             size=total_bytes(known),
             periods=_periods_where("refusal IS NULL"),
-            first=F.expr(f"unix_micros(min({instant}))"),
-            last=F.expr(f"unix_micros(max({instant}))"),
+            stretches=F.collect_set(F.unix_micros(floor_time(instant, _STRETCH))),
         )
         report = self._refusal_report(load_id)
         if seen["refused"] or report.exists():
             checked.where("refusal IS NOT NULL").hint("rebalance").write.mode("overwrite").parquet(report.claim().path)
             log.warning("%s: refused %d rows, see %s", self.spec.name, seen["refused"], report.path)
-        span = f"{instant} >= timestamp_micros({seen['first']}) AND {instant} <= timestamp_micros({seen['last']})"
         return _Load(
             self._stored_form(checked.where("refusal IS NULL"), load_id, notes),
             seen["accepted"],
             seen["size"],
             _dates(seen["periods"]),
-            F.expr("true" if seen["first"] is None else span),
+            in_windows(instant, seen["stretches"], _STRETCH) if seen["stretches"] else F.lit(True),
         )
 
     def _merge(self, load: _Load, replace: Sequence[str] | None, when: str) -> tuple[DataFrame, Counter[str]]:
-        """Compare a load with the stored rows, append to the periods that only grow and rewrite the altered ones."""
+        """Compare a load with the stored rows, append the new keys, and correct or rewrite the others."""
         key, overwrites = list(self.spec.key), "dirty AND outcome <> 'inserted'"
         replaced = None if replace is None else [*replace, "load_id"]
         merged, seen = materialize_measured(
@@ -224,13 +259,15 @@ class Table:
         )
         altered = _dates(seen["altered"])
 
-        def changes(periods: Collection[date]) -> DataFrame:
+        def changes(periods: Collection[date], condition: str = "dirty") -> DataFrame:
             days = ", ".join(f"DATE '{period}'" for period in periods)
-            return merged.where(f"dirty AND period IN ({days})").selectExpr(*self._stored_types, "period")
+            return merged.where(f"{condition} AND period IN ({days})").selectExpr(*self._stored_types, "period")
 
-        if grown := _dates(seen["grown"]) - altered:
-            self._folders.append(laid_out(changes(grown), load.size))
-        if altered:
+        if grown := _dates(seen["grown"]) - (set() if self.spec.appends_corrections else altered):
+            self._folders.append(laid_out(changes(grown, "outcome = 'inserted'"), load.size))
+        if altered and self.spec.appends_corrections:
+            self._corrections.add(laid_out(changes(altered, overwrites), load.size), altered)
+        elif altered:
             few_stale = fits_broadcast(self._spark, seen["stale_size"])
             stale = merged.where(overwrites).select(*key).hint("broadcast" if few_stale else "merge")
             kept, size = self._folders.scan(altered).join(stale, key, "left_anti"), self._folders.size(altered)
@@ -246,7 +283,7 @@ class Table:
 
         A load that is small enough to broadcast picks them without a shuffle, and finds one per row at most.
         """
-        nearby = self._folders.scan(load.periods).where(load.in_time_span)
+        nearby = self._scan(load.periods).where(load.in_time_span)
         if fits_broadcast(self._spark, load.size):
             return F.broadcast(nearby.join(F.broadcast(load.rows), list(self.spec.key), "left_semi"))
         return nearby.hint("merge")

@@ -14,15 +14,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.schemas import MESSAGES, TableSpec, to_ddl
+from tickloom.schemas import MESSAGES, POSITION, TableSpec, to_ddl
 from tickloom.sources.files import Location
 from tickloom.sources.periods import no_rows
 
 KAFKA_FORMAT = "kafka"
 
 _STORED_ENVELOPE = {**MESSAGES.columns, "message_id": "bigint"}
-# A Kafka position packs the offset above this many bits of partition number.
-_PARTITION_BITS = 16
 
 
 class Topic(Protocol):
@@ -78,8 +76,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, subscribed to from its latest offsets. Needs the ``spark-sql-kafka`` package.
 
-    ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or security settings. Kafka
-    orders messages only within a partition, and publishing is at least once.
+    ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or security settings. Messages
+    are ordered by their timestamps, so the topic should use ``LogAppendTime``. Publishing is at least once.
     """
 
     spark: SparkSession
@@ -112,9 +110,10 @@ def open_topic(spark: SparkSession, address: str, batch_limit: int | None = None
 
 
 def kafka_envelopes(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        f"shiftleft(offset, {_PARTITION_BITS}) + partition AS seq", "timestamp AS arrived_at", "value AS payload"
-    )
+    """Offsets of different partitions say nothing about each other, so a position leads with the broker's time."""
+    millisecond = "greatest(unix_millis(timestamp), 0)"
+    position = f"CAST(concat({millisecond}, lpad(partition, 5, '0'), lpad(offset, 19, '0')) AS {POSITION})"
+    return records.selectExpr(f"{position} AS seq", "timestamp AS arrived_at", "value AS payload")
 
 
 def chain(*feeds: DataFrame) -> DataFrame:

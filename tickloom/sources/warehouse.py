@@ -45,12 +45,17 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(spec, self.root / spec.name)
 
-    def read(self, spec: TableSpec, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        """A table's rows from ``since`` up to but excluding ``until``; none if it is missing."""
+    def read(
+        self, spec: TableSpec, since: datetime | None = None, until: datetime | None = None, hidden: bool = False
+    ) -> DataFrame:
+        """A table's rows from ``since`` up to but excluding ``until``; none if it is missing.
+
+        ``hidden`` adds the bookkeeping columns, which an export does not have.
+        """
         table = self.table(spec)
         if not table.exists() and (export := self._export(spec)):
             return within(read_flat(self.spark, export.path, spec), spec, since, until)
-        return table.read(since, until)
+        return table.read(since, until, hidden)
 
     def create(self, *specs: TableSpec) -> None:
         """Create the tables that are missing, leaving existing rows alone."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.models import anomaly_forest
+from tickloom.models.anomaly_forest import ForestStore
 from tickloom.operators.features import INTRADAY, SORT_SPAN, intraday_features
 from tickloom.plans.reuse import materialize
 from tickloom.schemas import to_ddl
@@ -15,8 +16,10 @@ from tickloom.streaming.runner import Batch, Progress, start_batches
 _LAST_WINDOW = {"symbol": "string", "window_start": "timestamp", "avg_volume": "bigint"}
 
 
-def start_forest_scoring(windows: DataFrame, models: DataFrame, scores: Table, progress: Progress) -> StreamingQuery:
-    """Score a stream of statistics, which must come in ``window_start`` order, with the intraday ``models``.
+def start_forest_scoring(windows: DataFrame, store: ForestStore, scores: Table, progress: Progress) -> StreamingQuery:
+    """Score a stream of statistics, which must come in ``window_start`` order, with the intraday models.
+
+    Each batch loads the models of its own symbols anew, so retraining takes effect with the next one.
 
     A window's volume change needs the symbol's previous window, which may lie in an earlier batch.
     Each batch therefore leaves every symbol's last window in the checkpoint for the next one. Two
@@ -31,8 +34,9 @@ def start_forest_scoring(windows: DataFrame, models: DataFrame, scores: Table, p
         else:
             carried = no_rows(spark, _LAST_WINDOW)
         known = batch.rows.unionByName(carried, allowMissingColumns=True)
-        arrived = intraday_features(known, SORT_SPAN).join(carried, ["symbol", "window_start"], "left_anti")
-        scored = INTRADAY.named(anomaly_forest.score(materialize(INTRADAY.rows(arrived)), models))
+        features = intraday_features(known, SORT_SPAN).join(carried, ["symbol", "window_start"], "left_anti")
+        arrived = materialize(INTRADAY.rows(features))
+        scored = INTRADAY.named(anomaly_forest.score(arrived, store.load_for(arrived)))
         scores.upsert(anomaly_forest.classify(scored), batch.load_id)
         last = known.groupBy("symbol").agg(
             F.expr("max(window_start) AS window_start"), F.expr("max_by(avg_volume, window_start) AS avg_volume")

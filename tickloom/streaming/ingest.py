@@ -4,7 +4,6 @@ None of them keeps stream state. Their tables are keyed, which is what makes rep
 batch boundaries and restarts harmless.
 """
 
-import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,14 +15,15 @@ from tickloom.jobs.ticks import LATER_MESSAGE, report_rejects
 from tickloom.operators.alerts import first_crossings
 from tickloom.operators.bars import daily_from_intraday, intraday_bars
 from tickloom.operators.messages import accepted, latest_ticks, timed_ticks, validate_ticks
+from tickloom.operators.slices import in_windows
+from tickloom.plans.reuse import materialize, materialize_measured
 from tickloom.plans.skew import join_lookup
 from tickloom.schemas import LIVE_BARS, LIVE_INTRADAY_BARS, TICK_LOG
-from tickloom.sources.files import Drafts, Location
+from tickloom.sources.files import Location
 from tickloom.sources.tables import Table
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import Batch, Progress, start_batches, wait
+from tickloom.streaming.runner import Batch, Progress, start_batches
 
-MERGE_EVERY = timedelta(minutes=5)
 INTRADAY_BAR = timedelta(minutes=10)
 
 
@@ -40,42 +40,20 @@ def start_landing(messages: DataFrame, landed: Table, subscribed_at: datetime, p
     )
 
 
-def run_tick_ingest(
-    messages: DataFrame, ticks: Table, rejects: Location, progress: Progress, merge_every: timedelta = MERGE_EVERY
-) -> None:
-    """Upsert each valid message into the raw tick table and report the others, until the stream ends.
+def start_tick_ingest(messages: DataFrame, ticks: Table, rejects: Location, progress: Progress) -> StreamingQuery:
+    """Upsert each valid message into the raw tick table, and report the others.
 
-    One correction makes a merge rewrite a whole day, and nearly every batch has one. So batches only
-    validate and stage their messages, and all that is staged is merged at intervals and at the end.
-    The table remembers each row's ``seq``, so the highest one wins in whatever order they come.
+    New ticks and corrections are both appended, so no batch rewrites a stored day. The table remembers
+    each row's ``seq``, so the highest one wins in whatever order they come.
     """
-    staged, validated = Drafts(progress.checkpoint / "staged"), validate_ticks(messages)
 
-    def read(*drafts: Location) -> DataFrame:
-        return messages.sparkSession.read.schema(validated.schema).parquet(*(draft.path for draft in drafts))
+    def merge(batch: Batch) -> None:
+        validated = materialize(batch.rows)
+        report_rejects(validated, rejects / f"load_id={batch.load_id}")
+        ticks.upsert(latest_ticks(accepted(validated)), "ingest", when=LATER_MESSAGE)
 
-    def stage(batch: Batch) -> None:
-        with staged.new() as draft:
-            batch.rows.write.parquet(draft.path)
-            report_rejects(read(draft), rejects / f"load_id={batch.load_id}")
-
-    def merge() -> None:
-        if drafts := staged.pending():
-            ticks.upsert(latest_ticks(accepted(read(*drafts))), "ingest", when=LATER_MESSAGE)
-            for draft in drafts:
-                staged.retire(draft)
-
-    def merge_when_due() -> None:
-        nonlocal last_merge
-        if time.monotonic() - last_merge >= merge_every.total_seconds():
-            merge()
-            last_merge = time.monotonic()
-
-    last_merge = time.monotonic()
-    try:
-        wait(start_batches(validated, stage, progress), meanwhile=merge_when_due)
-    finally:
-        merge()
+    only_rejected = F.expr("IF(reject_reason IS NULL, NULL, payload)")
+    return start_batches(validate_ticks(messages).withColumn("payload", only_rejected), merge, progress)
 
 
 def start_live_bars(messages: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
@@ -83,15 +61,17 @@ def start_live_bars(messages: DataFrame, warehouse: Warehouse, progress: Progres
 
     A correction can take back a high or a low, which no running aggregate can undo. So ticks are only
     ever appended to a log. Each batch rebuilds the short intraday bars that it touches from that log,
-    and rolls the intraday bars of their days up again.
+    reading only their stretches of time, and rolls the intraday bars of their days up again.
     """
     log, intraday, daily = (warehouse.table(spec) for spec in (TICK_LOG, LIVE_INTRADAY_BARS, LIVE_BARS))
     bar_start = floor_time("event_time", INTRADAY_BAR)
 
     def update(batch: Batch) -> None:
-        if days := log.append(batch.rows, batch.load_id):
-            logged = log.read_periods(days, hidden=True).withColumn("window_start", bar_start)
-            touched = logged.where(F.col("load_id") == batch.load_id).select(*intraday.spec.key).distinct()
+        ticks, seen = materialize_measured(batch.rows, starts=F.collect_set(F.unix_micros(bar_start)))
+        if days := log.append(ticks, batch.load_id):
+            nearby = in_windows("event_time", seen["starts"], INTRADAY_BAR)
+            logged = log.read_periods(days).where(nearby).withColumn("window_start", bar_start)
+            touched = ticks.select(bar_start.alias("window_start"), "symbol").distinct()
             counted = latest_ticks(join_lookup(logged, touched, intraday.spec.key, "left_semi"))
             intraday.upsert(intraday_bars(counted, INTRADAY_BAR), "live_bars")
             daily.upsert(daily_from_intraday(intraday.read_periods(days)), "live_bars")
