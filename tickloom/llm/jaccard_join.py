@@ -1,20 +1,23 @@
 """An exact Jaccard self-join on word shingles, filtered by prefixes under several global orders.
 
 Documents with equal sets are first combined into one node. Two nodes are candidates if their prefixes meet
-under the first order, early enough for their sizes. A candidate must also meet under every other order.
-Only the survivors' texts are read again, to compare their whole sets.
+under the first order, early enough for their sizes. That order rests on a sketch, which sees less the larger
+the corpus is. So its prefixes are taken longer than needed, their shingles are counted exactly, and each node
+drops the most frequent ones again. A candidate must also meet under every other order, and only then are the
+whole sets compared.
 
 Pairs are tested in tiles of a bounded number of nodes, so a prefix or set travels once per tile and not once
 per pair, and a large group is shared among many tasks.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import ROW_KEY, attach, distinct_without, keyed_texts
@@ -32,9 +35,10 @@ TILE_NODES = 256
 
 # A set of more shingles than this takes the room of several nodes in a tile.
 _NODE_SHINGLES = 4096
-_PIVOTS_PER_NODE = 2
+_LINKS_PER_TASK = 500_000
 # With no more pairs left than this for each posting, testing them all is cheaper than another pass of pivots.
 _FEW_PAIRS = 16
+_LINK = pa.schema({"node": pa.int64(), "other": pa.int64()})
 _TESTED = pa.schema(
     {**dict.fromkeys(["tile", "node", "class", "other", "other_class"], pa.int64()), "result": pa.float64()}
 )
@@ -104,26 +108,29 @@ def similar_pairs(
 
 
 class _Join:
-    """The steps of one join. Postings have a token, its position in a prefix, and that node with its size and class."""
+    """The steps of one join.
+
+    A posting has a ``token`` and a ``node`` with its ``size`` and ``class``. Of the node's shingles, ``unseen``
+    lie beyond its prefix, ``shared`` are in other prefixes too, and ``remaining`` of those are no rarer than this.
+    """
 
     def __init__(self, rows: DataFrame, shingling: Shingling, tile_nodes: int, work: Location):
-        self._rows, self._shingling, self._tile_nodes, self._work = rows, shingling, tile_nodes, work
-        self._profiles = stored(shingling.profiles(rows).withColumn("node", F.monotonically_increasing_id()), work)
+        self._shingling, self._tile_nodes, self._work = shingling, tile_nodes, work
+        frequencies = shingling.frequencies(rows)
+        numbered = shingling.profiles(rows, frequencies).withColumn("node", F.monotonically_increasing_id())
+        profiles = stored(numbered, work)
         copied = (
-            self._profiles.where("size > 0")
+            profiles.where("size > 0")
             .groupBy("digest")
             .agg(F.min("node").alias("original"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
-        profiles = join_lookup(self._profiles, copied, ["digest"], "left", size="copies")
-        self.members = profiles.selectExpr(*ROW_KEY, "size", "coalesce(original, node) AS node")
-        postings = profiles.where("coalesce(original, node) = node").select(
-            "node", "size", F.posexplode("prefix").alias("position", "token")
-        )
-        shared = stored(postings.groupBy("token").count().where("count > 1"), work)
-        self._postings = stored(
-            join_lookup(postings, shared, ["token"], "left_semi", size="count").withColumn("class", F.col("node")), work
-        )
+        traced = join_lookup(profiles, copied, ["digest"], "left", size="copies")
+        self.members = traced.selectExpr(*ROW_KEY, "size", "coalesce(original, node) AS node")
+        self._postings = self._shared_postings(traced.where("coalesce(original, node) = node"))
+        wanted = profiles.join(self._postings.select("node").distinct().hint("merge"), "node")
+        texts = attach(rows, wanted.select(*ROW_KEY, "node")).where("node IS NOT NULL")
+        self._details = stored(shingling.details(texts, frequencies), work)
 
     def all_links(self) -> DataFrame:
         return self._links(self._cross_pairs(self._postings, self._open_tokens(self._postings)), spanning=False)
@@ -134,7 +141,7 @@ class _Join:
         for attempt in count():
             found = self._links(self._pivot_pairs(postings, attempt), spanning=True)
             links = found if links is None else links.union(found)
-            components = connected_components(links.select("node", "other"))
+            components = _components(links.select("node", "other"))
             postings = stored(_labelled(self._postings.drop("class"), components), self._work)
             tokens = self._open_tokens(postings)
             pairs, members = tokens.selectExpr("zeroifnull(sum(pairs))", "zeroifnull(sum(members))").first()
@@ -142,7 +149,19 @@ class _Join:
                 break
             pairs_before = pairs
         rest = self._links(self._cross_pairs(postings, tokens), spanning=True).select("node", "other")
-        return components if rest.isEmpty() else connected_components(rest.union(components))
+        return components if rest.isEmpty() else _components(rest.union(components))
+
+    def _shared_postings(self, profiles: DataFrame) -> DataFrame:
+        """The postings whose token has several, less each node's spare share of the most frequent ones."""
+        postings = profiles.selectExpr("node", "size", "size - size(prefix) AS unseen", "explode(prefix) AS token")
+        counts = stored(postings.groupBy("token").count().where("count > 1"), self._work)
+        ranked = join_lookup(postings, counts, ["token"], size="count").selectExpr(
+            *postings.columns,
+            "node AS class",
+            "row_number() OVER (PARTITION BY node ORDER BY count DESC, token DESC) AS remaining",
+            "count(*) OVER (PARTITION BY node) AS shared",
+        )
+        return stored(ranked.where(f"100L * remaining >= {self._shingling.spare} * size"), self._work)
 
     def _open_tokens(self, postings: DataFrame) -> DataFrame:
         """The tokens that have nodes of several classes, with their largest class and the lanes that they need."""
@@ -158,22 +177,22 @@ class _Join:
         return stored(tokens.where("classes > 1"), self._work)
 
     def _pivot_pairs(self, postings: DataFrame, attempt: int) -> DataFrame:
-        """Pair each node with the pivots of its first shared tokens.
+        """Pair each node with the pivots of its rarest and its commonest token.
 
-        At first the pivot is the node with the fewest rarer shingles, which is nearest to what a group's members
-        have in common. Later attempts draw it at random.
+        At first the pivot is the node with the fewest shingles of its own, which is nearest to what a group's
+        members have in common. Later attempts draw it at random.
         """
-        rank = F.row_number().over(Window.partitionBy("node").orderBy("position"))
-        leading = stored(postings.withColumn("rank", rank).where(f"rank <= {_PIVOTS_PER_NODE}"), self._work)
-        preference = F.xxhash64("token", "node", F.lit(attempt)) if attempt else F.expr("position / size")
+        outermost = postings.where(f"remaining = shared OR 100L * (remaining - 1) < {self._shingling.spare} * size")
+        preference = F.xxhash64("token", "node", F.lit(attempt)) if attempt else F.expr("shared / (size - unseen)")
         pivots = (
-            leading.groupBy("token")
-            .agg(F.min_by(_posting(), preference).alias("b"), F.count("*").alias("members"))
+            postings.groupBy("token")
+            .agg(F.max_by(_posting(), preference).alias("b"), F.count("*").alias("members"))
             .where("members > 1")
         )
-        paired = join_lookup(leading.select("token", _posting().alias("a")), pivots, ["token"], size="members")
+        paired = join_lookup(outermost.select("token", _posting().alias("a")), pivots, ["token"], size="members")
         lanes = F.expr(f"ceil(members * greatest(1, b.size / {_NODE_SHINGLES}) / {self._tile_nodes})")
-        return self._candidates(paired, F.xxhash64("b.node", F.pmod(F.xxhash64("a.node"), lanes)))
+        close = paired.where(self._would_suffice("least(a.size, b.size)"))
+        return _in_tiles(close, F.xxhash64("b.node", F.pmod(F.xxhash64("a.node"), lanes)))
 
     def _cross_pairs(self, postings: DataFrame, tokens: DataFrame) -> DataFrame:
         """All candidates from different classes. The pairs within a token's largest class are never looked at."""
@@ -190,35 +209,66 @@ class _Join:
         )
         everyone = listed.selectExpr("token", "lane", "posting AS b", "in_largest")
         paired = outsiders.join(everyone.hint("merge"), ["token", "lane"]).where("in_largest OR a.node < b.node")
-        return self._candidates(paired, F.expr("xxhash64(token, least(own_lane, lane), greatest(own_lane, lane))"))
+        # This bound holds at a pair's rarest common token, which is all that the pair needs.
+        close = paired.where(self._would_suffice("least(a.remaining, b.remaining) + greatest(a.unseen, b.unseen)"))
+        tile = F.expr("xxhash64(token, least(own_lane, lane), greatest(own_lane, lane))")
+        return _in_tiles(close.where(self._would_suffice("least(a.size, b.size)")), tile)
 
-    def _candidates(self, paired: DataFrame, tile: Column) -> DataFrame:
-        """Each pair of postings ``a`` and ``b`` once, in its first token's tile, if enough shingles follow that."""
+    def _would_suffice(self, overlap: str) -> str:
+        """Whether postings ``a`` and ``b`` are of different classes, and would link with this overlap."""
         percent = self._shingling.percent
-        most_shared = "least(a.size - a.position, b.size - b.position)"
-        ends = "struct(a.node, a.class), struct(b.node, b.class)"
-        return (
-            paired.where(f"a.class <> b.class AND {100 + percent} * {most_shared} >= {percent} * (a.size + b.size)")
-            .groupBy(F.expr(f"greatest({ends}) AS high"), F.expr(f"least({ends}) AS low"))
-            .agg(F.min_by(tile, F.expr("a.position + b.position")).alias("tile"))
-            .selectExpr("tile", "high.node", "high.class", "low.node AS other", "low.class AS other_class")
-        )
+        return f"a.class <> b.class AND {100 + percent} * ({overlap}) >= {percent} * (a.size + b.size)"
 
     def _links(self, candidates: DataFrame, spanning: bool) -> DataFrame:
         """The candidates that are similar. With ``spanning``, a tile skips pairs that it has already connected."""
         shingling, pairs = self._shingling, stored(candidates, self._work)
         if shingling.orders > 1:
-            prefixes = self._profiles.selectExpr("node", "other_prefixes AS payload")
+            prefixes = self._details.selectExpr("node", "other_prefixes AS payload")
             pairs = stored(_test_in_tiles(pairs, prefixes, shingling.read_prefixes, _all_meet, False), self._work)
-        nodes = pairs.selectExpr("explode(array(node, other)) AS node").distinct()
-        wanted = self._profiles.select(*ROW_KEY, "node").join(nodes, "node")
-        sets = stored(shingling.full_sets(attach(self._rows, wanted).where("node IS NOT NULL")), self._work)
+        sets = self._details.selectExpr("node", "shingles AS payload")
         links = _test_in_tiles(pairs, sets, bytes, shingling.similarity, spanning)
         return stored(links.selectExpr("node", "other", "result AS similarity"), self._work)
 
 
 def _posting() -> Column:
-    return F.struct("node", "class", "size", "position")
+    return F.struct("node", "class", "size", "unseen", "remaining")
+
+
+def _in_tiles(paired: DataFrame, tile: Column) -> DataFrame:
+    """Each pair of postings ``a`` and ``b`` once, in the ``tile`` of its rarest token."""
+    ends = "struct(a.node, a.class), struct(b.node, b.class)"
+    return (
+        paired.groupBy(F.expr(f"greatest({ends}) AS high"), F.expr(f"least({ends}) AS low"))
+        .agg(F.max_by(tile, F.expr("a.remaining + b.remaining")).alias("tile"))
+        .selectExpr("tile", "high.node", "high.class", "low.node AS other", "low.class AS other_class")
+    )
+
+
+class _Merges(dict):
+    """Union-find: each label that has been merged points towards a lesser one."""
+
+    def root(self, label: int) -> int:
+        while label in self:
+            self[label] = label = self.get(self[label], self[label])
+        return label
+
+    def merge(self, first: int, second: int) -> None:
+        low, high = sorted((self.root(first), self.root(second)))
+        if low < high:
+            self[high] = low
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """``connected_components``, after each task has contracted its own links to stars, which saves passes."""
+
+    def contract(rows: Iterator[dict]) -> Iterator[dict]:
+        merges = _Merges()
+        for row in rows:
+            merges.merge(row["node"], row["other"])
+        return ({"node": node, "other": merges.root(node)} for node in list(merges))
+
+    tasks = max(1, math.ceil(links.count() / _LINKS_PER_TASK))
+    return connected_components(map_records(links.coalesce(tasks), contract, _LINK))
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -254,18 +304,12 @@ def _test_in_tiles(
 
 def _test_tile(rows: Iterator[dict], unpack: Callable, test: Callable, spanning: bool) -> Iterator[dict]:
     """Nodes come in ascending order, each with the lesser ``others`` that it is to be tested against."""
-    seen, merged_into = {}, {}
-
-    def root(label: int) -> int:
-        while label in merged_into:
-            label = merged_into[label]
-        return label
-
+    seen, merges = {}, _Merges()
     for row in rows:
         own_class, own = seen[row["node"]] = row["class"], unpack(row["payload"])
         for other in row["others"]:
             other_class, payload = seen[other]
-            if root(own_class) != root(other_class) and (result := test(own, payload)) is not None:
+            if merges.root(own_class) != merges.root(other_class) and (result := test(own, payload)) is not None:
                 if spanning:
-                    merged_into[root(own_class)] = root(other_class)
+                    merges.merge(own_class, other_class)
                 yield dict(zip(_TESTED.names, (row["tile"], row["node"], own_class, other, other_class, result)))

@@ -18,6 +18,7 @@ _COUNTERS = 1 << 22
 _SLICES = 256
 # A shingle's key in the first order has its frequency above this many bits of its hash.
 _HASH_BITS = 40
+_SPARE_PERCENT = 10
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,14 @@ class Shingling:
         if self.words < 1 or self.orders < 1 or not 0 < self.percent <= 100:
             raise ValueError("words and orders must be positive, and percent between 1 and 100")
 
+    @property
+    def spare(self) -> int:
+        """The first order's prefixes are longer than they need be by this percentage of their sets.
+
+        Two similar sets then share as many shingles within them, not just one, so that many can be ignored.
+        """
+        return min(self.percent, _SPARE_PERCENT)
+
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as ascending fingerprints. A text with too few words is one shingle."""
         words = Words.split(texts)
@@ -44,46 +53,55 @@ class Shingling:
             for first, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())
         ]
 
-    def full_sets(self, rows: DataFrame) -> DataFrame:
-        """For each ``node`` and text, its shingles as the bytes of a ``payload``."""
+    def profiles(self, rows: DataFrame, frequencies: np.ndarray) -> DataFrame:
+        """Per row, the ``size`` and ``digest`` of its set, and its long ``prefix`` from rare to frequent shingles.
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        The prefix holds sort keys. Shingles with equal keys pass for one, which can only add candidates.
+        """
+
+        def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in arrays.text_chunks(batches):
-                payloads = [shingles.tobytes() for shingles in self.sets(batch["text"])]
-                yield pa.record_batch({"node": batch["node"], "payload": payloads})
+                sets = self.sets(batch["text"])
+                shingles, sizes = np.concatenate(sets), list(map(len, sets))
+                keys = frequencies.take(_counters(shingles)).astype(np.uint64) << _HASH_BITS
+                keys |= shingles >> (64 - _HASH_BITS)
+                prefixes = _prefixes(keys.view(np.int64), sizes, 100 - self.percent + self.spare)
+                yield pa.record_batch(
+                    {
+                        **{key: batch[key] for key in ROW_KEY},
+                        "size": sizes,
+                        "digest": [blake2b(own, digest_size=16).digest() for own in sets],
+                        "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+                    }
+                )
 
-        return rows.mapInArrow(pack, "node long, payload binary")
+        return rows.mapInArrow(profile, f"{ROW_KEY_SCHEMA}, size long, digest binary, prefix array<long>")
 
-    def profiles(self, rows: DataFrame) -> DataFrame:
-        """Per row, the ``size`` and ``digest`` of its set, its ``prefix`` in the first order, and the other prefixes.
+    def details(self, rows: DataFrame, frequencies: np.ndarray) -> DataFrame:
+        """For each ``node`` and text, as bytes, its ``other_prefixes`` and all its ``shingles``.
 
-        Under any order, two similar sets share a shingle within their prefixes. The first order runs from rare
-        to frequent. The others only sort by the magnitude of the frequency, and then each by a hash of its own,
-        so that a chance meeting in one prefix says little about the next.
+        Under any order, two similar sets share a shingle within their prefixes. The other orders sort only by
+        the magnitude of the frequency, and then each by a hash of its own, so that a chance meeting in one
+        prefix says little about the next.
         """
-        frequencies = self._frequencies(rows)
+        salts = np.arange(1, self.orders, dtype=np.uint64)[:, None]
 
-        def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in arrays.text_chunks(batches):
                 sets = self.sets(batch["text"])
-                sizes = np.array([len(shingles) for shingles in sets])
-                lengths = np.minimum(sizes, sizes * (100 - self.percent) // 100 + 1)
-                keys = np.hsplit(self._order_keys(np.concatenate(sets), frequencies), np.cumsum(sizes)[:-1])
-                prefixes = [np.sort(own)[:, :length] for own, length in zip(keys, lengths)]
-                first = np.concatenate([own[0] for own in prefixes]).view(np.int64)
+                shingles = np.concatenate(sets)
+                _, magnitudes = np.frexp(frequencies.take(_counters(shingles)))
+                keys = magnitudes.astype(np.uint64) << 56 | chain(shingles, salts) >> 8
+                prefixes = _prefixes(keys, list(map(len, sets)), 100 - self.percent)
                 yield pa.record_batch(
                     {
-                        **{key: batch[key] for key in ROW_KEY},
-                        "size": sizes,
-                        "digest": [blake2b(shingles, digest_size=16).digest() for shingles in sets],
-                        "prefix": arrays.list_column(first, arrays.bounds_of(lengths)),
-                        "other_prefixes": [own[1:].astype(np.uint32).tobytes() for own in prefixes],
+                        "node": batch["node"],
+                        "other_prefixes": [own.astype(np.uint32).tobytes() for own in prefixes],
+                        "shingles": [own.tobytes() for own in sets],
                     }
                 )
 
-        return rows.mapInArrow(
-            profile, f"{ROW_KEY_SCHEMA}, size long, digest binary, prefix array<long>, other_prefixes binary"
-        )
+        return rows.mapInArrow(describe, "node long, other_prefixes binary, shingles binary")
 
     def read_prefixes(self, other_prefixes: bytes) -> list[frozenset[int]]:
         prefixes = np.frombuffer(other_prefixes, np.uint32).reshape(self.orders - 1, -1)
@@ -95,15 +113,7 @@ class Shingling:
         shared = int(np.count_nonzero(both[1:] == both[:-1]))
         return shared / (len(both) - shared) if 100 * shared >= self.percent * (len(both) - shared) else None
 
-    def _order_keys(self, shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        """One row of sort keys per order. Shingles with equal keys pass for one, which can only add candidates."""
-        counts = frequencies.take(shingles.view(np.int64) & (_COUNTERS - 1))
-        first = counts.astype(np.uint64) << _HASH_BITS | shingles >> (64 - _HASH_BITS)
-        magnitudes = np.frexp(counts.astype(np.float32))[1].astype(np.uint64) << 56
-        others = (magnitudes | chain(shingles, np.uint64(order)) >> 8 for order in range(1, self.orders))
-        return np.stack([first, *others])
-
-    def _frequencies(self, rows: DataFrame) -> np.ndarray:
+    def frequencies(self, rows: DataFrame) -> np.ndarray:
         """A counting sketch of fixed size, over all rows, of how many have each shingle.
 
         Its errors only make the order less selective. The join is exact under any order.
@@ -113,7 +123,7 @@ class Shingling:
             counters = np.zeros(_COUNTERS, np.uint32)
             for batch in arrays.text_chunks(batches):
                 shingles = np.concatenate(self.sets(batch["text"]))
-                np.add.at(counters, shingles.view(np.int64) & (_COUNTERS - 1), np.uint32(1))
+                np.add.at(counters, _counters(shingles), np.uint32(1))
             yield _used_slices(counters.reshape(_SLICES, -1))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,6 +143,16 @@ class Shingling:
         return np.minimum(sketch.ravel() - sketch.min(), 2 ** (63 - _HASH_BITS) - 1)
 
 
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return shingles.view(np.int64) & (_COUNTERS - 1)
+
+
+def _prefixes(keys: np.ndarray, sizes: list[int], percent: int) -> list[np.ndarray]:
+    """For each set, its least keys along the last axis: just over ``percent`` of them."""
+    by_set = np.split(keys, np.cumsum(sizes)[:-1], axis=-1)
+    return [np.sort(own)[..., : size * percent // 100 + 1] for own, size in zip(by_set, sizes)]
+
+
 def _used_slices(slices: np.ndarray) -> pa.RecordBatch:
     used = np.flatnonzero(slices.any(axis=1))
     return pa.record_batch({"slice": used, "counters": pa.array([slices[n].tobytes() for n in used], pa.binary())})
