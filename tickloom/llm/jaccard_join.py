@@ -6,23 +6,22 @@ the corpus is. So its prefixes are taken longer than needed, their shingles are
 drops the most frequent ones again. A candidate must also meet under every other order, and only then are the
 whole sets compared.
 
-Pairs are tested in tiles of a bounded number of nodes, so a prefix or set travels once per tile and not once
-per pair, and a large group is shared among many tasks.
+Candidates are never listed pair by pair. Nodes are cut into blocks of bounded size, two blocks with a common
+token meet in a tile, and a task tests the tile's pairs. A large group is thus shared among many tasks.
 """
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count, groupby
-from operator import itemgetter
+from functools import partial
+from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import ROW_KEY, attach, distinct_without, keyed_texts
 from tickloom.llm.records import map_records
 from tickloom.llm.shingles import Shingling
+from tickloom.llm.similarity_tiles import LEFT, LINK, RIGHT, links_in_tiles, stars
 from tickloom.llm.storage import stored
 from tickloom.plans.components import connected_components
 from tickloom.plans.skew import join_lookup
@@ -38,10 +37,6 @@ _NODE_SHINGLES = 4096
 _LINKS_PER_TASK = 500_000
 # With no more pairs left than this for each posting, testing them all is cheaper than another pass of pivots.
 _FEW_PAIRS = 16
-_LINK = pa.schema({"node": pa.int64(), "other": pa.int64()})
-_TESTED = pa.schema(
-    {**dict.fromkeys(["tile", "node", "class", "other", "other_class"], pa.int64()), "result": pa.float64()}
-)
 
 
 def similarity_classes(
@@ -127,19 +122,22 @@ class _Join:
         )
         traced = join_lookup(profiles, copied, ["digest"], "left", size="copies")
         self.members = traced.selectExpr(*ROW_KEY, "size", "coalesce(original, node) AS node")
-        self._postings = self._shared_postings(traced.where("coalesce(original, node) = node"))
-        wanted = profiles.join(self._postings.select("node").distinct().hint("merge"), "node")
-        texts = attach(rows, wanted.select(*ROW_KEY, "node")).where("node IS NOT NULL")
+        copy_number = F.expr("row_number() OVER (PARTITION BY digest ORDER BY node)")
+        originals = profiles.withColumn("copy", copy_number).where("copy = 1").select("node", "size", "prefix")
+        self._postings = self._shared_postings(stored(originals, work))
+        nodes = self._postings.groupBy("node", "size", "shared", "unseen").agg(F.collect_list("token").alias("tokens"))
+        wanted = profiles.select(*ROW_KEY, "node").join(nodes.hint("merge"), "node")
+        texts = attach(rows, wanted).where("node IS NOT NULL").drop(*ROW_KEY)
         self._details = stored(shingling.details(texts, frequencies), work)
 
     def all_links(self) -> DataFrame:
-        return self._links(self._cross_pairs(self._postings, self._open_tokens(self._postings)), spanning=False)
+        return self._links(self._block_tiles(self._postings, self._open_tokens(self._postings)), spanning=False)
 
     def classes(self) -> DataFrame:
         """Each linked ``node`` with its ``component``."""
         postings, links, pairs_before = self._postings, None, float("inf")
         for attempt in count():
-            found = self._links(self._pivot_pairs(postings, attempt), spanning=True)
+            found = self._links(self._pivot_tiles(postings, attempt), spanning=True)
             links = found if links is None else links.union(found)
             components = _components(links.select("node", "other"))
             postings = stored(_labelled(self._postings.drop("class"), components), self._work)
@@ -148,7 +146,7 @@ class _Join:
             if pairs <= _FEW_PAIRS * members or pairs > pairs_before / 2:
                 break
             pairs_before = pairs
-        rest = self._links(self._cross_pairs(postings, tokens), spanning=True).select("node", "other")
+        rest = self._links(self._block_tiles(postings, tokens), spanning=True).select("node", "other")
         return components if rest.isEmpty() else _components(rest.union(components))
 
     def _shared_postings(self, profiles: DataFrame) -> DataFrame:
@@ -176,8 +174,8 @@ class _Join:
         )
         return stored(tokens.where("classes > 1"), self._work)
 
-    def _pivot_pairs(self, postings: DataFrame, attempt: int) -> DataFrame:
-        """Pair each node with the pivots of its rarest and its commonest token.
+    def _pivot_tiles(self, postings: DataFrame, attempt: int) -> DataFrame:
+        """Tiles in which each node meets the pivots of its rarest and its commonest token.
 
         At first the pivot is the node with the fewest shingles of its own, which is nearest to what a group's
         members have in common. Later attempts draw it at random.
@@ -186,130 +184,82 @@ class _Join:
         preference = F.xxhash64("token", "node", F.lit(attempt)) if attempt else F.expr("shared / (size - unseen)")
         pivots = (
             postings.groupBy("token")
-            .agg(F.max_by(_posting(), preference).alias("b"), F.count("*").alias("members"))
+            .agg(F.max_by(F.struct("node", "class", "size"), preference).alias("pivot"), F.count("*").alias("members"))
             .where("members > 1")
         )
-        paired = join_lookup(outermost.select("token", _posting().alias("a")), pivots, ["token"], size="members")
-        lanes = F.expr(f"ceil(members * greatest(1, b.size / {_NODE_SHINGLES}) / {self._tile_nodes})")
-        close = paired.where(self._would_suffice("least(a.size, b.size)"))
-        return _in_tiles(close, F.xxhash64("b.node", F.pmod(F.xxhash64("a.node"), lanes)))
-
-    def _cross_pairs(self, postings: DataFrame, tokens: DataFrame) -> DataFrame:
-        """All candidates from different classes. The pairs within a token's largest class are never looked at."""
-        listed = join_lookup(postings, tokens, ["token"], size="members").select(
-            "token",
-            "lanes",
-            _posting().alias("posting"),
-            F.expr("pmod(xxhash64(node), lanes) AS lane"),
-            F.expr("class = largest AS in_largest"),
+        lanes = f"ceil(members * greatest(1, pivot.size / {_NODE_SHINGLES}) / {self._tile_nodes})"
+        sides = f"array(struct(node, class, {LEFT} AS side), struct(pivot.node, pivot.class, {RIGHT} AS side))"
+        return (
+            join_lookup(outermost, pivots, ["token"], size="members")
+            .where(f"class <> pivot.class AND {self._sizes_fit('pivot.size', 'pivot.size')}")
+            .selectExpr(f"xxhash64(pivot.node, pmod(xxhash64(node), {lanes})) AS tile", f"inline({sides})")
+        )
+
+    def _block_tiles(self, postings: DataFrame, tokens: DataFrame) -> DataFrame:
+        """Tiles that hold every candidate pair of different classes exactly once.
+
+        A node's block is a lane of its most crowded token, which keeps the members of a group together.
+        """
+        lane = "xxhash64(token, pmod(xxhash64(node), lanes))"
+        listed = join_lookup(postings, tokens, ["token"], size="members").selectExpr(
+            *postings.columns,
+            "class = largest AS in_largest",
+            f"first({lane}) OVER (PARTITION BY node ORDER BY members DESC, token) AS block",
         )
         listed = stored(listed, self._work)
-        outsiders = listed.where("NOT in_largest").selectExpr(
-            "token", "posting AS a", "lane AS own_lane", "explode(sequence(0, lanes - 1)) AS lane"
+        extremes = (
+            "IF(min(class) = max(class), min(class), NULL) AS only_class",
+            "min(size) AS least_size",
+            "max(size) AS most_size",
+            "max(remaining) AS most_remaining",
+            "max(unseen) AS most_unseen",
+            "every(in_largest) AS all_in_largest",
+        )
+        # The nodes of a token's largest class are not even joined to the blocks that hold only their like.
+        partners = (
+            listed.groupBy("token", F.col("block").alias("partner"))
+            .agg(*map(F.expr, extremes))
+            .withColumn("in_largest", F.expr("explode(IF(all_in_largest, array(false), array(false, true)))"))
         )
-        everyone = listed.selectExpr("token", "lane", "posting AS b", "in_largest")
-        paired = outsiders.join(everyone.hint("merge"), ["token", "lane"]).where("in_largest OR a.node < b.node")
         # This bound holds at a pair's rarest common token, which is all that the pair needs.
-        close = paired.where(self._would_suffice("least(a.remaining, b.remaining) + greatest(a.unseen, b.unseen)"))
-        tile = F.expr("xxhash64(token, least(own_lane, lane), greatest(own_lane, lane))")
-        return _in_tiles(close.where(self._would_suffice("least(a.size, b.size)")), tile)
+        overlap, percent = "least(remaining, most_remaining) + greatest(unseen, most_unseen)", self._shingling.percent
+        return (
+            join_lookup(listed, partners, ["token", "in_largest"])
+            .where(f"NOT class <=> only_class AND {self._sizes_fit('least_size', 'most_size')}")
+            .where(f"{100 + percent} * ({overlap}) >= {percent} * (size + least_size)")
+            .selectExpr(
+                "xxhash64(least(block, partner), greatest(block, partner)) AS tile",
+                "node",
+                "class",
+                f"IF(block <= partner, {LEFT}, 0) | IF(block >= partner, {RIGHT}, 0) AS side",
+            )
+        )
 
-    def _would_suffice(self, overlap: str) -> str:
-        """Whether postings ``a`` and ``b`` are of different classes, and would link with this overlap."""
+    def _sizes_fit(self, least: str, most: str) -> str:
+        """Whether a set of ``size`` can be similar to one with a size in this range."""
         percent = self._shingling.percent
-        return f"a.class <> b.class AND {100 + percent} * ({overlap}) >= {percent} * (a.size + b.size)"
-
-    def _links(self, candidates: DataFrame, spanning: bool) -> DataFrame:
-        """The candidates that are similar. With ``spanning``, a tile skips pairs that it has already connected."""
-        shingling, pairs = self._shingling, stored(candidates, self._work)
-        if shingling.orders > 1:
-            prefixes = self._details.selectExpr("node", "other_prefixes AS payload")
-            pairs = stored(_test_in_tiles(pairs, prefixes, shingling.read_prefixes, _all_meet, False), self._work)
-        sets = self._details.selectExpr("node", "shingles AS payload")
-        links = _test_in_tiles(pairs, sets, bytes, shingling.similarity, spanning)
-        return stored(links.selectExpr("node", "other", "result AS similarity"), self._work)
-
-
-def _posting() -> Column:
-    return F.struct("node", "class", "size", "unseen", "remaining")
-
-
-def _in_tiles(paired: DataFrame, tile: Column) -> DataFrame:
-    """Each pair of postings ``a`` and ``b`` once, in the ``tile`` of its rarest token."""
-    ends = "struct(a.node, a.class), struct(b.node, b.class)"
-    return (
-        paired.groupBy(F.expr(f"greatest({ends}) AS high"), F.expr(f"least({ends}) AS low"))
-        .agg(F.max_by(tile, F.expr("a.remaining + b.remaining")).alias("tile"))
-        .selectExpr("tile", "high.node", "high.class", "low.node AS other", "low.class AS other_class")
-    )
-
-
-class _Merges(dict):
-    """Union-find: each label that has been merged points towards a lesser one."""
-
-    def root(self, label: int) -> int:
-        while label in self:
-            self[label] = label = self.get(self[label], self[label])
-        return label
-
-    def merge(self, first: int, second: int) -> None:
-        low, high = sorted((self.root(first), self.root(second)))
-        if low < high:
-            self[high] = low
+        return f"100 * size >= {percent} * {least} AND 100 * {most} >= {percent} * size"
+
+    def _links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
+        """Send each node's prefixes and shingles to its tiles, once each, and keep the links found there."""
+        filled = (
+            tiles.groupBy("tile", "node", "class")
+            .agg(F.bit_or("side").alias("side"))
+            .join(self._details.hint("merge"), "node")
+            .repartition("tile")
+            .sortWithinPartitions("tile", "node")
+        )
+        find = partial(links_in_tiles, shingling=self._shingling, spanning=spanning)
+        return stored(map_records(filled, find, LINK), self._work)
 
 
 def _components(links: DataFrame) -> DataFrame:
     """``connected_components``, after each task has contracted its own links to stars, which saves passes."""
-
-    def contract(rows: Iterator[dict]) -> Iterator[dict]:
-        merges = _Merges()
-        for row in rows:
-            merges.merge(row["node"], row["other"])
-        return ({"node": node, "other": merges.root(node)} for node in list(merges))
-
     tasks = max(1, math.ceil(links.count() / _LINKS_PER_TASK))
-    return connected_components(map_records(links.coalesce(tasks), contract, _LINK))
+    return connected_components(map_records(links.coalesce(tasks), stars, LINK).select("node", "other"))
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Give each row the ``class`` of its node. A node without links is its own."""
     joined = join_lookup(rows, components, ["node"], "left")
     return joined.withColumn("class", F.coalesce("component", "node")).drop("component")
-
-
-def _all_meet(first: list[frozenset[int]], second: list[frozenset[int]]) -> float | None:
-    return None if any(map(frozenset.isdisjoint, first, second)) else 1.0
-
-
-def _test_in_tiles(
-    pairs: DataFrame, payloads: DataFrame, unpack: Callable, test: Callable, spanning: bool
-) -> DataFrame:
-    """The pairs for which ``test`` gives a ``result`` on the two nodes' unpacked payloads."""
-
-    def test_tiles(rows: Iterator[dict]) -> Iterator[dict]:
-        for _, tile in groupby(rows, itemgetter("tile")):
-            yield from _test_tile(tile, unpack, test, spanning)
-
-    both_ends = "array(struct(node, class, other), struct(other AS node, other_class AS class, NULL AS other))"
-    tiles = (
-        pairs.selectExpr("tile", f"inline({both_ends})")
-        .groupBy("tile", "node", "class")
-        .agg(F.sort_array(F.collect_list("other")).alias("others"))
-        .join(payloads.hint("merge"), "node")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "node")
-    )
-    return map_records(tiles, test_tiles, _TESTED)
-
-
-def _test_tile(rows: Iterator[dict], unpack: Callable, test: Callable, spanning: bool) -> Iterator[dict]:
-    """Nodes come in ascending order, each with the lesser ``others`` that it is to be tested against."""
-    seen, merges = {}, _Merges()
-    for row in rows:
-        own_class, own = seen[row["node"]] = row["class"], unpack(row["payload"])
-        for other in row["others"]:
-            other_class, payload = seen[other]
-            if merges.root(own_class) != merges.root(other_class) and (result := test(own, payload)) is not None:
-                if spanning:
-                    merges.merge(own_class, other_class)
-                yield dict(zip(_TESTED.names, (row["tile"], row["node"], own_class, other, other_class, result)))

@@ -78,7 +78,7 @@ class Shingling:
         return rows.mapInArrow(profile, f"{ROW_KEY_SCHEMA}, size long, digest binary, prefix array<long>")
 
     def details(self, rows: DataFrame, frequencies: np.ndarray) -> DataFrame:
-        """For each ``node`` and text, as bytes, its ``other_prefixes`` and all its ``shingles``.
+        """The rows with, in place of the text, its ``other_prefixes`` and all its ``shingles`` as bytes.
 
         Under any order, two similar sets share a shingle within their prefixes. The other orders sort only by
         the magnitude of the frequency, and then each by a hash of its own, so that a chance meeting in one
@@ -93,19 +93,17 @@ class Shingling:
                 _, magnitudes = np.frexp(frequencies.take(_counters(shingles)))
                 keys = magnitudes.astype(np.uint64) << 56 | chain(shingles, salts) >> 8
                 prefixes = _prefixes(keys, list(map(len, sets)), 100 - self.percent)
-                yield pa.record_batch(
-                    {
-                        "node": batch["node"],
-                        "other_prefixes": [own.astype(np.uint32).tobytes() for own in prefixes],
-                        "shingles": [own.tobytes() for own in sets],
-                    }
+                yield (
+                    batch.drop_columns("text")
+                    .append_column("other_prefixes", pa.array(own.astype(np.uint32).tobytes() for own in prefixes))
+                    .append_column("shingles", pa.array(own.tobytes() for own in sets))
                 )
 
-        return rows.mapInArrow(describe, "node long, other_prefixes binary, shingles binary")
+        return rows.mapInArrow(describe, f"{rows.drop('text').schema.toDDL()}, other_prefixes binary, shingles binary")
 
     def read_prefixes(self, other_prefixes: bytes) -> list[frozenset[int]]:
-        prefixes = np.frombuffer(other_prefixes, np.uint32).reshape(self.orders - 1, -1)
-        return [frozenset(prefix) for prefix in prefixes.tolist()]
+        keys = np.frombuffer(other_prefixes, np.uint32)
+        return [frozenset(prefix) for prefix in keys.reshape(self.orders - 1, -1).tolist()] if len(keys) else []
 
     def similarity(self, first: bytes, second: bytes) -> float | None:
         """The Jaccard similarity of two full sets, if it is high enough."""
