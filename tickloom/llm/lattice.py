@@ -32,34 +32,30 @@ class Lattice:
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary, transitions: np.ndarray):
-        strings = arrays.owners(bounds)
-        starts, ends, pieces = _edges(data, bounds[1:][strings], vocabulary, transitions)
-        owner = strings[starts]
-        depths = ends - bounds[owner]
-        order = np.argsort((depths * (len(data) + 1) + ends) * 256 + (starts - ends) % 256)
-        self._sources, targets, self._pieces = (starts + owner)[order], (ends + owner)[order], pieces[order]
-        self._edge_costs = vocabulary.costs[self._pieces]
+        self._sources, targets, self._pieces, depths = _edges(data, bounds, vocabulary, transitions)
+        self._edge_costs = vocabulary.costs.take(self._pieces)
         self._last_nodes = bounds[1:] + np.arange(len(bounds) - 1)
 
-        # A node's incoming edges lie together, the longest first.
         nodes, runs = len(data) + len(bounds), arrays.run_bounds(targets)
-        reached = targets[runs[:-1]]
-        self._incoming = np.zeros((nodes, 2), np.int64)
-        self._incoming[reached] = np.column_stack([runs[:-1], runs[1:]])
+        reached = targets[runs[:-1]].astype(np.intp)
+        self._incoming = np.zeros((nodes, 2), np.int32)
+        self._incoming[reached, 0], self._incoming[reached, 1] = runs[:-1], runs[1:]
 
+        # Nodes that lie equally deep in their strings do not depend on each other, and are scored together.
         self._forward = np.zeros(nodes, np.int64)
-        for first, end in pairwise(arrays.run_bounds(depths[order[runs[:-1]]])):
+        detours = np.empty(len(targets), np.int64)
+        for first, end in pairwise(arrays.run_bounds(depths[runs[:-1]])):
             edges = slice(runs[first], runs[end])
-            through = self._forward[self._sources[edges]] + self._edge_costs[edges]
-            self._forward[reached[first:end]] = np.minimum.reduceat(through, runs[first:end] - runs[first])
+            detours[edges] = self._forward.take(self._sources[edges]) + self._edge_costs[edges]
+            self._forward[reached[first:end]] = np.minimum.reduceat(detours[edges], runs[first:end] - runs[first])
+        detours -= self._forward.take(targets)
         self.costs = self._forward[self._last_nodes]
 
-        detours = self._forward[self._sources] + self._edge_costs - self._forward[targets]
         direct = np.flatnonzero(detours == 0)
-        best_edges, node_regrets = np.full(nodes, -1), np.full(nodes, NO_PATH)
-        best_edges[reached] = direct[arrays.run_bounds(targets[direct])[:-1]]
-        detours[best_edges[reached]] = NO_PATH
-        node_regrets[reached] = np.minimum.reduceat(detours, runs[:-1])
+        chosen = direct[arrays.run_bounds(targets[direct])[:-1]]
+        detours[chosen] = NO_PATH
+        best_edges, node_regrets = np.full(nodes, -1, np.int32), np.full(nodes, NO_PATH)
+        best_edges[reached], node_regrets[reached] = chosen, np.minimum.reduceat(detours, runs[:-1])
 
         on_best = self._trace_back(best_edges)
         self.pieces = self._pieces[best_edges[on_best]]
@@ -101,23 +97,39 @@ class Lattice:
         return np.flatnonzero(is_on_path)
 
 
-def _edges(data: np.ndarray, limits: np.ndarray, vocabulary: Vocabulary, transitions: np.ndarray) -> list[np.ndarray]:
-    """The start, end and id of each piece that occurs, found by walking the trie from all characters at once."""
+def _edges(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary, transitions: np.ndarray) -> list[np.ndarray]:
+    """Each edge's source, target, piece, and the target's depth in its string.
+
+    They are ordered by depth, and a node's incoming edges lie together, the longest first.
+    """
+    strings = arrays.owners(bounds).astype(np.int32)
+    starts, ends, pieces = _occurrences(data, bounds[1:].take(strings), vocabulary, transitions)
+    owner = strings.take(starts)
+    depths = ends - bounds.astype(np.int32).take(owner)
+    # The occurrences come as a few ascending runs, and depths are narrow, so both stable sorts are fast.
+    order = np.argsort(ends, kind="stable")
+    order = order.take(np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))).take(order), kind="stable"))
+    return [column.take(order) for column in (starts + owner, ends + owner, pieces, depths)]
+
+
+def _occurrences(data: np.ndarray, limits: np.ndarray, vocabulary: Vocabulary, transitions: np.ndarray) -> list:
+    """The start, end and id of each piece, the longest first, found by walking the trie from all characters at once."""
     characters = np.append(np.flatnonzero(~continues_character(data)), len(data))
-    starts = ends = characters[:-1]
-    nodes, found = np.zeros(len(starts), np.int64), []
     character_ends = np.repeat(characters[1:], np.diff(characters))
     has_piece = np.zeros(len(data) + 1, bool)
+    starts, nodes, length, found = characters[:-1], 0, 0, []
     while len(starts):
-        nodes = transitions[256 * nodes + data.take(ends, mode="clip")]
-        alive = np.flatnonzero((nodes > 0) & (ends < limits[starts]))
-        starts, ends, nodes = starts[alive], ends[alive] + 1, nodes[alive].astype(np.int64)
-        whole = np.flatnonzero(vocabulary.node_pieces[nodes] >= 0)
-        found.append((starts[whole], ends[whole], vocabulary.node_pieces[nodes[whole]]))
-        has_piece[ends[whole][ends[whole] == character_ends[starts[whole]]]] = True
-    spelled_out = np.flatnonzero(~has_piece[character_ends])
-    found.append((spelled_out, spelled_out + 1, vocabulary.byte_pieces[data[spelled_out]]))
-    return [np.concatenate(column) for column in zip(*found)]
+        nodes = transitions.take(np.intp(256) * nodes + data.take(starts + length, mode="clip"))
+        alive = np.flatnonzero((nodes > 0) & (starts + length < limits.take(starts)))
+        starts, nodes, length = starts.take(alive), nodes.take(alive), length + 1
+        pieces = vocabulary.node_pieces.take(nodes)
+        whole = np.flatnonzero(pieces >= 0)
+        ends = starts.take(whole) + length
+        has_piece[ends[ends == character_ends.take(ends - length)]] = True
+        found.append(np.array([ends - length, ends, pieces.take(whole)], np.int32))
+    spelled_out = np.flatnonzero(~has_piece.take(character_ends))
+    found.append(np.array([spelled_out, spelled_out + 1, vocabulary.byte_pieces[data[spelled_out]]], np.int32))
+    return list(np.hstack(found[::-1]))
 
 
 def _unroll(path: tuple | None, strings: int) -> list[list[int]]:

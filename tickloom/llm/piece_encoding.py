@@ -22,7 +22,7 @@ from tickloom.llm.pieces import COST_UNITS, Vocabulary
 
 N_BEST = 4
 
-_LATTICE_BYTES = 3 << 20
+_LATTICE_BYTES = 2 << 20
 _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "piece_ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODED = """
@@ -81,25 +81,29 @@ def decode(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, n_best: int) -> Iterator[pa.RecordBatch]:
     transitions = vocabulary.transitions()
     for batch in arrays.text_chunks(batches, _LATTICE_BYTES):
-        distinct, stretches, bounds = _stretches(batch["text"], vocabulary)
-        lattice = Lattice(*arrays.flat_bytes(distinct), vocabulary, transitions)
-        best, piece_bounds = arrays.flat_list(arrays.list_column(lattice.pieces, lattice.piece_bounds).take(stretches))
-        piece_ids = arrays.list_column(best, piece_bounds[bounds])
-        costs = np.diff(arrays.bounds_of(lattice.costs[stretches])[bounds])
-        alternatives = [
-            _alternatives(lattice, stretches[first:end], piece_bounds[first:], cost, n_best - 1)
-            for first, end, cost in zip(bounds[:-1].tolist(), bounds[1:].tolist(), costs.tolist())
-        ]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_pieces": np.diff(piece_bounds[bounds]),
-                "piece_ids": piece_ids,
-                "score": -costs / COST_UNITS,
-                "alternatives": pa.array(alternatives, _ALTERNATIVES),
-                "round_trip": pc.equal(vocabulary.spell(piece_ids), batch["text"].cast(pa.binary())),
-            }
-        )
+        yield _encode_batch(batch, vocabulary, transitions, n_best)
+
+
+def _encode_batch(batch: pa.RecordBatch, vocabulary: Vocabulary, transitions: np.ndarray, n: int) -> pa.RecordBatch:
+    distinct, stretches, bounds = _stretches(batch["text"], vocabulary)
+    lattice = Lattice(*arrays.flat_bytes(distinct), vocabulary, transitions)
+    best, piece_bounds = arrays.flat_list(arrays.list_column(lattice.pieces, lattice.piece_bounds).take(stretches))
+    piece_ids = arrays.list_column(best, piece_bounds[bounds])
+    costs = np.diff(arrays.bounds_of(lattice.costs[stretches])[bounds])
+    alternatives = [
+        _alternatives(lattice, stretches[first:end], piece_bounds[first:], cost, n - 1)
+        for first, end, cost in zip(bounds[:-1].tolist(), bounds[1:].tolist(), costs.tolist())
+    ]
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"],
+            "n_pieces": np.diff(piece_bounds[bounds]),
+            "piece_ids": piece_ids,
+            "score": -costs / COST_UNITS,
+            "alternatives": pa.array(alternatives, _ALTERNATIVES),
+            "round_trip": pc.equal(vocabulary.spell(piece_ids), batch["text"].cast(pa.binary())),
+        }
+    )
 
 
 def _stretches(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray, np.ndarray]:
