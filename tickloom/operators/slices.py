@@ -4,7 +4,7 @@ A look-back includes its lower bound and has no upper bound. ``as_of`` stands in
 that any run can be repeated. The filters compare a bare column with a literal and so reach the scan.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 from heapq import nlargest
 from itertools import batched, chain, pairwise
@@ -17,6 +17,8 @@ from tickloom.schemas import TableSpec
 from tickloom.settings import HISTORY_DAYS
 
 _MOST_RANGES = 16
+# On their way to the scan, bounds pass through a calendar that skips days in 1582 and has odd zones before 1900.
+_YEAR_1900 = micros(date(1900, 1, 1) - date(1970, 1, 1))
 
 
 def time_bound(spec: TableSpec, moment: datetime) -> date | datetime:
@@ -24,16 +26,18 @@ def time_bound(spec: TableSpec, moment: datetime) -> date | datetime:
     return as_utc(moment).date() if spec.is_dated else as_utc(moment)
 
 
-def in_windows(column: str, starts: Iterable[int], size: timedelta) -> Column:
+def in_windows(column: str, starts: Collection[int], size: timedelta) -> Column:
     """A filter that keeps at least the windows of ``size`` that have these ``starts``, in microseconds.
 
     It consists of a few time ranges, so that a scan can skip files and pages by their statistics.
     """
-    ordered, length = sorted(starts), micros(size)
+    ordered, length = sorted(start for start in starts if start >= _YEAR_1900), micros(size)
     gaps = [(start + length, following) for start, following in pairwise(ordered) if following > start + length]
     widest = sorted(nlargest(_MOST_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     edges = [ordered[0], *chain(*widest), ordered[-1] + length] if ordered else []
-    ranges = (f"{column} >= timestamp_micros({a}) AND {column} < timestamp_micros({b})" for a, b in batched(edges, 2))
+    ranges = [f"{column} >= timestamp_micros({a}) AND {column} < timestamp_micros({b})" for a, b in batched(edges, 2)]
+    if len(ordered) < len(starts):
+        ranges.append(f"{column} < timestamp_micros({_YEAR_1900 + length})")
     return F.expr(" OR ".join(ranges) or "false")
 
 
