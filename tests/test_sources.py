@@ -120,7 +120,18 @@ def test_database_upserts_can_be_replayed(spark, database):
         database.upsert(batch, ANOMALIES)
     assert_same_rows(database.read_recent(ANOMALIES, at()), scores(A="1", B=None, C="3"))
     with pytest.raises(Exception, match="duplicate key"):
-        database.append(scores(A="9"), ANOMALIES)
+        database.upsert(scores(D="1").union(scores(D="2")), ANOMALIES)
+    database.upsert(scores(**{"A ": "4"}), ANOMALIES)
+    assert_same_rows(database.read_recent(ANOMALIES, at()), scores(A="1", B=None, C="3", **{"A ": "4"}))
+
+
+def test_a_table_that_was_made_elsewhere_takes_upserts_too(spark, database):
+    def bar(volume: int):
+        return frame(spark, DAILY_SUMMARY, [{"symbol": "A", "trade_date": at().date(), "volume": volume}])
+
+    database.append(bar(1), DAILY_SUMMARY)
+    database.upsert(bar(2), DAILY_SUMMARY)
+    assert values(database.read_recent(DAILY_SUMMARY, at()), "volume") == [2]
 
 
 def test_messages_with_ids_are_published_once_and_in_order_among_others(spark, folder):
