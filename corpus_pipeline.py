@@ -5,6 +5,8 @@ All but the last return rows of ``docs`` unchanged, with every column. A null te
 null or repeated, and an empty table gives an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import toxicity
@@ -15,6 +17,7 @@ from tickloom.llm.piece_encoding import encode
 from tickloom.llm.pieces import Vocabulary
 from tickloom.llm.queries import read
 from tickloom.llm.storage import stored
+from tickloom.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("tickloom corpus pipeline"), args.dataset).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
