@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import assert_same_rows, at, frame, records, run_sql, values
-from tickloom.jobs.anomalies import training_rows
+from tickloom.jobs.anomalies import flag_last_hour, training_rows, unscored_report
 from tickloom.models import anomaly_forest, isolation_trees
 from tickloom.models.anomaly_forest import ForestStore
 from tickloom.models.isolation_trees import LEAF, average_path
@@ -18,6 +19,7 @@ from tickloom.operators.features import FEATURES, INTRADAY, MEANS, SCALED, SCALE
 from tickloom.plans.reuse import materialize
 from tickloom.queries import models, models_sql, streams
 from tickloom.queries.dataset import AS_OF, sandbox
+from tickloom.schemas import ANALYTICS, ANOMALIES
 
 FEATURE_TYPES = "symbol string, window_start timestamp, " + ", ".join(f"{name} double" for name in INTRADAY.columns)
 
@@ -202,12 +204,10 @@ def test_stream_and_batch_classify_alike(spark, data_dir, last_hour):
     assert_same_rows(outliers, classified.where("decision < 0").select(*outliers.columns))
 
 
-def test_the_job_changes_only_score_and_type_of_its_outliers(spark, data_dir, last_hour):
+def assert_only_outliers_changed(result, data_dir: str) -> None:
     stored = {
         (row["symbol"], row["window_start"]): row for row in run_sql("FROM stock_anomalies", data_dir).to_pylist()
     }
-    result = models.anomaly_detection_job(spark, data_dir)
-    assert_same_rows(*(rows.select("symbol", "window_start", "decision") for rows in (result, last_hour)))
     for row in records(result):
         expected = stored.get((row["symbol"], row["window_start"]), {})
         if row["is_anomaly"]:
@@ -215,3 +215,41 @@ def test_the_job_changes_only_score_and_type_of_its_outliers(spark, data_dir, la
             expected["anomaly_type"] = "Price volatility" if row["price_range_pct"] > 1 else "Volume spike"
         for column in ("price_z_score", "anomaly_score", "anomaly_type"):
             assert row[column] == expected.get(column)
+
+
+def test_the_job_changes_only_score_and_type_of_its_outliers(spark, data_dir, last_hour):
+    result = models.anomaly_detection_job(spark, data_dir)
+    assert_same_rows(*(rows.select("symbol", "window_start", "decision") for rows in (result, last_hour)))
+    assert_only_outliers_changed(result, data_dir)
+
+
+@pytest.mark.parametrize("dataset", ["data_dir", "odd_dir"])
+def test_yesterdays_forests_score_the_last_hour_with_their_own_scalers(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    result = materialize(models.saved_forest_scoring_job(spark, data_dir))
+    expected = run_sql(models_sql.LAST_HOUR_BY_YESTERDAYS_SCALERS, data_dir)
+    assert_same_rows(result.select(*expected.column_names), expected)
+    assert result.where("(decision IS NULL) <> (training_rows IS NULL)").isEmpty()
+    judged = result.selectExpr("*", "decision < 0 AS is_anomaly")
+    assert_only_outliers_changed(judged.join(models.intraday_features(spark, data_dir), list(ANALYTICS.key)), data_dir)
+
+
+def test_scoring_reports_symbols_without_a_model_and_leaves_the_store_alone(spark, warehouse):
+    def saved_files() -> dict:
+        return {file: file.read_bytes() for file in Path(warehouse.models.path).rglob("*") if file.is_file()}
+
+    def unscored() -> list:
+        return values(spark.read.parquet(unscored_report(warehouse, at()).path), "symbol", "windows")
+
+    wild = {"avg_price": "10", "max_price": "15", "min_price": "5", "price_stddev": "4"}
+    windows = [{"symbol": symbol, "window_start": at(), "window_end": at(60), **wild} for symbol in ("A", "a")]
+    warehouse.table(ANALYTICS).upsert(frame(spark, ANALYTICS, windows), "first")
+    assert flag_last_hour(warehouse, at()).isEmpty()
+    assert (unscored(), saved_files()) == ([("A", 1), ("a", 1)], {})
+
+    ForestStore(warehouse.models).save(anomaly_forest.train(rows_of(spark, {"A": cloud(200)})))
+    before = saved_files()
+    for _ in range(2):
+        flag_last_hour(warehouse, at())
+        assert values(warehouse.read(ANOMALIES), "symbol", "anomaly_type") == [("A", "Price volatility")]
+    assert (unscored(), saved_files()) == ([("a", 1)], before)

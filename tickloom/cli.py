@@ -8,7 +8,6 @@ import signal
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from tickloom import schemas
 from tickloom.functions.times import as_utc, midnight_before
 from tickloom.jobs import anomalies, app_tables, exports, history, maintenance, prices, summaries, ticks, workflows
 from tickloom.jobs.dashboard import Dashboard
+from tickloom.jobs.database import audit_tables, load_tables
 from tickloom.models.anomaly_forest import ForestStore
 from tickloom.models.price_model import PriceModelStore
 from tickloom.operators.constraints import count_violations
@@ -29,7 +29,6 @@ from tickloom.sources.topics import open_topic, stream_files
 from tickloom.sources.warehouse import Warehouse, export_path, read_flat
 from tickloom.streaming import analytics, forest, ingest, predictions
 from tickloom.streaming.runner import Progress, wait
-from tickloom.streaming.sinks import DatabaseSink
 
 type Job = Callable[[Warehouse, argparse.Namespace], object]
 
@@ -69,6 +68,7 @@ _OPTIONS = {
     "--keep": {"type": _retention, "action": "append", "metavar": "TABLE=DAYS", "help": "another retention period"},
     "--url": {"required": True, "help": "the database's JDBC URL"},
     "--credentials": {"type": Path, "help": "a JSON file of connection properties, such as user and password"},
+    "--no-price-changes": {"dest": "price_changes", "action": "store_false", "help": "skip the sliding windows"},
     "--table": {
         "required": True,
         "choices": [name for name, spec in schemas.TABLES.items() if spec.key and spec.time_column],
@@ -173,12 +173,11 @@ def stream_analytics(warehouse, args):
     wait(*analytics.start_analytics(_messages(warehouse, args), warehouse, args.as_of, _progress(warehouse, args)))
 
 
-@_job(*_STREAM, "--as-of", "--models", "--url", "--credentials")
+@_job(*_STREAM, "--as-of", "--models", "--url", "--credentials", "--no-price-changes")
 def stream_to_database(warehouse, args):
     """Stream the outputs of stream-analytics into a relational database."""
-    sink_for = partial(DatabaseSink, _database(warehouse, args), warehouse.report("refused_by_database"))
-    messages, progress = _messages(warehouse, args), _progress(warehouse, args)
-    wait(*analytics.start_analytics(messages, warehouse, args.as_of, progress, sink_for))
+    messages, database, progress = _messages(warehouse, args), _database(warehouse, args), _progress(warehouse, args)
+    wait(*analytics.start_database_analytics(messages, warehouse, database, args.as_of, progress, args.price_changes))
 
 
 @_job(*_STREAM, "--models")
@@ -271,6 +270,14 @@ def export_extracts(warehouse, args):
     return {name: target.path for name, target in written.items()}
 
 
+@_job("--url", "--credentials")
+def load_database(warehouse, args):
+    """Copy the statistics, anomaly, daily and prediction tables into a relational database, and audit them."""
+    database, specs = _database(warehouse, args), (*schemas.TYPED_TABLES, schemas.PREDICTIONS)
+    load_tables(warehouse, database, *specs)
+    return audit_tables(database, *specs)
+
+
 @_job("--as-of", "--url", "--credentials", "--table", "--days")
 def sync_database(warehouse, args):
     """Upsert a table's recent rows into a relational database."""

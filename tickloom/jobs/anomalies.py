@@ -3,8 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions.times import as_utc, midnight_before
+from tickloom.functions.times import as_utc, file_stamp, midnight_before
 from tickloom.jobs.summaries import merge_anomalies
 from tickloom.models import anomaly_forest
 from tickloom.models.anomaly_forest import ForestStore
@@ -12,6 +13,8 @@ from tickloom.operators.features import INTRADAY, daily_rows, history_rows, rece
 from tickloom.plans.reuse import materialize
 from tickloom.schemas import ANALYTICS, ANOMALIES, DAILY_SUMMARY
 from tickloom.settings import HISTORY_DAYS, LAST_HOUR
+from tickloom.sources.files import Location
+from tickloom.sources.outputs import write_report
 from tickloom.sources.warehouse import Warehouse
 
 
@@ -35,16 +38,25 @@ def judge_windows(rows: DataFrame, models: DataFrame) -> DataFrame:
 def flag_last_hour(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Score the last hour with the saved models and merge its outliers into the anomaly table.
 
-    Returns all scored windows.
+    Returns all scored windows. No history is read and no model changes. Symbols that have no model are
+    passed over and listed in the ``unscored_report``; with an empty store, that is all of them.
     """
     windows = warehouse.read(ANALYTICS, as_utc(as_of) - LAST_HOUR)
     rows = materialize(recent_rows(windows, as_of))
-    scored = materialize(judge_windows(rows, ForestStore(warehouse.models).load_for(rows)))
+    models = ForestStore(warehouse.models).load_for(rows)
+    unscored = rows.groupBy("symbol").agg(F.expr("count(*) AS windows")).join(models, "symbol", "left_anti")
+    write_report(unscored, unscored_report(warehouse, as_of), "symbols without a model")
+    scored = materialize(judge_windows(rows, models))
     flagged = anomaly_forest.outliers(scored).join(windows.select(*ANALYTICS.key, "window_end"), list(ANALYTICS.key))
     merge_anomalies(warehouse.table(ANOMALIES), flagged, "forests")
     return scored
 
 
+def unscored_report(warehouse: Warehouse, as_of: datetime) -> Location:
+    """Where the run for ``as_of`` lists each symbol without a model, with the number of its ``windows``."""
+    return warehouse.report("symbols_without_model") / f"as_of={file_stamp(as_of)}"
+
+
 def detect_anomalies(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """``train_forests``, then ``flag_last_hour``."""
     train_forests(warehouse, as_of)

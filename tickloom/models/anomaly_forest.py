@@ -5,6 +5,7 @@ arrays. Models are therefore stored, filtered and shuffled like any other data,
 """
 
 import sys
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -122,9 +123,13 @@ class ForestStore:
         models = of_symbol(self._table.read(), symbol)
         return models if feature_set is None else models.where(F.col("feature_set") == feature_set.name)
 
+    def scalers(self) -> DataFrame:
+        """The saved means and scales, without the trees."""
+        return self.load().select(*MODEL_KEY, "feature_names", *MEANS, *SCALES)
+
     def load_for(self, rows: DataFrame) -> DataFrame:
         """A copy of just the models that ``rows`` need. Unlike the result of ``load``, it outlives a later save."""
-        with self._table.held():
+        with self._table.held() if self._table.exists() else nullcontext():
             return materialize(join_lookup(self.load(), rows.select(*MODEL_KEY).distinct(), MODEL_KEY, "left_semi"))
 
 

@@ -96,10 +96,9 @@ def load_outcomes(export: DataFrame, spec: TableSpec, stored: DataFrame, parents
 
 def _row_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rules that one pass over the table settles, with zeros for the others."""
-    primary_key = [name for name in spec.columns if name in spec.key or name == "window_end"]
-    has_key = " AND ".join(f"{name} IS NOT NULL" for name in primary_key)
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in spec.primary_key)
     return (
-        rows.groupBy(*primary_key)
+        rows.groupBy(*spec.primary_key)
         .agg(
             F.expr("count(*) AS copies"),
             F.expr(f"count_if({_incomplete(spec)}) AS incomplete"),

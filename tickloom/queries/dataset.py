@@ -1,11 +1,13 @@
 """Reading a dataset folder, and scratch warehouses on top of it."""
 
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import MESSAGES, TableSpec
 from tickloom.sources.files import Location, scratch_folder
+from tickloom.sources.jdbc import Database
 from tickloom.sources.topics import stream_files
 from tickloom.sources.warehouse import Warehouse, export_path, read_flat
 
@@ -28,3 +30,8 @@ def sandbox(spark: SparkSession, data_dir: str, *copied: TableSpec) -> Warehouse
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").path, exports=data_dir)
     warehouse.load(*copied)
     return warehouse
+
+
+def scratch_database(spark: SparkSession) -> Database:
+    """A new, empty database inside this process."""
+    return Database.embedded(spark, f"market_{uuid4().hex}")

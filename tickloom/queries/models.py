@@ -15,7 +15,7 @@ from tickloom.operators.zscores import SCORE_COLUMNS
 from tickloom.plans.reuse import materialize
 from tickloom.queries.dataset import AS_OF, read, sandbox
 from tickloom.schemas import ANALYTICS, ANOMALIES, CENTS, DAILY_SUMMARY, PREDICTIONS, RAW_TICKS
-from tickloom.settings import HISTORY_DAYS, LAST_HOUR
+from tickloom.settings import HISTORY_DAYS, LAST_DAY, LAST_HOUR
 
 
 def daily_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -90,6 +90,22 @@ def anomaly_detection_job(spark: SparkSession, data_dir: str, as_of: datetime =
     return scored.join(warehouse.read(ANOMALIES, as_of - LAST_HOUR).select(*key, *SCORE_COLUMNS), key, "left")
 
 
+def saved_forest_scoring_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Score the last hour with the forests saved a day earlier, and return each minute beside its stored anomaly.
+
+    A minute whose symbol had no model then has no scaled features and no decision.
+    """
+    warehouse, key = sandbox(spark, data_dir, ANOMALIES), list(ANOMALIES.key)
+    analytics, store = warehouse.read(ANALYTICS), ForestStore(warehouse.models)
+    store.save(anomaly_forest.train(materialize(features.history_rows(analytics, as_of - LAST_DAY))))
+    scored = anomalies.flag_last_hour(warehouse, as_of).select(*key, "training_rows", "decision")
+    scaled = features.INTRADAY.named(features.standardize(features.recent_rows(analytics, as_of), store.scalers()))
+    minutes = slices.recent_windows(analytics, as_of, LAST_HOUR)
+    for details in (scored, scaled, warehouse.read(ANOMALIES, as_of - LAST_HOUR)):
+        minutes = minutes.join(details, key, "left")
+    return minutes.select(*key, "training_rows", *features.SCALED, "decision", *SCORE_COLUMNS)
+
+
 def training_history_scan(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last 30 days of the statistics table; no rows if there is no such table."""
     return sandbox(spark, data_dir).read(ANALYTICS, midnight_before(as_of, HISTORY_DAYS))

@@ -49,6 +49,23 @@ STANDARDIZED_FEATURES = f"""
     FROM ({FEATURE_ROWS}) QUALIFY scaled_1 IS NOT NULL
 """
 
+_YESTERDAYS_HISTORY = f"""
+    window_start >= {HISTORY_START} - INTERVAL 24 HOUR AND window_start < {LAST_HOUR} - INTERVAL 24 HOUR
+"""
+
+LAST_HOUR_BY_YESTERDAYS_SCALERS = f"""
+    WITH recent AS ({INTRADAY_FEATURES})
+    SELECT window_start, symbol, training_rows, scaled_1, scaled_2, scaled_3 FROM recent LEFT JOIN (
+        SELECT window_start, symbol, count(*) FILTER (row_set = 'history') OVER (PARTITION BY symbol) AS training_rows,
+            {_scaled("price_range_pct")} AS scaled_1, {_scaled("volume_change")} AS scaled_2,
+            {_scaled("price_stddev_norm")} AS scaled_3
+        FROM (
+            SELECT 'recent' AS row_set, * FROM recent
+            UNION ALL SELECT 'history', * FROM ({_intraday_features(_YESTERDAYS_HISTORY)})
+        ) QUALIFY training_rows >= 2
+    ) USING (window_start, symbol)
+"""
+
 TRAINING_HISTORY = f"SELECT * FROM stock_analytics WHERE window_start >= {HISTORY_START}"
 
 PRICE_FEATURE_VECTORS = f"""

@@ -1,8 +1,8 @@
 """The results of ``tickloom.queries.streams`` in DuckDB SQL."""
 
-from tickloom.queries.common_sql import upserted, utc_date, utc_floor
+from tickloom.queries.common_sql import fits, upserted, utc_date, utc_floor
 from tickloom.queries.feeds_sql import LATEST_TICKS, TIMED_TICKS
-from tickloom.queries.tables_sql import storable_stats
+from tickloom.queries.tables_sql import TYPE_FITS, storable_anomalies, storable_stats
 from tickloom.queries.ticks_sql import daily_bars, price_changes, window_stats, worst_ticks
 from tickloom.queries.users_sql import firings
 
@@ -54,3 +54,18 @@ _IN_TIME = f"""
 STATS_WITHOUT_LATE_TICKS = closed(window_stats(_IN_TIME))
 
 STREAMED_STATISTICS_TABLE = upserted("stock_analytics", closed(storable_stats(LIVE)), "window_start, symbol")
+
+_PRIMARY_KEY = "window_start, window_end, symbol"
+
+# The streamed database tables in all but predicted_price, which only the model can tell.
+DATABASE_ROWS_WITHOUT_ESTIMATES = f"""
+    WITH accepted AS MATERIALIZED ({closed(storable_stats(LIVE))}),
+    worst AS MATERIALIZED (FROM ({closed(storable_anomalies(LIVE))}) SEMI JOIN accepted USING ({_PRIMARY_KEY}))
+    SELECT 'stock_analytics' AS table_name, symbol, window_start AS row_time, * EXCLUDE (symbol, window_start)
+    FROM ({upserted("stock_analytics", "FROM accepted", _PRIMARY_KEY)}) WHERE {fits()}
+    UNION ALL BY NAME SELECT 'stock_anomalies' AS table_name, * RENAME (window_start AS row_time)
+    FROM ({upserted("stock_anomalies", "FROM worst", _PRIMARY_KEY)}) WHERE {fits()} AND {TYPE_FITS}
+    UNION ALL BY NAME SELECT 'stock_predictions' AS table_name, symbol, event_time AS row_time FROM stock_predictions
+    UNION ALL BY NAME SELECT 'stock_predictions' AS table_name, symbol, window_end AS row_time
+    FROM accepted WHERE avg_price IS NOT NULL AND avg_volume IS NOT NULL
+"""

@@ -206,3 +206,28 @@ SNAPSHOT_PROFILE = " UNION ALL ".join(
 )
 
 SCANNED_BARS = f"SELECT * FROM daily_summary WHERE trade_date >= {HISTORY_DATE}"
+
+
+def _audited(table: str, key: str, numbers: str, texts: str = "", condition: str = "true") -> str:
+    """One row per column, over the rows that the database takes. Column names are separated by spaces."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, '{name}' AS column_name, {name in key.split()} AS in_primary_key,
+            count({name}) AS filled_rows, count(DISTINCT {name}) AS distinct_values,
+            CAST({f"sum({name})" if name in numbers.split() else "NULL"} AS DECIMAL(38, 4)) AS total,
+            CASE WHEN count(*) > 0 THEN true END AS rejects_duplicates
+        FROM {table} WHERE {fits()} AND {condition}
+        """
+        for name in f"{key} {numbers} {texts}".split()
+    )
+
+
+_WINDOW_KEY = "window_start window_end symbol"
+_BAR_NUMBERS = "open_price close_price high_price low_price volume price_change_pct"
+TYPE_FITS = "coalesce(length(anomaly_type), 0) <= 50"
+
+DATABASE_AUDIT = f"""
+    {_audited("stock_analytics", _WINDOW_KEY, "avg_price max_price min_price avg_volume price_stddev")}
+    UNION ALL {_audited("stock_anomalies", _WINDOW_KEY, "price_z_score anomaly_score", "anomaly_type", TYPE_FITS)}
+    UNION ALL {_audited("daily_summary", "trade_date symbol", _BAR_NUMBERS)}
+"""

@@ -47,6 +47,11 @@ class TableSpec:
     def ddl(self) -> str:
         return to_ddl(self.columns)
 
+    @property
+    def primary_key(self) -> tuple[str, ...]:
+        """The key as a relational table declares it, where a window is known by both its ends."""
+        return tuple(name for name in self.columns if name in self.key or (self.key and name == "window_end"))
+
     @property
     def is_dated(self) -> bool:
         """Whether the time column holds dates and not instants."""
