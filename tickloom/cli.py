@@ -282,7 +282,7 @@ def load_database(warehouse, args):
 def sync_database(warehouse, args):
     """Upsert a table's recent rows into a relational database."""
     spec = schemas.TABLES[args.table]
-    _database(warehouse, args).upsert(warehouse.read(spec, midnight_before(args.as_of, args.days)), spec)
+    load_tables(warehouse, _database(warehouse, args), spec, since=midnight_before(args.as_of, args.days))
 
 
 @_job("--as-of", "--keep")
