@@ -23,6 +23,8 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise each partition's store reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 # Spark's defaults would keep 200 state stores on one machine and start a process to rename each file.
 SINGLE_PROCESS_SETTINGS = {
