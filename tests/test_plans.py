@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, values
+from tests.support import assert_same_rows, at, frame, tick_rows, values
 from tickloom.operators.moments import window_moments
+from tickloom.operators.windows import ticks_with_stats
 from tickloom.operators.zscores import worst_ticks
 from tickloom.plans.components import connected_components
 from tickloom.plans.ordered import unit_quantile, with_previous
@@ -138,3 +139,18 @@ def test_the_worst_stored_ticks_are_found_without_sorting(spark, data_dir, plan_
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     assert "Partial" in plan_of(serving.top_anomalies_symbol(spark, data_dir))
     assert "TakeOrderedAndProject" in plan_of(serving.top_anomalies(spark, data_dir))
+
+
+def test_ticks_meet_their_minutes_unsorted_while_those_fit_a_task(spark, monkeypatch, plan_of):
+    monkeypatch.setattr("tickloom.plans.skew.ROWS_PER_LANE", 10)
+    quiet = [row for minute in range(20) for row in tick_rows([1.0 + minute, 2.0, None], start=at(minutes=minute))]
+    trades = frame(spark, RAW_TICKS, quiet * 2 + tick_rows([5.0, 7.0] * 50, "BUSY") + tick_rows([3.0], None))
+    expected = ticks_with_stats(trades).toArrow()
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        hashed = ticks_with_stats(trades)
+        assert "Sort" not in plan_of(hashed)
+        monkeypatch.setattr("tickloom.plans.skew.MAX_HASHED_BYTES", 10)
+        merged = ticks_with_stats(trades)
+        assert "SortMergeJoin" in plan_of(merged)
+        for joined in (hashed, merged):
+            assert_same_rows(joined, expected)
