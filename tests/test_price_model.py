@@ -1,5 +1,7 @@
 """The price model: accuracy, storage, and the same answers in batch and on streams."""
 
+from math import inf, nan
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tickloom.models.price_model import (
     PriceModel,
     PriceModelStore,
     holdout_metrics,
+    measured_training_ticks,
     predict,
     predict_ticks,
     training_ticks,
@@ -67,6 +70,23 @@ def test_a_minute_whose_deviation_overflows_is_still_learned(spark):
     assert estimates_beside_quiet_minutes(spark, [1e200, 3e200] * 200) == approx([2e200] * 400, rel=0.1)
 
 
+def test_the_minutes_tell_the_extent_of_the_training_ticks(spark):
+    ticks = ticks_of(spark, [3.0, 3.0, None, nan, inf, -inf, 7.0]).union(ticks_of(spark, [2.0], volume=None))
+    unusable = frame(spark, RAW_TICKS, tick_rows([1.0, 99.0], "NO_VOLUME", volume=None) + tick_rows([nan], "NO_PRICE"))
+    rows, extent = measured_training_ticks(ticks.union(unusable))
+    assert extent == (4, 2.0, 7.0)
+    assert values(rows, "price") == [2.0, 3.0, 3.0, 7.0]
+    assert [measured_training_ticks(none)[1] for none in (unusable, ticks.where("false"))] == [(0, None, None)] * 2
+
+
+def test_training_needs_no_pass_to_count_its_ticks(spark, warehouse, monkeypatch):
+    extents = []
+    monkeypatch.setattr(PriceModel, "fit", lambda ticks, version, extent=None: extents.append(extent))
+    warehouse.table(RAW_TICKS).upsert(ticks_of(spark, [5.0, 6.0, 8.0]), "load")
+    train_price_model(warehouse, at())
+    assert extents == [(3, 5.0, 8.0)]
+
+
 def test_errors_on_later_ticks(spark, data_dir):
     ticks = run_sql(TRAINING_TICKS, data_dir).to_pandas()
     is_later = ticks["event_time"] >= "2024-03-14 00:00Z"
